@@ -36,7 +36,7 @@ def rank_desc(
     ranks = histogram.select(
         *keys, (F.coalesce(F.sum("_ties").over(larger), F.lit(0)) + 1).cast("bigint").alias(name)
     )
-    return df.join(ranks, keys, "left")
+    return df.join(ranks, keys, "left").select(*df.columns, name)
 
 
 def group_totals_ranked(
