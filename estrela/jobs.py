@@ -17,9 +17,13 @@ from estrela.plans import covid as C
 from estrela.plans import dimensions as DIM
 from estrela.plans import fines as FN
 from estrela.plans import combined as CB
+from estrela.plans import incremental as INC
 from estrela.plans import publish as PUB
 from estrela.session import new_work_dir
-from estrela.sources.tables import Sources
+from estrela.sources.tables import Sources, table_path
+from estrela.streaming import current_reports as SC
+from estrela.streaming import fines_monthly as SF
+from estrela.streaming import state_daily as SD
 
 
 class Star:
@@ -423,3 +427,51 @@ def published_tables_readback(spark: SparkSession, tables_dir: str) -> DataFrame
         )
         rows = row if rows is None else rows.unionByName(row)
     return rows
+
+
+# --- incremental and streaming ----------------------------------------------------
+
+# Export time separating the documents of the earlier load from the new batch.
+REFRESH_CUTOFF = "2022-07-01 00:00:00"
+
+
+def fact_fines_incremental_refresh_at(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFrame:
+    """Load documents exported before ``cutoff``, then refresh with the rest.
+
+    Returns the refreshed fines fact, equal to a full rebuild over all documents.
+    """
+    star = Star(spark, tables_dir)
+    docs = star.sources.fine_documents
+    exported = F.col("exported_at")
+    limit = F.lit(cutoff).cast("timestamp_ntz")
+    state_dir = new_work_dir(spark, "fines-refresh")
+    INC.refresh(spark, state_dir, docs.where(exported < limit), star.geography)
+    INC.refresh(spark, state_dir, docs.where(exported >= limit), star.geography)
+    return INC.read_version(spark, state_dir, "fato_multas")
+
+
+def fact_fines_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fines fact after an earlier load and one refresh at ``REFRESH_CUTOFF``."""
+    return fact_fines_incremental_refresh_at(spark, tables_dir, REFRESH_CUTOFF)
+
+
+def _run_stream(spark: SparkSession, tables_dir: str, table: str, module, purpose: str) -> DataFrame:
+    work = new_work_dir(spark, purpose)
+    query = module.start(spark, table_path(tables_dir, table), f"{work}/table", f"{work}/checkpoint")
+    query.awaitTermination()
+    return module.read(spark, f"{work}/table")
+
+
+def covid_stream_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the reports into the current-reports table until all have arrived."""
+    return _run_stream(spark, tables_dir, "covid_cases", SC, "covid-current-stream")
+
+
+def fines_stream_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the fine documents into monthly totals per state code."""
+    return _run_stream(spark, tables_dir, "fine_documents", SF, "fines-monthly-stream")
+
+
+def covid_stream_state_daily_bounded_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the reports into daily state totals, days closing after 30 days."""
+    return _run_stream(spark, tables_dir, "covid_cases", SD, "state-daily-stream")

@@ -116,6 +116,17 @@ def clean_fines(docs: DataFrame) -> CleanedFines:
 # --- the fines fact -------------------------------------------------------
 
 
+RAW_KEYS = ["ano", "mes", "uf", "descricao_infracao", "escopo_autuacao"]
+RAW_TOTALS_SCHEMA = (
+    "ano bigint, mes bigint, uf string, descricao_infracao string, escopo_autuacao string, quantidade bigint"
+)
+
+
+def raw_totals(clean: DataFrame) -> DataFrame:
+    """Clean fines summed by their raw (year, month, state code, offence, scope) values."""
+    return clean.groupBy(*RAW_KEYS).agg(F.sum("quantidade").cast("bigint").alias("quantidade"))
+
+
 def fact_with_period(
     clean: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
 ) -> DataFrame:
@@ -126,14 +137,19 @@ def fact_with_period(
     the same three ids with their previous month present; the four ranks are
     taken over the output rows.
     """
-    raw_totals = clean.groupBy("ano", "mes", "uf", "descricao_infracao", "escopo_autuacao").agg(
-        F.sum("quantidade").alias("_q")
-    )
+    return fact_from_totals(raw_totals(clean), offence_dim, scope_dim, state_codes)
+
+
+def fact_from_totals(
+    totals: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
+) -> DataFrame:
+    """``fact_with_period`` from totals already summed by raw values (see ``raw_totals``)."""
+    raw = totals.withColumnRenamed("quantidade", "_q")
     offences = offence_dim.select(
         F.col("descricao_multa").alias("descricao_infracao"), "id_descricao_multa"
     )
     scopes = scope_dim.select(F.col("escopo_multa").alias("escopo_autuacao"), "id_escopo_multa")
-    keyed = lookup(raw_totals, offences, "descricao_infracao", "inner")
+    keyed = lookup(raw, offences, "descricao_infracao", "inner")
     keyed = lookup(keyed, scopes, "escopo_autuacao", "inner")
     keyed = lookup(keyed, state_codes, "uf", "inner")
     ids = ["id_estado", "id_descricao_multa", "id_escopo_multa"]

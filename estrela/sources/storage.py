@@ -48,3 +48,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it already exists, so a marker is written once."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath.getParent())
+    fs.create(hpath, False).close()
