@@ -42,12 +42,17 @@ def normalize_label(c: Column | str) -> Column:
     return F.upper(strip_outer_whitespace(c))
 
 
-def month_number(c: Column | str) -> Column:
-    """Portuguese month name (any case, padded) to 1..12; anything else NULL."""
+def month_of_label(c: Column | str) -> Column:
+    """Upper-case month name without outer spaces (see ``normalize_label``) to 1..12."""
     pairs = []
     for number, name in enumerate(MONTHS_UPPER, start=1):
         pairs += [F.lit(name), F.lit(number).cast("bigint")]
-    return F.try_element_at(F.create_map(*pairs), normalize_label(c))
+    return F.try_element_at(F.create_map(*pairs), _col(c))
+
+
+def month_number(c: Column | str) -> Column:
+    """Portuguese month name (any case, padded) to 1..12; anything else NULL."""
+    return month_of_label(normalize_label(c))
 
 
 def number_or_null(c: Column | str) -> Column:
@@ -67,10 +72,16 @@ def is_whole_count(c: Column | str) -> Column:
     return F.coalesce(strip_outer_whitespace(c).rlike(WHOLE_NUMBER), F.lit(False))
 
 
+def whole_count_of_stripped(c: Column | str) -> Column:
+    """``whole_count`` of text whose outer white space is already removed."""
+    text = _col(c)
+    digits = F.regexp_extract(text, r"^([0-9]+)", 1)
+    return F.when(F.coalesce(text.rlike(WHOLE_NUMBER), F.lit(False)), digits.try_cast("bigint"))
+
+
 def whole_count(c: Column | str) -> Column:
     """The value of a whole count as bigint; NULL when it is not one or overflows."""
-    digits = F.regexp_extract(strip_outer_whitespace(c), r"^([0-9]+)", 1)
-    return F.when(is_whole_count(c), digits.try_cast("bigint"))
+    return whole_count_of_stripped(strip_outer_whitespace(c))
 
 
 def bytes_as_text(c: Column | str) -> Column:

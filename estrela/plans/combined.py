@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrela.functions import dates as D
-from estrela.operators.lookup import lookup
 
 
 def geography_state_summary(municipalities: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def state_monthly_scorecard(
         F.sum("confirmados").cast("bigint").alias("confirmados"),
         F.sum("mortes").cast("bigint").alias("mortes"),
     )
-    merged = lookup(merged, states.select("id_estado", "uf"), "id_estado")
+    merged = merged.join(states.select("id_estado", "uf"), "id_estado", "left")
     return merged.select(
         "ano",
         "mes",

@@ -180,13 +180,13 @@ def deaths_ranking_by_city(fact: DataFrame, geography: DataFrame) -> DataFrame:
     """Cities ranked by deaths in the fact, with name and state code."""
     ranked = rank_desc(deaths_by(fact, "id_cidade"), "mortes", "ranking")
     labels = geography.select("id_cidade", "cidade", "uf")
-    return lookup(ranked, labels, "id_cidade").select("id_cidade", "cidade", "uf", "mortes", "ranking")
+    return ranked.join(labels, "id_cidade", "left").select("id_cidade", "cidade", "uf", "mortes", "ranking")
 
 
 def deaths_ranking_by_state(fact: DataFrame, geography: DataFrame) -> DataFrame:
     """States ranked by deaths in the fact, with their code."""
     ranked = rank_desc(deaths_by(fact, "id_estado"), "mortes", "ranking")
-    return lookup(ranked, states(geography).select("id_estado", "uf"), "id_estado").select(
+    return ranked.join(states(geography).select("id_estado", "uf"), "id_estado", "left").select(
         "id_estado", "uf", "mortes", "ranking"
     )
 
@@ -372,7 +372,7 @@ def covid_deaths_per_100k_by_state(
     per_state = per_city.groupBy("id_estado").agg(
         sum_or_zero("_deaths").alias("deaths"), sum_or_zero("_pop").alias("population")
     )
-    per_state = lookup(per_state, states(geography).select("id_estado", "uf"), "id_estado")
+    per_state = per_state.join(states(geography).select("id_estado", "uf"), "id_estado", "left")
     rate = F.when(F.col("population") != 0, F.col("deaths") * F.lit(100000.0) / F.col("population"))
     return per_state.select("id_estado", "uf", "deaths", "population", rate.cast("double").alias("deaths_per_100k"))
 

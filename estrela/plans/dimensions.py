@@ -50,7 +50,8 @@ def scope_dimension(docs: DataFrame) -> DataFrame:
 def geography_dimension(municipalities: DataFrame) -> DataFrame:
     """``dim_estados_cidades``: one row per city with its state, source ids kept.
 
-    Re-landed copies of a city collapse to one row.  A city whose micro-region,
+    Re-landed copies of a city are exact copies of its record, so collapsing
+    identical rows leaves one row per city id.  A city whose micro-region,
     meso-region or state object is NULL keeps its row with NULL state fields.
     """
     state = "microrregiao.mesorregiao.UF"
@@ -60,7 +61,7 @@ def geography_dimension(municipalities: DataFrame) -> DataFrame:
         F.col(f"{state}.id").alias("id_estado"),
         F.col(f"{state}.nome").alias("estado"),
         F.col(f"{state}.sigla").alias("uf"),
-    ).dropDuplicates(["id_cidade"])
+    ).distinct()
 
 
 def state_codes(geography: DataFrame) -> DataFrame:

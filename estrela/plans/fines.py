@@ -46,15 +46,26 @@ BAD_QUANTITY = "quantity is not a whole number"
 def parse_documents(docs: DataFrame) -> DataFrame:
     """One row per document id with parsed ``_mes``, ``_ano`` and ``_qty`` (NULL when bad).
 
-    Rows repeated under the same id are copies of one document and collapse.
+    Rows that share an id are exact copies of one document (re-delivered
+    overlapping exports), so collapsing identical rows keeps one row per id;
+    it runs as a hash aggregate, where a per-id ``first()`` would sort.
+    Each text field is stripped once and the parsed values derived from that.
     """
-    return docs.dropDuplicates(["_id"]).withColumns(
+    stripped = docs.distinct().withColumns(
         {
-            "_mes": X.month_number("mes"),
-            "_ano": X.whole_number_or_null("ano"),
-            "_qty": X.whole_count("quantidade_autos"),
+            "_mes_txt": X.normalize_label("mes"),
+            "_ano_num": X.number_or_null("ano"),
+            "_qty_txt": X.strip_outer_whitespace("quantidade_autos"),
         }
     )
+    parsed = stripped.withColumns(
+        {
+            "_mes": X.month_of_label("_mes_txt"),
+            "_ano": F.when(F.col("_ano_num") == F.floor("_ano_num"), F.col("_ano_num").cast("bigint")),
+            "_qty": X.whole_count_of_stripped("_qty_txt"),
+        }
+    )
+    return parsed.drop("_mes_txt", "_ano_num", "_qty_txt")
 
 
 @dataclass
@@ -149,9 +160,9 @@ def fact_from_totals(
         F.col("descricao_multa").alias("descricao_infracao"), "id_descricao_multa"
     )
     scopes = scope_dim.select(F.col("escopo_multa").alias("escopo_autuacao"), "id_escopo_multa")
-    keyed = lookup(raw, offences, "descricao_infracao", "inner")
-    keyed = lookup(keyed, scopes, "escopo_autuacao", "inner")
-    keyed = lookup(keyed, state_codes, "uf", "inner")
+    # Both sides are aggregates here, so adaptive execution picks the join
+    # from their measured sizes.
+    keyed = raw.join(offences, "descricao_infracao").join(scopes, "escopo_autuacao").join(state_codes, "uf")
     ids = ["id_estado", "id_descricao_multa", "id_escopo_multa"]
     fact = keyed.groupBy("ano", "mes", *ids).agg(
         F.sum("_q").cast("bigint").alias("quantidade_multas_emitidas")
@@ -216,9 +227,11 @@ def fines_fact_as_written(
     )
     offences = offence_dim.select(F.col("descricao_multa").alias("descricao_infracao"), "id_descricao_multa")
     scopes = scope_dim.select(F.col("escopo_multa").alias("escopo_autuacao"), "id_escopo_multa")
-    labels = lookup(first_docs, offences, "descricao_infracao")
-    labels = lookup(labels, scopes, "escopo_autuacao")
-    labels = lookup(labels, state_codes, "uf").select(
+    labels = (
+        first_docs.join(offences, "descricao_infracao", "left")
+        .join(scopes, "escopo_autuacao", "left")
+        .join(state_codes, "uf", "left")
+    ).select(
         "id", "id_estado", "id_descricao_multa", "id_escopo_multa"
     )
     # Every step below works on at most one row per month; each is kept once
@@ -386,8 +399,9 @@ def fines_ranking(fact: DataFrame, offence_dim: DataFrame, states: DataFrame) ->
         F.sum("quantidade_multas_emitidas").cast("bigint").alias("total")
     )
     ranked = rank_desc(totals, "total", "ranking", ["id_descricao_multa"])
-    ranked = lookup(ranked, offence_dim, "id_descricao_multa")
-    ranked = lookup(ranked, states.select("id_estado", "uf"), "id_estado")
+    ranked = ranked.join(offence_dim, "id_descricao_multa", "left").join(
+        states.select("id_estado", "uf"), "id_estado", "left"
+    )
     return ranked.select("descricao_multa", "uf", "total", "ranking")
 
 
@@ -442,10 +456,12 @@ def fines_dashboard_wide(
     """The fines fact with every dimension label beside its key."""
     from estrela.plans.dimensions import calendar_months
 
-    wide = lookup(fact, offence_dim, "id_descricao_multa")
-    wide = lookup(wide, scope_dim, "id_escopo_multa")
-    wide = lookup(wide, states.select("id_estado", "uf", "estado"), "id_estado")
-    wide = lookup(wide, calendar_months(calendar), "id_ano_mes")
+    wide = (
+        fact.join(offence_dim, "id_descricao_multa", "left")
+        .join(scope_dim, "id_escopo_multa", "left")
+        .join(states.select("id_estado", "uf", "estado"), "id_estado", "left")
+        .join(F.broadcast(calendar_months(calendar)), "id_ano_mes", "left")
+    )
     return wide.select(
         "id",
         "id_ano_mes",
@@ -514,10 +530,9 @@ def fines_validation_report(docs: DataFrame, municipalities: DataFrame) -> DataF
         .distinct()
         .withColumn("_known", F.lit(True))
     )
-    per_id = docs.groupBy("_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.first(c).alias(c) for c in docs.columns if c != "_id"],
-    )
+    # Rows sharing an id are exact copies, so counting identical rows gives
+    # each document's number of copies in one hash aggregate.
+    per_id = docs.groupBy(*docs.columns).agg(F.count(F.lit(1)).alias("_copies"))
     parsed = per_id.withColumns(
         {
             "_mes": X.month_number("mes"),

@@ -36,11 +36,14 @@ def make_covid(spark, rows):
 def make_fines(spark, rows):
     """Rows of (_id, mes, ano, uf, offence, scope, quantity[, posto, rodovia, exported_at])."""
     out = []
-    for i, r in enumerate(rows):
+    first_seen: dict[str, int] = {}
+    for r in rows:
         _id, mes, ano, uf, offence, scope, qty = r[:7]
         posto = r[7] if len(r) > 7 else "P1"
         rodovia = r[8] if len(r) > 8 else "R1"
-        exported = r[9] if len(r) > 9 else dt.datetime(2023, 1, 1) + dt.timedelta(minutes=i)
+        # Copies of a document share its export time, as repeated exports do.
+        order = first_seen.setdefault(_id, len(first_seen))
+        exported = r[9] if len(r) > 9 else dt.datetime(2023, 1, 1) + dt.timedelta(minutes=order)
         out.append((_id, mes, ano, uf, offence, scope, qty, posto, rodovia, exported))
     return spark.createDataFrame(out, tables.FINE_DOCUMENTS)
 
