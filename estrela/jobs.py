@@ -73,6 +73,11 @@ class Star:
     def fines_fact(self) -> DataFrame:
         return self.fines_fact_ext.select(*FN.FACT_COLUMNS)
 
+    @cached_property
+    def fines_rows(self) -> DataFrame:
+        """Rows of the fines fact with sums only, for views that do not need ids or ranks."""
+        return FN.fact_rows(self.cleaned.clean, self.offence_dim, self.scope_dim, self.state_codes)
+
     @cached_property
     def current(self) -> DataFrame:
         return C.current_reports(self.sources.covid_cases)
@@ -81,9 +86,14 @@ class Star:
     def covid_fact(self) -> DataFrame:
         return C.fact_covid(self.sources.covid_cases, self.geography)
 
+    @cached_property
+    def covid_rows(self) -> DataFrame:
+        """Rows of the COVID fact with measures only, for views that do not need ids or ranks."""
+        return C.fact_rows(self.sources.covid_cases, self.geography)
+
     @cached_property
     def covid_monthly(self) -> DataFrame:
-        return C.monthly_by_state(self.covid_fact)
+        return C.monthly_by_state(self.covid_rows)
 
 
 # --- dimensions ---------------------------------------------------------------
@@ -171,23 +181,23 @@ def fines_month_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def fines_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = Star(spark, tables_dir)
-    return FN.fines_ranking(star.fines_fact, star.offence_dim, star.states)
+    return FN.fines_ranking(star.fines_rows, star.offence_dim, star.states)
 
 
 def fines_state_rank_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FN.fines_state_rank_by_month(Star(spark, tables_dir).fines_fact)
+    return FN.fines_state_rank_by_month(Star(spark, tables_dir).fines_rows)
 
 
 def fines_cumulative_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FN.fines_cumulative_by_state(Star(spark, tables_dir).fines_fact)
+    return FN.fines_cumulative_by_state(Star(spark, tables_dir).fines_rows)
 
 
 def fines_offence_rank_within_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FN.fines_offence_rank_within_state(Star(spark, tables_dir).fines_fact)
+    return FN.fines_offence_rank_within_state(Star(spark, tables_dir).fines_rows)
 
 
 def fines_top_state_per_offence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FN.fines_top_state_per_offence(Star(spark, tables_dir).fines_fact)
+    return FN.fines_top_state_per_offence(Star(spark, tables_dir).fines_rows)
 
 
 def fines_dashboard_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,38 +238,38 @@ def covid_monthly_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def covid_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.covid_cumulative(Star(spark, tables_dir).covid_fact)
+    return C.covid_cumulative(Star(spark, tables_dir).covid_rows)
 
 
 def covid_cumulative_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.covid_cumulative_by_state(Star(spark, tables_dir).covid_fact)
+    return C.covid_cumulative_by_state(Star(spark, tables_dir).covid_rows)
 
 
 def covid_vs_previous_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.covid_vs_previous_day(Star(spark, tables_dir).covid_fact)
+    return C.covid_vs_previous_day(Star(spark, tables_dir).covid_rows)
 
 
 def deaths_ranking_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = Star(spark, tables_dir)
-    return C.deaths_ranking_by_city(star.covid_fact, star.geography)
+    return C.deaths_ranking_by_city(star.covid_rows, star.geography)
 
 
 def deaths_ranking_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = Star(spark, tables_dir)
-    return C.deaths_ranking_by_state(star.covid_fact, star.geography)
+    return C.deaths_ranking_by_state(star.covid_rows, star.geography)
 
 
 def top_cities_by_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = Star(spark, tables_dir)
-    return C.top_cities_by_deaths(star.covid_fact, star.geography)
+    return C.top_cities_by_deaths(star.covid_rows, star.geography)
 
 
 def covid_city_rank_within_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.covid_city_rank_within_state(Star(spark, tables_dir).covid_fact)
+    return C.covid_city_rank_within_state(Star(spark, tables_dir).covid_rows)
 
 
 def covid_peak_day_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.covid_peak_day_by_state(Star(spark, tables_dir).covid_fact)
+    return C.covid_peak_day_by_state(Star(spark, tables_dir).covid_rows)
 
 
 def covid_dashboard_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,12 +364,12 @@ def covid_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fines_covid_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = Star(spark, tables_dir)
-    return CB.fines_covid_correlation(star.fines_fact_ext, star.covid_monthly)
+    return CB.fines_covid_correlation(star.fines_rows, star.covid_monthly)
 
 
 def state_monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = Star(spark, tables_dir)
-    return CB.state_monthly_scorecard(star.fines_fact_ext, star.covid_monthly, star.states)
+    return CB.state_monthly_scorecard(star.fines_rows, star.covid_monthly, star.states)
 
 
 # --- publishing -------------------------------------------------------------------

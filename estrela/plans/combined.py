@@ -42,20 +42,20 @@ def city_name_homonyms(geography: DataFrame) -> DataFrame:
     )
 
 
-def fines_by_state_month(fines_fact_ext: DataFrame) -> DataFrame:
+def fines_by_state_month(fines_rows: DataFrame) -> DataFrame:
     """``ano, mes, id_estado, fines`` from the fines fact."""
-    return fines_fact_ext.groupBy("ano", "mes", "id_estado").agg(
+    return fines_rows.groupBy("ano", "mes", "id_estado").agg(
         F.sum("quantidade_multas_emitidas").cast("bigint").alias("fines")
     )
 
 
-def fines_covid_correlation(fines_fact_ext: DataFrame, covid_monthly: DataFrame) -> DataFrame:
+def fines_covid_correlation(fines_rows: DataFrame, covid_monthly: DataFrame) -> DataFrame:
     """Per state, the sample correlation of monthly fines with monthly COVID deaths.
 
     Only months present in both facts pair up.  The coefficient is NULL with
     fewer than two pairs or when either series is constant.
     """
-    pairs = fines_by_state_month(fines_fact_ext).join(
+    pairs = fines_by_state_month(fines_rows).join(
         covid_monthly.select("ano", "mes", "id_estado", "mortes"), ["ano", "mes", "id_estado"]
     )
     x = F.col("fines").cast("double")
@@ -71,14 +71,14 @@ def fines_covid_correlation(fines_fact_ext: DataFrame, covid_monthly: DataFrame)
 
 
 def state_monthly_scorecard(
-    fines_fact_ext: DataFrame, covid_monthly: DataFrame, states: DataFrame
+    fines_rows: DataFrame, covid_monthly: DataFrame, states: DataFrame
 ) -> DataFrame:
     """Fines, confirmed cases and deaths side by side per (year, month, state).
 
     The two monthly tables are stacked and summed rather than outer-joined, so
     a key present in either one gets a row and absent figures are 0.
     """
-    fines = fines_by_state_month(fines_fact_ext).select(
+    fines = fines_by_state_month(fines_rows).select(
         "ano", "mes", "id_estado", "fines", F.lit(0).cast("bigint").alias("confirmados"),
         F.lit(0).cast("bigint").alias("mortes"),
     )

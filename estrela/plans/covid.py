@@ -121,6 +121,24 @@ def fact_covid(cases: DataFrame, geography: DataFrame, row_id_block: int = ROW_I
     )
 
 
+def fact_rows(cases: DataFrame, geography: DataFrame) -> DataFrame:
+    """The rows of ``fact_covid`` without ids, changes or ranks.
+
+    ``data, id_cidade, id_estado, confirmados, mortes`` of every kept report
+    with both ids: the input of the rollup and of the views that only sum the
+    fact, which then skip the numbering and ranking passes.
+    """
+    codes = state_codes(geography).withColumnRenamed("uf", "state")
+    rows = lookup(source_extract(cases).where(F.col("city_ibge_code").isNotNull()), codes, "state", "inner")
+    return rows.select(
+        F.col("date").alias("data"),
+        F.col("city_ibge_code").alias("id_cidade"),
+        "id_estado",
+        F.col("new_confirmed").alias("confirmados"),
+        F.col("new_deaths").alias("mortes"),
+    )
+
+
 def monthly_by_state(fact: DataFrame) -> DataFrame:
     """``covid_mensal_estado``: cases and deaths per month, year and state."""
     return (

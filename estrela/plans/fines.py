@@ -155,18 +155,8 @@ def fact_from_totals(
     totals: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
 ) -> DataFrame:
     """``fact_with_period`` from totals already summed by raw values (see ``raw_totals``)."""
-    raw = totals.withColumnRenamed("quantidade", "_q")
-    offences = offence_dim.select(
-        F.col("descricao_multa").alias("descricao_infracao"), "id_descricao_multa"
-    )
-    scopes = scope_dim.select(F.col("escopo_multa").alias("escopo_autuacao"), "id_escopo_multa")
-    # Both sides are aggregates here, so adaptive execution picks the join
-    # from their measured sizes.
-    keyed = raw.join(offences, "descricao_infracao").join(scopes, "escopo_autuacao").join(state_codes, "uf")
     ids = ["id_estado", "id_descricao_multa", "id_escopo_multa"]
-    fact = keyed.groupBy("ano", "mes", *ids).agg(
-        F.sum("_q").cast("bigint").alias("quantidade_multas_emitidas")
-    )
+    fact = _keyed_totals(totals, offence_dim, scope_dim, state_codes)
     fact = number_in_order(
         fact, ["mes", "ano", *ids], blocks=[F.col("mes"), F.col("ano")], position="id"
     )
@@ -184,10 +174,39 @@ def fact_from_totals(
     ]
     out = base
     for key, table in ranks:
-        out = out.join(F.broadcast(table), key, "left")
+        out = out.join(table, key, "left")
     return out.withColumn("id_ano_mes", D.year_month_key("ano", "mes"))
 
 
+def fact_rows(
+    clean: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
+) -> DataFrame:
+    """The rows of the fines fact without ids, changes or ranks.
+
+    ``ano, mes, id_ano_mes, id_estado, id_descricao_multa, id_escopo_multa,
+    quantidade_multas_emitidas``: the input of views that only sum the fact.
+    """
+    return _keyed_totals(raw_totals(clean), offence_dim, scope_dim, state_codes).withColumn(
+        "id_ano_mes", D.year_month_key("ano", "mes")
+    )
+
+
+def _keyed_totals(
+    totals: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
+) -> DataFrame:
+    raw = totals.withColumnRenamed("quantidade", "_q")
+    offences = offence_dim.select(
+        F.col("descricao_multa").alias("descricao_infracao"), "id_descricao_multa"
+    )
+    scopes = scope_dim.select(F.col("escopo_multa").alias("escopo_autuacao"), "id_escopo_multa")
+    # Both sides are aggregates here, so adaptive execution picks the join
+    # from their measured sizes.
+    keyed = raw.join(offences, "descricao_infracao").join(scopes, "escopo_autuacao").join(state_codes, "uf")
+    return keyed.groupBy("ano", "mes", "id_estado", "id_descricao_multa", "id_escopo_multa").agg(
+        F.sum("_q").cast("bigint").alias("quantidade_multas_emitidas")
+    )
+
+
 def fines_fact(
     clean: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
 ) -> DataFrame:
