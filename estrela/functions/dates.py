@@ -89,3 +89,8 @@ def year_of_key(key: Column | str) -> Column:
 def month_of_key(key: Column | str) -> Column:
     """Month of a year-month key: the characters after the year."""
     return F.substring(_col(key), 5, 2).try_cast("bigint")
+
+
+def month_key_to_label(key: Column | str) -> Column:
+    """Year-month key ('20203') to its calendar label ('março de 2020')."""
+    return month_year_label(month_of_key(key), year_of_key(key))

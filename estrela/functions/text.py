@@ -111,3 +111,14 @@ def is_utf8(c: Column | str) -> Column:
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC normalisation, so composed and decomposed accents compare equal."""
     return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
+
+
+def strict_whole_count(c: Column | str) -> Column:
+    """``whole_count`` that fails the job on a value that is not a whole count.
+
+    For loads that must stop rather than quarantine; NULL input also fails.
+    """
+    value = whole_count(c)
+    return F.when(value.isNotNull(), value).otherwise(
+        F.raise_error(F.concat(F.lit("not a whole count: "), F.coalesce(_col(c), F.lit("NULL"))))
+    )

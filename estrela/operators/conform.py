@@ -22,3 +22,20 @@ def conform(df: DataFrame, schema: T.StructType | str) -> DataFrame:
             for f in schema.fields
         ]
     )
+
+
+def decode_binary_columns(df: DataFrame, invalid: str = "null") -> DataFrame:
+    """Decode every binary column as UTF-8 text; other columns pass through.
+
+    ``invalid="null"`` turns bytes that are not valid UTF-8 into NULL;
+    ``invalid="fail"`` fails the job on them instead.
+    """
+    out = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.BinaryType):
+            text = F.col(field.name).cast("string")
+            decoded = F.try_validate_utf8(text) if invalid == "null" else F.validate_utf8(text)
+            out.append(decoded.alias(field.name))
+        else:
+            out.append(F.col(field.name))
+    return df.select(*out)

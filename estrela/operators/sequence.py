@@ -34,18 +34,21 @@ def number_in_order(
     blocks: Sequence[Column],
     position: str = "id",
     previous: Mapping[str, str] | None = None,
+    within_block: str | None = None,
 ) -> DataFrame:
     """Add ``position`` (1, 2, ... in ``order_by`` order) and previous-row values.
 
     ``previous`` maps a source column to the name of a new column holding the
     source value of the row just before in the whole-table order (NULL on the
-    first row).
+    first row).  ``within_block`` names one numeric column that alone orders the
+    rows of a block (for example ``row_id`` when blocks fix the date); it lets
+    the block summary run as a hash aggregate instead of sorting the rows.
     """
     previous = dict(previous or {})
     block_cols = [f"_block{i}" for i in range(len(blocks))]
     staged = df.withColumns(dict(zip(block_cols, blocks)))
 
-    last_in_order = F.struct(*[F.col(c) for c in order_by])
+    last_in_order = F.col(within_block) if within_block else F.struct(*[F.col(c) for c in order_by])
     summary_aggs = [F.count(F.lit(1)).alias("_rows")]
     summary_aggs += [
         F.max_by(F.col(src), last_in_order).alias(f"_last{i}") for i, src in enumerate(previous)

@@ -95,6 +95,7 @@ def fact_covid(cases: DataFrame, geography: DataFrame, row_id_block: int = ROW_I
         blocks=[F.col("date"), F.floor(F.col("row_id") / F.lit(row_id_block))],
         position="id",
         previous={"new_deaths": "_prev_deaths"},
+        within_block="row_id",
     )
     numbered = numbered.withColumn(
         "comparativa_periodo_anterior",
