@@ -132,6 +132,11 @@ def fines_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Star(spark, tables_dir).cleaned.clean
 
 
+def fines_clean_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents counted, quarantined and dropped by cleaning, per reason."""
+    return Star(spark, tables_dir).cleaned.outcomes()
+
+
 def fact_fines_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fines fact at its intended grain (month, state, offence, scope)."""
     return Star(spark, tables_dir).fines_fact

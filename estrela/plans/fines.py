@@ -87,6 +87,16 @@ class CleanedFines:
     def clean(self) -> DataFrame:
         return self.valid.select(*CLEAN_COLUMNS)
 
+    def outcomes(self) -> DataFrame:
+        """``outcome, reason, documents``: counted, quarantined and dropped documents by reason."""
+        return (
+            self.valid.select(F.lit("clean").alias("outcome"), F.lit(None).cast("string").alias("reason"))
+            .unionByName(self.quarantine.select(F.lit("quarantined").alias("outcome"), "reason"))
+            .unionByName(self.dropped.select(F.lit("dropped").alias("outcome"), "reason"))
+            .groupBy("outcome", "reason")
+            .agg(F.count(F.lit(1)).alias("documents"))
+        )
+
     def counts(self) -> DataFrame:
         """``outcome, documents`` for clean, quarantined and dropped documents."""
         return (
