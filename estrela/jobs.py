@@ -99,19 +99,40 @@ class Star:
 # --- dimensions ---------------------------------------------------------------
 
 
-def dim_offence_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offence dimension: distinct offence descriptions numbered in binary order."""
-    return Star(spark, tables_dir).offence_dim
+def publish_one(spark: SparkSession, name: str, df: DataFrame, output_dir: str | None) -> DataFrame:
+    """Write ``df`` as the published table ``name`` under ``output_dir`` and return it as written.
 
+    The table replaces an earlier one of the same name (which moves to the
+    folder's history).  Without ``output_dir`` a fresh folder of the shared
+    working area is used.
+    """
+    base = output_dir or new_work_dir(spark, "tables")
+    PUB.publish_tables(spark, base, {name: lambda staged: df})
+    return PUB.read_published(spark, base, name, df.schema)
+
+
+def dim_offence_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Offence dimension: distinct offence descriptions numbered in binary order.
+
+    Written as ``dim_descricao_multas``.
+    """
+    return publish_one(spark, "dim_descricao_multas", Star(spark, tables_dir).offence_dim, output_dir)
+
+
+def dim_scope_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Citation-scope dimension: distinct scopes numbered in binary order.
+
+    Written as ``dim_escopo_multas``.
+    """
+    return publish_one(spark, "dim_escopo_multas", Star(spark, tables_dir).scope_dim, output_dir)
 
-def dim_scope_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Citation-scope dimension: distinct scopes numbered in binary order."""
-    return Star(spark, tables_dir).scope_dim
 
+def dim_geography_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """City-and-state dimension flattened from the nested municipality list.
 
-def dim_geography_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """City-and-state dimension flattened from the nested municipality list."""
-    return Star(spark, tables_dir).geography
+    Read with a declared nested schema; written as ``dim_estados_cidades``.
+    """
+    return publish_one(spark, "dim_estados_cidades", Star(spark, tables_dir).geography, output_dir)
 
 
 def geography_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,9 +148,19 @@ def city_name_homonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- fines ------------------------------------------------------------------------
 
 
-def fines_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counted fine documents with month, year and quantity as integers."""
-    return Star(spark, tables_dir).cleaned.clean
+def fines_clean(spark: SparkSession, tables_dir: str, set_aside_dir: str | None = None) -> DataFrame:
+    """Counted fine documents with month, year and quantity as integers.
+
+    Documents with a bad quantity are written with their reason to
+    ``<set_aside_dir>/quarantine`` and those with an unreadable month or year to
+    ``<set_aside_dir>/dropped`` (a fresh work folder by default);
+    ``fines_clean_outcomes`` reports the counts.
+    """
+    cleaned = Star(spark, tables_dir).cleaned
+    target = set_aside_dir or new_work_dir(spark, "fines-set-aside")
+    cleaned.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    cleaned.dropped.write.mode("overwrite").parquet(f"{target}/dropped")
+    return cleaned.clean
 
 
 def fines_clean_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,9 +168,13 @@ def fines_clean_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Star(spark, tables_dir).cleaned.outcomes()
 
 
-def fact_fines_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fines fact at its intended grain (month, state, offence, scope)."""
-    return Star(spark, tables_dir).fines_fact
+def fact_fines_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fines fact at its intended grain (month, state, offence, scope).
+
+    Builds the offence, scope and geography dimensions in the same run and
+    writes the fact as ``fato_multas``.
+    """
+    return publish_one(spark, "fato_multas", Star(spark, tables_dir).fines_fact, output_dir)
 
 
 def fact_fines_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,8 +269,9 @@ def covid_current_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Star(spark, tables_dir).current
 
 
-def fact_covid_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Star(spark, tables_dir).covid_fact
+def fact_covid_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """COVID fact built on the geography dimension; written as ``fato_covid``."""
+    return publish_one(spark, "fato_covid", Star(spark, tables_dir).covid_fact, output_dir)
 
 
 def covid_monthly_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:

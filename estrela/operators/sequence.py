@@ -8,9 +8,11 @@ in two levels instead:
    along the order, such as ``(date, row_id div 2**20)``.  A block then holds at
    most a bounded number of rows, even when one date holds a third of the table.
 2. A partial aggregate summarises each block: its row count and the values of
-   its last row.  The summary has one row per block, so a running sum over it
-   gives each block's offset and a ``lag`` gives the value carried in from the
-   previous block.
+   its last row.  A running sum over the summary gives each block's offset and
+   a ``lag`` the value carried in from the previous block.  With two or more
+   block keys this runs in two tiers: one small window over the first key (one
+   row per day) and, per first key, a window over that key's blocks, so no task
+   holds the whole summary even when late rows scatter a day over many blocks.
 3. The rows are joined to their block's summary and numbered by ``row_number``
    within the block.  Position = offset + row number; the previous value is the
    carried value on a block's first row and a local ``lag`` elsewhere (chosen by
@@ -54,14 +56,11 @@ def number_in_order(
         F.max_by(F.col(src), last_in_order).alias(f"_last{i}") for i, src in enumerate(previous)
     ]
     summary = staged.groupBy(*block_cols).agg(*summary_aggs)
-
-    in_block_order = Window.orderBy(*block_cols)
-    before = in_block_order.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        *block_cols,
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-        *[F.lag(f"_last{i}").over(in_block_order).alias(f"_carry{i}") for i in range(len(previous))],
-    )
+    carried = [f"_last{i}" for i in range(len(previous))]
+    if len(block_cols) == 1:
+        summary = _offsets(summary, block_cols, carried)
+    else:
+        summary = _nested_offsets(summary, block_cols[:1], block_cols[1:], carried)
 
     within = Window.partitionBy(*block_cols).orderBy(*order_by)
     numbered = staged.join(summary, block_cols, "inner").withColumn(
@@ -84,3 +83,62 @@ def dense_numbering(values: DataFrame, order_col: str, name: str) -> DataFrame:
     not by the volume of data.
     """
     return values.withColumn(name, F.row_number().over(Window.orderBy(F.col(order_col))).cast("bigint"))
+
+
+def _offsets(summary: DataFrame, block_cols: list[str], carried: list[str]) -> DataFrame:
+    """Offsets and carried values over one small table of blocks (one task)."""
+    in_order = Window.orderBy(*block_cols)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return summary.select(
+        *block_cols,
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        *[F.lag(c).over(in_order).alias(f"_carry{i}") for i, c in enumerate(carried)],
+    )
+
+
+def _nested_offsets(
+    summary: DataFrame, outer: list[str], inner: list[str], carried: list[str]
+) -> DataFrame:
+    """Offsets in two tiers, so no task holds more than one outer key's blocks.
+
+    The outer tier (for example one row per day) is summed and carried in one
+    small window; each outer key's blocks are then offset within a window
+    partitioned by that key, and the first block of a key takes the outer
+    carry.
+    """
+    inner_order = F.struct(*inner) if len(inner) > 1 else F.col(inner[0])
+    per_outer = summary.groupBy(*outer).agg(
+        F.sum("_rows").alias("_outer_rows"),
+        *[F.max_by(c, inner_order).alias(f"_outer{i}") for i, c in enumerate(carried)],
+    )
+    across = Window.orderBy(*outer)
+    per_outer = per_outer.select(
+        *outer,
+        F.coalesce(F.sum("_outer_rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_outer_offset"
+        ),
+        *[F.lag(f"_outer{i}").over(across).alias(f"_outer_carry{i}") for i in range(len(carried))],
+    )
+    within_outer = Window.partitionBy(*outer).orderBy(*inner)
+    blocks = summary.select(
+        *outer,
+        *inner,
+        F.coalesce(F.sum("_rows").over(within_outer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_inner_offset"
+        ),
+        F.row_number().over(within_outer).alias("_block_rank"),
+        *[F.lag(c).over(within_outer).alias(f"_inner_carry{i}") for i, c in enumerate(carried)],
+    )
+    joined = blocks.join(per_outer, outer)
+    return joined.select(
+        *outer,
+        *inner,
+        (F.col("_outer_offset") + F.col("_inner_offset")).alias("_offset"),
+        *[
+            F.when(F.col("_block_rank") == 1, F.col(f"_outer_carry{i}"))
+            .otherwise(F.col(f"_inner_carry{i}"))
+            .alias(f"_carry{i}")
+            for i in range(len(carried))
+        ],
+    )
+

@@ -70,15 +70,15 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", ["fact_covid_build", "fact_fines_build", "covid_current_reports", "covid_monthly_by_state"])
-def test_plans_have_no_python_udf_or_cartesian_product(spark, data_root, query):
-    plan = plan_text(getattr(jobs, query)(spark, str(data_root / "sf0.001")))
+@pytest.mark.parametrize("table", ["covid_fact", "fines_fact", "current", "covid_monthly", "fines_rows"])
+def test_plans_have_no_python_udf_or_cartesian_product(spark, data_root, table):
+    plan = plan_text(getattr(jobs.Star(spark, str(data_root / "sf0.001")), table))
     for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
         assert bad not in plan, bad
 
 
 def test_covid_fact_windows_are_partitioned_by_block(spark, data_root):
-    df = jobs.fact_covid_build(spark, str(data_root / "sf0.001"))
+    df = jobs.Star(spark, str(data_root / "sf0.001")).covid_fact
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(_block0" in plan
     assert "PushedFilters: [IsNotNull(city)]" in plan
@@ -86,10 +86,10 @@ def test_covid_fact_windows_are_partitioned_by_block(spark, data_root):
 
 def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
     tables_dir = str(data_root / "sf0.001")
-    before = rows_of(jobs.fact_covid_build(spark, tables_dir))
+    before = rows_of(jobs.Star(spark, tables_dir).covid_fact)
     spark.conf.set("spark.sql.shuffle.partitions", "13")
     try:
-        after = rows_of(jobs.fact_covid_build(spark, tables_dir))
+        after = rows_of(jobs.Star(spark, tables_dir).covid_fact)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert before == after

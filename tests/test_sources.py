@@ -116,3 +116,20 @@ def test_conform_orders_casts_and_adds_missing_columns(spark):
 def test_decode_binary_columns_nulls_invalid_bytes(spark):
     df = spark.createDataFrame([(bytearray("São".encode()), 1), (bytearray(b"S\xe3o"), 2)], "city binary, n int")
     assert rows_of(decode_binary_columns(df)) == [("São", 1), (None, 2)]
+
+
+def test_table_jobs_write_their_table_and_replace_it(spark, data_root, tmp_path):
+    from estrela import jobs
+
+    out = str(tmp_path / "tables")
+    tables_dir = str(data_root / "sf0.001")
+    first = rows_of(jobs.dim_offence_build(spark, tables_dir, out))
+    again = rows_of(jobs.dim_offence_build(spark, tables_dir, out))
+    assert first == again == rows_of(jobs.Star(spark, tables_dir).offence_dim)
+    assert [n for n in list_names(spark, out) if not n.startswith("_")] == ["dim_descricao_multas"]
+    assert len(list_names(spark, f"{out}/_history")) == 1
+    aside = tmp_path / "aside"
+    clean = jobs.fines_clean(spark, tables_dir, str(aside))
+    assert clean.count() > 0
+    reasons = {r["reason"] for r in spark.read.parquet(str(aside / "quarantine")).collect()}
+    assert reasons <= {"quantity is not a whole number"}
