@@ -315,7 +315,7 @@ def covid_peak_day_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def covid_dashboard_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = Star(spark, tables_dir)
-    return C.covid_dashboard_wide(star.covid_fact, star.geography, star.calendar)
+    return C.covid_dashboard_wide(star.covid_fact, star.geography, star.calendar, DIM.calendar_days())
 
 
 def covid_case_fatality_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estrela.functions import dates as D
 from estrela.functions import text as X
-from estrela.operators.lookup import lookup
+from estrela.operators.lookup import MAX_BROADCAST_ROWS, lookup
 from estrela.operators.periods import (
     previous_period_delta,
     previous_value,
@@ -103,9 +103,13 @@ def fact_covid(cases: DataFrame, geography: DataFrame, row_id_block: int = ROW_I
     )
     codes = state_codes(geography).withColumnRenamed("uf", "state")
     numbered = lookup(numbered, codes, "state")
-    city_ranks = group_totals_ranked(kept, "city_ibge_code", "new_deaths", "ranking_cidade")
-    state_totals = lookup(kept.select("state", "new_deaths"), codes, "state", "inner")
-    state_ranks = group_totals_ranked(state_totals, "id_estado", "new_deaths", "ranking_estado")
+    # One partial aggregate of the kept rows per (city, state id) feeds both
+    # rankings: it has about one row per city, far fewer than the reports.
+    per_city_state = lookup(kept.select("city_ibge_code", "state", "new_deaths"), codes, "state").groupBy(
+        "city_ibge_code", "id_estado"
+    ).agg(F.sum("new_deaths").alias("new_deaths"))
+    city_ranks = group_totals_ranked(per_city_state, "city_ibge_code", "new_deaths", "ranking_cidade")
+    state_ranks = group_totals_ranked(per_city_state, "id_estado", "new_deaths", "ranking_estado")
     fact = numbered.where(F.col("city_ibge_code").isNotNull() & F.col("id_estado").isNotNull())
     fact = lookup(fact, city_ranks, "city_ibge_code")
     fact = lookup(fact, state_ranks, "id_estado")
@@ -240,11 +244,21 @@ def covid_peak_day_by_state(fact: DataFrame) -> DataFrame:
     )
 
 
-def covid_dashboard_wide(fact: DataFrame, geography: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The COVID fact with city, state and calendar labels; one row per fact row."""
+def covid_dashboard_wide(
+    fact: DataFrame, geography: DataFrame, calendar: DataFrame, calendar_rows: int | None = None
+) -> DataFrame:
+    """The COVID fact with city, state and calendar labels; one row per fact row.
+
+    ``calendar_rows`` is the calendar's size when known from its bounds; within
+    the broadcast limit it is broadcast without being counted first.
+    """
     wide = lookup(fact, geography.select("id_cidade", "cidade"), "id_cidade")
     wide = lookup(wide, states(geography).select("id_estado", "uf", "estado"), "id_estado")
-    wide = lookup(wide, calendar.select("data", "ano_mes", "dia_semana", "semana_iso"), "data")
+    labels = calendar.select("data", "ano_mes", "dia_semana", "semana_iso")
+    if calendar_rows is not None and calendar_rows <= MAX_BROADCAST_ROWS:
+        wide = wide.join(F.broadcast(labels), "data", "left")
+    else:
+        wide = lookup(wide, labels, "data")
     return wide.select(
         "id", "data", "cidade", "uf", "estado", "ano_mes", "dia_semana", "semana_iso", "confirmados", "mortes"
     )

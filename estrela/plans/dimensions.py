@@ -5,6 +5,8 @@ Output column names are the published Portuguese ones; see each builder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +122,12 @@ def calendar_dimension(
     )
 
 
+def calendar_days(start: str = CALENDAR_START, end: str = CALENDAR_END) -> int:
+    """Number of rows of ``calendar_dimension(start, end)``, known without running it."""
+    first, last = (dt.datetime.strptime(v, "%d/%m/%Y").date() for v in (start, end))
+    return max((last - first).days + 1, 0)
+
+
 def calendar_months(calendar: DataFrame) -> DataFrame:
     """``id_ano_mes, ano_mes``: one row per calendar month with its label."""
     return calendar.select("id_ano_mes", "ano_mes").distinct()

@@ -571,9 +571,9 @@ def fines_validation_report(docs: DataFrame, municipalities: DataFrame) -> DataF
     )
     parsed = lookup(parsed, siglas, "uf")
     dated = F.col("_mes").isNotNull() & F.col("_ano").isNotNull()
-    third_month_after = F.add_months(
-        F.make_date(F.col("_ano").cast("int"), F.col("_mes").cast("int"), F.lit(1)), 3
-    )
+    # Only calendar years can become a date; a parsed year outside them is never "late".
+    calendar_year = F.when(F.col("_ano").between(1, 9999), F.col("_ano").cast("int"))
+    third_month_after = F.add_months(F.make_date(calendar_year, F.col("_mes").cast("int"), F.lit(1)), 3)
     counts = {
         "exact_repeat": F.col("_copies") - 1,
         "bad_month": _one_if(F.col("_mes").isNull()),
