@@ -151,16 +151,14 @@ def city_name_homonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fines_clean(spark: SparkSession, tables_dir: str, set_aside_dir: str | None = None) -> DataFrame:
     """Counted fine documents with month, year and quantity as integers.
 
-    Documents with a bad quantity are written with their reason to
-    ``<set_aside_dir>/quarantine`` and those with an unreadable month or year to
-    ``<set_aside_dir>/dropped`` (a fresh work folder by default);
-    ``fines_clean_outcomes`` reports the counts.
+    Every document is written once under ``set_aside_dir`` (a fresh work
+    folder by default), partitioned by outcome: ``outcome=clean``,
+    ``outcome=quarantined`` (bad quantity) and ``outcome=dropped`` (unreadable
+    month or year), each with its reason; ``fines_clean_outcomes`` reports the
+    counts.
     """
-    cleaned = Star(spark, tables_dir).cleaned
-    target = set_aside_dir or new_work_dir(spark, "fines-set-aside")
-    cleaned.quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    cleaned.dropped.write.mode("overwrite").parquet(f"{target}/dropped")
-    return cleaned.clean
+    target = set_aside_dir or new_work_dir(spark, "fines-cleaning")
+    return Star(spark, tables_dir).cleaned.written(target).clean
 
 
 def fines_clean_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,70 +68,95 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     return parsed.drop("_mes_txt", "_ano_num", "_qty_txt")
 
 
+SPLIT_COLUMNS = ["outcome", "reason", "_mes", "_ano", "_qty"]
+
+
+def split_documents(docs: DataFrame) -> DataFrame:
+    """Every distinct document with its parsed values, ``outcome`` and ``reason``.
+
+    ``outcome`` is ``clean``, ``quarantined`` (month and year readable, quantity
+    not a whole number) or ``dropped`` (month or year unreadable).
+    """
+    parsed = parse_documents(docs)
+    dated = F.col("_mes").isNotNull() & F.col("_ano").isNotNull()
+    return parsed.withColumns(
+        {
+            "outcome": F.when(~dated, F.lit("dropped"))
+            .when(F.col("_qty").isNull(), F.lit("quarantined"))
+            .otherwise(F.lit("clean")),
+            "reason": F.when(F.col("_mes").isNull(), F.lit(BAD_MONTH))
+            .when(F.col("_ano").isNull(), F.lit(BAD_YEAR))
+            .when(F.col("_qty").isNull(), F.lit(BAD_QUANTITY)),
+        }
+    )
+
+
 @dataclass
 class CleanedFines:
     """The outcome of cleaning one document set.
 
-    ``valid`` has the clean columns plus ``posto``, ``rodovia`` and ``exported_at``;
-    ``clean`` is the published clean table; ``quarantine`` holds documents whose
-    month and year are fine but whose quantity is not a whole number;
-    ``dropped`` holds documents whose month or year is unreadable.  Both carry a
-    ``reason``.
+    ``split`` holds every distinct document with its ``outcome``.  ``valid`` has
+    the clean columns plus ``posto``, ``rodovia`` and ``exported_at``; ``clean`` is
+    the published clean table; ``quarantine`` holds documents whose month and
+    year are fine but whose quantity is not a whole number; ``dropped`` holds
+    documents whose month or year is unreadable.  Both carry a ``reason``.
     """
 
-    valid: DataFrame
-    quarantine: DataFrame
-    dropped: DataFrame
+    split: DataFrame
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.split.where(F.col("outcome") == "clean").select(
+            "_id",
+            F.col("_mes").alias("mes"),
+            F.col("_ano").alias("ano"),
+            "uf",
+            "descricao_infracao",
+            "escopo_autuacao",
+            F.col("_qty").alias("quantidade"),
+            "posto",
+            "rodovia",
+            "exported_at",
+        )
 
     @property
     def clean(self) -> DataFrame:
         return self.valid.select(*CLEAN_COLUMNS)
 
+    def _set_aside(self, outcome: str) -> DataFrame:
+        doc_columns = [c for c in self.split.columns if c not in SPLIT_COLUMNS]
+        return self.split.where(F.col("outcome") == outcome).select(*doc_columns, "reason")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self._set_aside("quarantined")
+
+    @property
+    def dropped(self) -> DataFrame:
+        return self._set_aside("dropped")
+
+    def written(self, path: str) -> CleanedFines:
+        """Write all documents once, partitioned by outcome, and read them back.
+
+        One pass over the source yields the clean rows, the quarantine and the
+        dropped documents; readers of one outcome prune the other partitions.
+        """
+        self.split.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        spark = self.split.sparkSession
+        return CleanedFines(spark.read.schema(self.split.schema).parquet(path))
+
     def outcomes(self) -> DataFrame:
         """``outcome, reason, documents``: counted, quarantined and dropped documents by reason."""
-        return (
-            self.valid.select(F.lit("clean").alias("outcome"), F.lit(None).cast("string").alias("reason"))
-            .unionByName(self.quarantine.select(F.lit("quarantined").alias("outcome"), "reason"))
-            .unionByName(self.dropped.select(F.lit("dropped").alias("outcome"), "reason"))
-            .groupBy("outcome", "reason")
-            .agg(F.count(F.lit(1)).alias("documents"))
-        )
+        return self.split.groupBy("outcome", "reason").agg(F.count(F.lit(1)).alias("documents"))
 
     def counts(self) -> DataFrame:
         """``outcome, documents`` for clean, quarantined and dropped documents."""
-        return (
-            self.valid.select(F.lit("clean").alias("outcome"))
-            .unionByName(self.quarantine.select(F.lit("quarantined").alias("outcome")))
-            .unionByName(self.dropped.select(F.lit("dropped").alias("outcome")))
-            .groupBy("outcome")
-            .agg(F.count(F.lit(1)).alias("documents"))
-        )
+        return self.split.groupBy("outcome").agg(F.count(F.lit(1)).alias("documents"))
 
 
 def clean_fines(docs: DataFrame) -> CleanedFines:
     """Split fine documents into counted, quarantined and dropped ones."""
-    parsed = parse_documents(docs)
-    dated = F.col("_mes").isNotNull() & F.col("_ano").isNotNull()
-    valid = parsed.where(dated & F.col("_qty").isNotNull()).select(
-        "_id",
-        F.col("_mes").alias("mes"),
-        F.col("_ano").alias("ano"),
-        "uf",
-        "descricao_infracao",
-        "escopo_autuacao",
-        F.col("_qty").alias("quantidade"),
-        "posto",
-        "rodovia",
-        "exported_at",
-    )
-    quarantine = parsed.where(dated & F.col("_qty").isNull()).select(
-        *[c for c in docs.columns], F.lit(BAD_QUANTITY).alias("reason")
-    )
-    dropped = parsed.where(~dated).select(
-        *[c for c in docs.columns],
-        F.when(F.col("_mes").isNull(), F.lit(BAD_MONTH)).otherwise(F.lit(BAD_YEAR)).alias("reason"),
-    )
-    return CleanedFines(valid, quarantine, dropped)
+    return CleanedFines(split_documents(docs))
 
 
 # --- the fines fact -------------------------------------------------------
