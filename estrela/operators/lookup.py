@@ -3,24 +3,26 @@
 A lookup table is broadcast only after its row count has been measured and
 found within ``max_rows``; otherwise the join is left to a shuffle join, which
 adaptive execution can still split when a key is skewed.  The measured table is
-persisted so that counting it does not cost a second computation.
+checkpointed first, so counting it does not cost a second computation and no
+executor memory stays pinned by it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estrela.session import materialize
+
 # Largest lookup table that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``small`` marked for broadcast when it holds at most ``max_rows`` rows."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    small = materialize(small)
     return F.broadcast(small) if small.count() <= max_rows else small
 
 

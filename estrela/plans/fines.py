@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from estrela.operators.lookup import lookup
 from estrela.operators.periods import previous_period_delta, running_total, sum_or_zero
 from estrela.operators.ranking import group_totals_ranked, rank_desc
 from estrela.operators.sequence import number_in_order
+from estrela.session import materialize
 
 CLEAN_SCHEMA = (
     "_id string, mes bigint, ano bigint, uf string, descricao_infracao string, "
@@ -198,8 +198,8 @@ def fact_from_totals(
     measure = "quantidade_multas_emitidas"
     # The fact is bounded by months x states x offences x scopes; keep it once
     # so the four rank tables below do not each recompute it.
-    base = previous_period_delta(fact, measure, ["ano", "mes"], "comparativa_periodo_anterior", ids).persist(
-        StorageLevel.MEMORY_AND_DISK
+    base = materialize(
+        previous_period_delta(fact, measure, ["ano", "mes"], "comparativa_periodo_anterior", ids)
     )
     ranks = [
         ("id_estado", group_totals_ranked(base, "id_estado", measure, "ranking_estado")),
@@ -290,7 +290,7 @@ def fines_fact_as_written(
     )
     # Every step below works on at most one row per month; each is kept once
     # because the next rank is taken over the rows the previous join left.
-    fact = months.join(labels, "id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    fact = materialize(months.join(labels, "id", "left"))
     measure = "quantidade_multas_emitidas"
     for key, name, value, count_only in [
         ("id_estado", "ranking_estado", measure, False),
@@ -299,7 +299,7 @@ def fines_fact_as_written(
         ("id_estado", "ranking_descricao_estado", "id_descricao_multa", True),
     ]:
         ranked = group_totals_ranked(fact, key, value, name, count_only)
-        fact = fact.join(ranked, key, "inner").persist(StorageLevel.MEMORY_AND_DISK)
+        fact = materialize(fact.join(ranked, key, "inner"))
     fact = previous_period_delta(fact, measure, ["ano", "mes"], "comparativa_periodo_anterior")
     month_keys = calendar.select(
         F.col("ano"), F.col("mes"), "id_ano_mes"

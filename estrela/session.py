@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package relies on.  AQE re-plans joins from
 # measured sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files of small intermediate tables are removed once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (the current-reports merge, document-id de-duplication)
     # grows with the data; RocksDB keeps it on local disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,6 +71,16 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several later steps read: they are
+    neither recomputed nor held in executor memory, and survive executor loss.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -12,7 +12,9 @@ from estrela.session import create_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session("local[4]", app_name="estrela-tests", shuffle_partitions=4)
+    session = create_session(
+        "local[4]", app_name="estrela-tests", shuffle_partitions=4, extra_conf={"spark.driver.memory": "4g"}
+    )
     yield session
 
 
