@@ -3,8 +3,8 @@
 A lookup table is broadcast only after its row count has been measured and
 found within ``max_rows``; otherwise the join is left to a shuffle join, which
 adaptive execution can still split when a key is skewed.  The measured table is
-checkpointed first, so counting it does not cost a second computation and no
-executor memory stays pinned by it.
+written once to the shared folder first, so counting it does not cost a second
+computation and no executor memory stays pinned by it.
 """
 
 from __future__ import annotations

@@ -25,8 +25,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Checkpoint files of small intermediate tables are removed once unused.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (the current-reports merge, document-id de-duplication)
     # grows with the data; RocksDB keeps it on local disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,13 +70,18 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a parquet table of the shared folder and read it back.
 
     Used for small intermediate tables that several later steps read: they are
-    neither recomputed nor held in executor memory, and survive executor loss.
+    computed in a single job (a reliable ``checkpoint`` would compute them twice,
+    once to count and once to write), neither recomputed nor held in executor
+    memory afterwards, survive executor loss, and the optimizer sees their real
+    size when planning joins.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
