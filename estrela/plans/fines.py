@@ -272,7 +272,9 @@ def fines_fact_as_written(
         .groupBy(F.col("_mes").alias("mes"), F.col("_ano").alias("ano"))
         .agg(F.sum("_qty").cast("bigint").alias("quantidade_multas_emitidas"))
     )
-    months = months.withColumn("id", F.row_number().over(Window.orderBy("mes", "ano")).cast("bigint"))
+    months = materialize(
+        months.withColumn("id", F.row_number().over(Window.orderBy("mes", "ano")).cast("bigint"))
+    )
     month_count = months.count()
     first_docs = (
         parsed.orderBy(*load_order)
@@ -288,18 +290,25 @@ def fines_fact_as_written(
     ).select(
         "id", "id_estado", "id_descricao_multa", "id_escopo_multa"
     )
-    # Every step below works on at most one row per month; each is kept once
-    # because the next rank is taken over the rows the previous join left.
+    # At most one row per month.  The base is written once and re-read by every
+    # step below instead of recomputing the documents.
     fact = materialize(months.join(labels, "id", "left"))
     measure = "quantidade_multas_emitidas"
-    for key, name, value, count_only in [
-        ("id_estado", "ranking_estado", measure, False),
-        ("id_descricao_multa", "ranking_descricao_multa", measure, False),
-        ("id_escopo_multa", "ranking_escopo_multa", measure, False),
-        ("id_estado", "ranking_descricao_estado", "id_descricao_multa", True),
-    ]:
-        ranked = group_totals_ranked(fact, key, value, name, count_only)
-        fact = materialize(fact.join(ranked, key, "inner"))
+    # Each rank is taken over the rows the previous rank's inner join kept:
+    # those inner joins only drop rows whose key is NULL, so the surviving rows
+    # are the base filtered on the keys seen so far.
+    with_state = fact.where(F.col("id_estado").isNotNull())
+    with_offence = with_state.where(F.col("id_descricao_multa").isNotNull())
+    with_scope = with_offence.where(F.col("id_escopo_multa").isNotNull())
+    ranks = [
+        ("id_estado", group_totals_ranked(with_state, "id_estado", measure, "ranking_estado")),
+        ("id_descricao_multa", group_totals_ranked(with_offence, "id_descricao_multa", measure, "ranking_descricao_multa")),
+        ("id_escopo_multa", group_totals_ranked(with_scope, "id_escopo_multa", measure, "ranking_escopo_multa")),
+        ("id_estado", group_totals_ranked(with_scope, "id_estado", "id_descricao_multa", "ranking_descricao_estado", True)),
+    ]
+    fact = with_scope
+    for key, ranked in ranks:
+        fact = fact.join(ranked, key, "left")
     fact = previous_period_delta(fact, measure, ["ano", "mes"], "comparativa_periodo_anterior")
     month_keys = calendar.select(
         F.col("ano"), F.col("mes"), "id_ano_mes"
