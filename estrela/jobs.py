@@ -428,15 +428,17 @@ PUBLISHED_TABLES = [
 def publish_star_schema_to(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
     """Build every dimension, both facts and the rollup, and publish them under ``base``.
 
-    Dimensions go first, the facts are built on the staged dimensions, and the
-    rollup on the staged COVID fact.
+    Dimensions go first (written concurrently), the facts are built on the
+    staged dimensions, and the rollup on the staged COVID fact.
     """
     star = Star(spark, tables_dir)
-    builders = {
+    dimensions = {
         "dim_descricao_multas": lambda staged: star.offence_dim,
         "dim_escopo_multas": lambda staged: star.scope_dim,
         "dim_estados_cidades": lambda staged: star.geography,
         "dim_tempo": lambda staged: star.calendar,
+    }
+    facts = {
         "fato_covid": lambda staged: C.fact_covid(star.sources.covid_cases, staged("dim_estados_cidades")),
         "fato_multas": lambda staged: FN.fines_fact(
             star.cleaned.clean,
@@ -444,9 +446,9 @@ def publish_star_schema_to(spark: SparkSession, tables_dir: str, base: str) -> D
             staged("dim_escopo_multas"),
             DIM.state_codes(staged("dim_estados_cidades")),
         ),
-        "covid_mensal_estado": lambda staged: C.monthly_by_state(staged("fato_covid")),
     }
-    return PUB.publish_tables(spark, base, builders)
+    rollups = {"covid_mensal_estado": lambda staged: C.monthly_by_state(staged("fato_covid"))}
+    return PUB.publish_tables(spark, base, [dimensions, facts, rollups])
 
 
 def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

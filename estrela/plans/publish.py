@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,14 +61,20 @@ def swap_in(spark: SparkSession, base: str, run_id: str, names: list[str]) -> No
 def publish_tables(
     spark: SparkSession,
     base: str,
-    builders: Mapping[str, Callable[[Callable[[str], DataFrame]], DataFrame]],
+    builders: Mapping[str, Callable[[Callable[[str], DataFrame]], DataFrame]]
+    | Sequence[Mapping[str, Callable[[Callable[[str], DataFrame]], DataFrame]]],
 ) -> DataFrame:
-    """Build and publish tables in the given order; return ``table_name, row_count``.
-
-    Each builder receives ``staged(name)``, which reads an earlier table of the
-    same run back from its staged CSV, so later tables (facts, rollups) build
-    on what was actually written instead of recomputing it.
+    """Build and publish tables; return ``table_name, row_count``.
+
+    ``builders`` maps table names to builders, or is a list of such maps
+    ("waves") run in order; the tables of one wave are written concurrently,
+    as separate Spark jobs.  Each builder receives ``staged(name)``, which reads
+    a table of an earlier wave of the same run back from its staged CSV, so
+    later tables (facts, rollups) build on what was actually written instead of
+    recomputing it.
     """
+    waves = [builders] if isinstance(builders, Mapping) else list(builders)
+    names = [name for wave in waves for name in wave]
     run_id = new_run_id()
     staging = f"{base.rstrip('/')}/_staging/{run_id}"
     schemas: dict[str, T.StructType] = {}
@@ -75,17 +82,22 @@ def publish_tables(
     def staged(name: str) -> DataFrame:
         return read_csv(spark, f"{staging}/{name}", schemas[name])
 
-    counts: list[tuple[str, int]] = []
+    def write(name: str, build) -> tuple[str, int]:
+        df = build(staged)
+        schemas[name] = df.schema
+        return name, stage_table(df, f"{staging}/{name}")
+
+    counts: dict[str, int] = {}
     try:
-        for name, build in builders.items():
-            df = build(staged)
-            schemas[name] = df.schema
-            counts.append((name, stage_table(df, f"{staging}/{name}")))
+        for wave in waves:
+            with ThreadPoolExecutor(max_workers=max(1, len(wave))) as pool:
+                for name, rows in pool.map(lambda item: write(*item), wave.items()):
+                    counts[name] = rows
     except Exception:
         storage.remove_own(spark, staging)
         raise
-    swap_in(spark, base.rstrip("/"), run_id, list(builders))
-    return spark.createDataFrame(counts, RESULT_SCHEMA)
+    swap_in(spark, base.rstrip("/"), run_id, names)
+    return spark.createDataFrame([(n, counts[n]) for n in names], RESULT_SCHEMA)
 
 
 def read_published(spark: SparkSession, base: str, name: str, schema: T.StructType | str) -> DataFrame:
