@@ -66,14 +66,17 @@ def publish_tables(
 ) -> DataFrame:
     """Build and publish tables; return ``table_name, row_count``.
 
-    ``builders`` maps table names to builders, or is a list of such maps
-    ("waves") run in order; the tables of one wave are written concurrently,
-    as separate Spark jobs.  Each builder receives ``staged(name)``, which reads
+    ``builders`` maps table names to builders, built and written one after
+    another in that order; or it is a list of such maps ("waves") run in order,
+    the tables of one wave written concurrently as separate Spark jobs.  Each builder receives ``staged(name)``, which reads
     a table of an earlier wave of the same run back from its staged CSV, so
     later tables (facts, rollups) build on what was actually written instead of
     recomputing it.
     """
-    waves = [builders] if isinstance(builders, Mapping) else list(builders)
+    if isinstance(builders, Mapping):
+        waves = [{name: build} for name, build in builders.items()]
+    else:
+        waves = list(builders)
     names = [name for wave in waves for name in wave]
     run_id = new_run_id()
     staging = f"{base.rstrip('/')}/_staging/{run_id}"
