@@ -234,6 +234,12 @@ def fines_offence_rank_within_state(spark: SparkSession, tables_dir: str) -> Dat
     return FN.fines_offence_rank_within_state(Star(spark, tables_dir).fines_rows)
 
 
+def fines_offence_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines per offence and month against the offence's previous month present."""
+    star = Star(spark, tables_dir)
+    return FN.fines_offence_monthly_change(star.fines_rows, star.offence_dim)
+
+
 def fines_top_state_per_offence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FN.fines_top_state_per_offence(Star(spark, tables_dir).fines_rows)
 
@@ -384,6 +390,11 @@ def covid_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.covid_duplicate_reports(Sources(spark, tables_dir).covid_cases)
 
 
+def covid_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, deaths moved by resent and revised reports (first versus current version)."""
+    return C.covid_revision_impact(Sources(spark, tables_dir).covid_cases)
+
+
 def covid_late_rows_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.covid_late_rows_summary(Sources(spark, tables_dir).covid_cases)
 

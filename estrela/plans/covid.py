@@ -498,6 +498,34 @@ def covid_duplicate_reports(cases: DataFrame) -> DataFrame:
     )
 
 
+def covid_revision_impact(cases: DataFrame) -> DataFrame:
+    """Per state, how resent and revised reports move deaths between the first and current version.
+
+    For every (city code, day) reported more than once, the first version is
+    the earliest load and the current one the latest (largest row id on a
+    tie); keys are grouped by the current version's state as stored.
+    ``keys_revised`` counts keys whose current deaths differ from the first
+    ones (NULL equal to NULL); deaths sums treat NULL as 0.
+    """
+    versions = (
+        cases.where(F.col("city_ibge_code").isNotNull())
+        .groupBy("city_ibge_code", "date")
+        .agg(
+            F.min(F.struct("loaded_at", "row_id", "new_deaths")).alias("_first"),
+            F.max(F.struct("loaded_at", "row_id", "state", "new_deaths")).alias("_current"),
+            F.count(F.lit(1)).alias("_versions"),
+        )
+        .where(F.col("_versions") > 1)
+    )
+    first, current = F.col("_first.new_deaths"), F.col("_current.new_deaths")
+    return versions.groupBy(F.col("_current.state").alias("state")).agg(
+        F.count(F.lit(1)).alias("keys_repeated"),
+        F.sum(F.when(first.eqNullSafe(current), 0).otherwise(1)).cast("bigint").alias("keys_revised"),
+        sum_or_zero("_first.new_deaths").alias("deaths_first"),
+        sum_or_zero("_current.new_deaths").alias("deaths_current"),
+    ).withColumn("net_change", F.col("deaths_current") - F.col("deaths_first"))
+
+
 LATENESS_BANDS = ["0-1", "2-7", "8-30", "31-90", "91+"]
 
 

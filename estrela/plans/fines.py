@@ -496,6 +496,17 @@ def fines_offence_rank_within_state(fact: DataFrame) -> DataFrame:
     return ranked.withColumn("share", F.try_divide(F.col("total").cast("double"), state_total))
 
 
+def fines_offence_monthly_change(fact: DataFrame, offence_dim: DataFrame) -> DataFrame:
+    """Fines per offence and month, with the change from the offence's previous month present."""
+    totals = fact.groupBy("ano", "mes", "id_descricao_multa").agg(
+        F.sum("quantidade_multas_emitidas").cast("bigint").alias("total")
+    )
+    changed = previous_period_delta(totals, "total", ["ano", "mes"], "change", ["id_descricao_multa"])
+    return changed.join(offence_dim, "id_descricao_multa", "left").select(
+        "ano", "mes", "id_descricao_multa", "descricao_multa", "total", "change"
+    )
+
+
 def fines_top_state_per_offence(fact: DataFrame) -> DataFrame:
     """For each offence, the state with the most fines (smallest id on a tie)."""
     totals = fact.groupBy("id_descricao_multa", "id_estado").agg(
