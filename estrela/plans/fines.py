@@ -386,21 +386,17 @@ def fines_heavy_stations(valid: DataFrame, min_share: float = 0.01) -> DataFrame
     """Stations issuing at least ``min_share`` of all clean fines, with their sums.
 
     A partial aggregate sums every station in one pass over the documents;
-    the grand total is a one-row aggregate of those sums, joined back by a
-    constant key.  The sums are exact, well inside the allowed error.
+    the grand total is a scalar subquery over those sums, evaluated once and
+    used inside the filter, so no join is needed.  The sums are exact, well
+    inside the allowed error.
     """
     stations = (
         valid.where(F.col("posto").isNotNull())
         .groupBy("posto")
         .agg(F.sum("quantidade").cast("bigint").alias("quantity_approx"))
     )
-    grand = stations.agg(F.sum("quantity_approx").alias("_grand")).withColumn("_k", F.lit(0))
-    keyed = stations.withColumn("_k", F.lit(0))
-    return (
-        keyed.join(F.broadcast(grand), "_k")
-        .where(F.col("quantity_approx") >= F.col("_grand") * F.lit(min_share))
-        .select("posto", "quantity_approx")
-    )
+    grand_total = stations.agg(F.sum("quantity_approx")).scalar()
+    return stations.where(F.col("quantity_approx") >= grand_total * F.lit(min_share))
 
 
 def fines_unmatched_keys(clean: DataFrame, geography: DataFrame) -> DataFrame:

@@ -93,3 +93,34 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert before == after
+
+
+EAGER_JOBS = {
+    "publish_star_schema",
+    "published_tables_readback",
+    "fact_fines_incremental_refresh",
+    "covid_stream_current",
+    "fines_stream_monthly_totals",
+    "covid_stream_state_daily_bounded_lateness",
+}
+
+
+def lazy_jobs():
+    import inspect
+
+    names = []
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        params = list(inspect.signature(fn).parameters.values())
+        if fn.__module__ != "estrela.jobs" or name.startswith("_") or name in EAGER_JOBS:
+            continue
+        if [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(p.default is not p.empty for p in params[2:]):
+            names.append(name)
+    return sorted(names)
+
+
+def test_no_query_plans_a_cross_product_or_row_wise_python(spark, data_root):
+    tables_dir = str(data_root / "sf0.001")
+    for name in lazy_jobs():
+        plan = getattr(jobs, name)(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+        for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]:
+            assert bad not in plan, (name, bad)
