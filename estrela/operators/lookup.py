@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estrela.session import materialize
+from estrela.session import materialize_counted
 
 # Largest lookup table that is broadcast to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -22,8 +22,8 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``small`` marked for broadcast when it holds at most ``max_rows`` rows."""
-    small = materialize(small)
-    return F.broadcast(small) if small.count() <= max_rows else small
+    small, rows = materialize_counted(small)
+    return F.broadcast(small) if rows <= max_rows else small
 
 
 def lookup(

@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job in this package relies on.  AQE re-plans joins from
 # measured sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -69,6 +70,15 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` that also returns the row count, observed during the write."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, "stage")
+    observation = Observation()
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(observation.get["rows"])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a parquet table of the shared folder and read it back.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from estrela.plans.covid import CURRENT_COLUMNS, CURRENT_SCHEMA, current_reports
+from estrela.sources import storage
 from estrela.sources.tables import COVID_CASES
 from estrela.streaming.sinks import read_batches, stream_source, write_batch
 
@@ -50,8 +51,55 @@ def start(
     return writer.start()
 
 
-def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current table: each key's row from the latest batch that touched it."""
-    changes = read_batches(spark, f"{output_dir.rstrip('/')}/changes", CURRENT_SCHEMA)
+def _latest_snapshot(spark: SparkSession, output_dir: str) -> int | None:
+    done = [
+        int(name.split("=", 1)[1])
+        for name in storage.list_names(spark, f"{output_dir}/snapshots")
+        if name.startswith("upto=") and storage.exists(spark, f"{output_dir}/snapshots/{name}/_SUCCESS")
+    ]
+    return max(done) if done else None
+
+
+def _fold(spark: SparkSession, output_dir: str, upto: int | None = None) -> DataFrame:
+    """Latest complete snapshot plus the change batches after it (up to ``upto``)."""
+    changes = read_batches(spark, f"{output_dir}/changes", CURRENT_SCHEMA)
+    if upto is not None:
+        changes = changes.where(F.col("batch") <= upto)
+    snapshot_upto = _latest_snapshot(spark, output_dir)
+    if snapshot_upto is not None:
+        snapshot = spark.read.schema(CURRENT_SCHEMA).parquet(f"{output_dir}/snapshots/upto={snapshot_upto}")
+        changes = changes.where(F.col("batch") > snapshot_upto).unionByName(
+            snapshot.withColumn("batch", F.lit(snapshot_upto).cast("bigint"))
+        )
     latest = F.max_by(F.struct(*CURRENT_COLUMNS), F.col("batch")).alias("_row")
     return changes.groupBy("city_ibge_code", "date").agg(latest).select("_row.*")
+
+
+def read(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The current table: each key's row from the latest batch that touched it.
+
+    Reads the latest complete snapshot (if any) plus the change batches after it.
+    """
+    return _fold(spark, output_dir.rstrip("/"))
+
+
+def compact(spark: SparkSession, output_dir: str) -> int | None:
+    """Fold the change batches written so far into a snapshot; return its last batch.
+
+    Later reads combine that snapshot with newer batches only, so reading does
+    not grow with the age of the stream.  It may run while the stream runs:
+    batches written meanwhile are left for the next compaction.  Folded batches
+    stay in place for audit; removing them is left to the table's owner.
+    """
+    output_dir = output_dir.rstrip("/")
+    batches = [
+        int(name.split("=", 1)[1])
+        for name in storage.list_names(spark, f"{output_dir}/changes")
+        if name.startswith("batch=")
+    ]
+    if not batches:
+        return None
+    upto = max(batches)
+    if upto != _latest_snapshot(spark, output_dir):
+        _fold(spark, output_dir, upto).write.mode("overwrite").parquet(f"{output_dir}/snapshots/upto={upto}")
+    return upto

@@ -74,6 +74,18 @@ def test_current_reports_stream_survives_restart_and_replay(spark, covid_small,
     assert rows_of(SC.read(spark, str(out / "table"))) == expected
 
 
+def test_current_reports_compaction_keeps_the_table(spark, covid_small, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    land(spark, covid_small.where(F.col("date") < "2021-01-01"), "loaded_at", landing, 2)
+    run(SC, spark, landing, out)
+    first = SC.compact(spark, str(out / "table"))
+    assert first is not None
+    land(spark, covid_small.where(F.col("date") >= "2021-01-01"), "loaded_at", landing, 2, start=10)
+    run(SC, spark, landing, out)
+    assert SC.compact(spark, str(out / "table")) > first
+    assert rows_of(SC.read(spark, str(out / "table"))) == rows_of(C.current_reports(covid_small))
+
+
 def test_state_daily_stream_matches_batch_rule(spark, covid_small, tmp_path):
     landing, out = tmp_path / "landing", tmp_path / "out"
     land(spark, covid_small, "loaded_at", landing, 4)
