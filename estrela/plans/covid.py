@@ -372,13 +372,19 @@ def covid_rolling_7day_by_state(current: DataFrame) -> DataFrame:
 
 def covid_weekly_by_state(current: DataFrame) -> DataFrame:
     """Cases and deaths per state and ISO week, with the calendar's week label."""
-    return (
+    # Summing per (state, day) first makes "days" a plain count of daily rows
+    # instead of a distinct count that would expand every report.
+    daily = (
         current.where(F.col("state").isNotNull())
-        .groupBy("state", D.iso_year("date").alias("iso_year"), D.iso_week("date").alias("iso_week"))
+        .groupBy("state", "date")
+        .agg(sum_or_zero("new_confirmed").alias("_c"), sum_or_zero("new_deaths").alias("_d"))
+    )
+    return (
+        daily.groupBy("state", D.iso_year("date").alias("iso_year"), D.iso_week("date").alias("iso_week"))
         .agg(
-            sum_or_zero("new_confirmed").alias("confirmados"),
-            sum_or_zero("new_deaths").alias("mortes"),
-            F.count_distinct("date").alias("days"),
+            F.sum("_c").cast("bigint").alias("confirmados"),
+            F.sum("_d").cast("bigint").alias("mortes"),
+            F.count(F.lit(1)).alias("days"),
         )
         .select(
             "state", "iso_year", "iso_week", D.week_label("iso_week").alias("semana_iso"),
@@ -482,14 +488,20 @@ def covid_distinct_cities_approx(cases: DataFrame, rsd: float = 0.01) -> DataFra
 
 def covid_duplicate_reports(cases: DataFrame) -> DataFrame:
     """City-days reported more than once, resends told apart from revisions."""
-    out = (
+    # Grouping by the counted values first (NULLs group together) turns the
+    # distinct count into a plain count, with no expansion of the reports.
+    per_value = (
         cases.where(F.col("city_ibge_code").isNotNull())
-        .groupBy("city_ibge_code", "date")
+        .groupBy("city_ibge_code", "date", "new_confirmed", "new_deaths")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("row_id").alias("_first"), F.max("row_id").alias("_last"))
+    )
+    out = (
+        per_value.groupBy("city_ibge_code", "date")
         .agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.count_distinct(F.struct("new_confirmed", "new_deaths")).alias("distinct_values"),
-            F.min("row_id").alias("first_row_id"),
-            F.max("row_id").alias("last_row_id"),
+            F.sum("_n").cast("bigint").alias("versions"),
+            F.count(F.lit(1)).alias("distinct_values"),
+            F.min("_first").alias("first_row_id"),
+            F.max("_last").alias("last_row_id"),
         )
         .where(F.col("versions") > 1)
     )
