@@ -3,16 +3,19 @@
 A rank is 1 plus the number of rows with a strictly larger value.  Rows are
 first collapsed to distinct values with their counts -- a value held by a third
 of all rows becomes one row -- and the running count of larger values is taken
-over that histogram.  The histogram is bounded by the number of distinct values
-(for sums of counts, by their range), not by the number of ranked rows, so no
-task receives the ranked table whole.  The ranks are then joined back by value.
+over that histogram, in two tiers: each distinct value falls into an
+order-preserving magnitude bucket (sign times the bit length of its absolute
+value, at most 129 buckets for 64-bit numbers); a small window over bucket sizes
+gives each bucket the count of rows above it, and a window per bucket adds the
+larger values inside it.  No task receives the ranked table or the whole
+histogram.  The ranks are then joined back by value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,19 +29,40 @@ def rank_desc(
     """
     keys = [*partition_by, value]
     histogram = (
-        df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_ties"))
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_ties"))
+        .withColumn("_bucket", magnitude_bucket(F.col(value)))
     )
-    larger = (
-        Window.partitionBy(*partition_by)
-        .orderBy(F.col(value).desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
+    groups = [*partition_by, "_bucket"]
+    above = Window.partitionBy(*partition_by).orderBy(F.col("_bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    ranks = histogram.select(
-        *keys, (F.coalesce(F.sum("_ties").over(larger), F.lit(0)) + 1).cast("bigint").alias(name)
+    bucket_offsets = (
+        histogram.groupBy(*groups)
+        .agg(F.sum("_ties").alias("_bucket_rows"))
+        .select(*groups, F.coalesce(F.sum("_bucket_rows").over(above), F.lit(0)).alias("_above"))
+    )
+    larger = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = histogram.join(bucket_offsets, groups).select(
+        *keys,
+        (F.col("_above") + F.coalesce(F.sum("_ties").over(larger), F.lit(0)) + 1).cast("bigint").alias(name),
     )
     return df.join(ranks, keys, "left").select(*df.columns, name)
 
 
+def magnitude_bucket(c: Column) -> Column:
+    """An integer that never decreases as ``c`` grows: sign times bit length of ``|c|``.
+
+    Fractional values use the bit length of their integer part.
+    """
+    magnitude = F.floor(F.abs(c)).cast("bigint")
+    bits = F.when(magnitude == 0, F.lit(0)).otherwise(F.floor(F.log2(magnitude)).cast("int") + 1)
+    return F.when(c > 0, bits + 1).when(c < 0, -(bits + 1)).otherwise(F.lit(0))
+
+
 def group_totals_ranked(
     df: DataFrame, key: str, measure: str, name: str, count_only: bool = False
 ) -> DataFrame:

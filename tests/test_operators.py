@@ -124,3 +124,11 @@ def test_no_query_plans_a_cross_product_or_row_wise_python(spark, data_root):
         plan = getattr(jobs, name)(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
         for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]:
             assert bad not in plan, (name, bad)
+
+
+def test_rank_desc_across_magnitudes_and_signs(spark):
+    values = [0, 0, 1, -1, 2, 3, 1024, 1023, -1024, 7, 7, None, 2**40, -(2**40), 5, 0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, v long")
+    got = rank_desc(df, "v", "r")
+    expected = df.withColumn("r", F.when(F.col("v").isNotNull(), F.rank().over(Window.orderBy(F.col("v").desc()))).cast("bigint"))
+    assert rows_of(got) == rows_of(expected)
