@@ -176,7 +176,7 @@ def fact_fines_build(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def fact_fines_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fines fact as the original script writes it (monthly totals, positional labels)."""
+    """Fines fact in the monthly layout: totals per month, labels copied by position."""
     star = Star(spark, tables_dir)
     return FN.fines_fact_as_written(
         star.sources.fine_documents, star.offence_dim, star.scope_dim, star.state_codes, star.calendar

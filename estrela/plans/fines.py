@@ -257,7 +257,7 @@ def fines_fact_as_written(
     calendar: DataFrame,
     load_order: tuple[str, ...] = ("exported_at", "_id"),
 ) -> DataFrame:
-    """The fines fact as the original monthly script writes it.
+    """The fines fact in its monthly, position-labelled layout.
 
     Totals are per (month, year) only, numbered in (month, year) order; state,
     offence and scope ids are then copied by position from the first documents

@@ -265,7 +265,7 @@ MONTHS = ["janeiro", "fevereiro", "março", "abril", "maio", "junho",
 
 
 def test_fact_as_written_reproduces_published_golden(spark):
-    """Month i takes the labels of document i; ranks follow the original drop order."""
+    """Month i takes the labels of document i; each rank follows the previous rank's drops."""
     offences = [f"Infração {c}" for c in "ABCDEFGH"]  # made-up labels in binary order
     scopes = ["Escopo A", "Escopo B", "Escopo C"]
     docs = []
