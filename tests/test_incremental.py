@@ -46,7 +46,7 @@ def test_failed_refresh_leaves_previous_tables(spark, sources, tmp_path):
     first = docs.where(F.col("ano") == "2020")
     INC.refresh(spark, state, first, geo)
     before = rows_of(INC.read_version(spark, state, "fato_multas"))
-    # A batch whose reading fails part-way, as a broken export file would.
+    # A batch whose reading fails part-way, as a broken export file would (the failure is made up for the test).
     broken = docs.withColumn("mes", F.when(F.col("ano") == "2021", F.raise_error(F.lit("corrupt batch"))).otherwise(F.col("mes")))
     with pytest.raises(Exception):
         INC.refresh(spark, state, broken, geo)
