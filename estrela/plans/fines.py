@@ -192,9 +192,9 @@ def fact_from_totals(
     """``fact_with_period`` from totals already summed by raw values (see ``raw_totals``)."""
     ids = ["id_estado", "id_descricao_multa", "id_escopo_multa"]
     fact = _keyed_totals(totals, offence_dim, scope_dim, state_codes)
-    fact = number_in_order(
-        fact, ["mes", "ano", *ids], blocks=[F.col("mes"), F.col("ano")], position="id"
-    )
+    # Ids follow (month, year, ids); blocking by month keeps every window
+    # partitioned, and one month's rows are bounded by the dimensions.
+    fact = number_in_order(fact, ["mes", "ano", *ids], blocks=[F.col("mes")], position="id")
     measure = "quantidade_multas_emitidas"
     # The fact is bounded by months x states x offences x scopes; keep it once
     # so the four rank tables below do not each recompute it.
