@@ -28,6 +28,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def number_in_order(
@@ -77,12 +78,21 @@ def number_in_order(
 
 
 def dense_numbering(values: DataFrame, order_col: str, name: str) -> DataFrame:
-    """Number the rows of a small table of distinct values 1, 2, ... in ascending order.
+    """Number the rows of a table of distinct values 1, 2, ... in ascending order.
 
-    For dimension members, whose count is bounded by the domain (labels, codes),
-    not by the volume of data.
+    Text is blocked by its first character -- binary order of whole strings
+    agrees with the order of their first characters -- so each window holds
+    one initial's values; other types are numbered in blocks of their own
+    value.  NULL sorts first, as in an ascending ``ORDER BY``.
     """
-    return values.withColumn(name, F.row_number().over(Window.orderBy(F.col(order_col))).cast("bigint"))
+    column = F.col(order_col)
+    if isinstance(values.schema[order_col].dataType, T.StringType):
+        block = F.coalesce(F.substring(column, 1, 1), F.lit(""))
+        first = F.when(column.isNull(), F.lit(0)).otherwise(F.lit(1))
+        blocks = [first, block]
+    else:
+        blocks = [column]
+    return number_in_order(values, [order_col], blocks, position=name).withColumn(name, F.col(name).cast("bigint"))
 
 
 def _offsets(summary: DataFrame, block_cols: list[str], carried: list[str]) -> DataFrame:

@@ -132,3 +132,15 @@ def test_rank_desc_across_magnitudes_and_signs(spark):
     got = rank_desc(df, "v", "r")
     expected = df.withColumn("r", F.when(F.col("v").isNotNull(), F.rank().over(Window.orderBy(F.col("v").desc()))).cast("bigint"))
     assert rows_of(got) == rows_of(expected)
+
+
+def test_dense_numbering_of_text_equals_row_number(spark):
+    from estrela.operators.sequence import dense_numbering
+
+    rng = random.Random(11)
+    alphabet = ["a", "B", "z", "É", "ç", " ", "~", "0", "ü", "日", "\t"]
+    words = sorted({"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 4))) for _ in range(120)})
+    df = spark.createDataFrame([(w,) for w in words], "label string")
+    got = dense_numbering(df, "label", "id")
+    expected = df.withColumn("id", F.row_number().over(Window.orderBy("label")).cast("bigint"))
+    assert rows_of(got) == rows_of(expected)
