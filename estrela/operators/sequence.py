@@ -87,9 +87,8 @@ def dense_numbering(values: DataFrame, order_col: str, name: str) -> DataFrame:
     """
     column = F.col(order_col)
     if isinstance(values.schema[order_col].dataType, T.StringType):
-        block = F.coalesce(F.substring(column, 1, 1), F.lit(""))
-        first = F.when(column.isNull(), F.lit(0)).otherwise(F.lit(1))
-        blocks = [first, block]
+        # NULL shares the first block with the empty string and sorts before it.
+        blocks = [F.coalesce(F.substring(column, 1, 1), F.lit(""))]
     else:
         blocks = [column]
     return number_in_order(values, [order_col], blocks, position=name).withColumn(name, F.col(name).cast("bigint"))

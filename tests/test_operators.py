@@ -144,3 +144,11 @@ def test_dense_numbering_of_text_equals_row_number(spark):
     got = dense_numbering(df, "label", "id")
     expected = df.withColumn("id", F.row_number().over(Window.orderBy("label")).cast("bigint"))
     assert rows_of(got) == rows_of(expected)
+
+
+def test_dense_numbering_puts_null_and_empty_text_first(spark):
+    from estrela.operators.sequence import dense_numbering
+
+    df = spark.createDataFrame([("b",), (None,), ("",), ("a",)], "label string")
+    got = rows_of(dense_numbering(df, "label", "id").orderBy("id"), order_by=True)
+    assert got == [(None, 1), ("", 2), ("a", 3), ("b", 4)]
