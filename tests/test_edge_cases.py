@@ -298,3 +298,38 @@ def test_fact_as_written_reproduces_published_golden(spark):
     assert got == GOLDEN_AS_WRITTEN
     keys = {r["id"]: r["id_ano_mes"] for r in fact.collect()}
     assert keys[1] == "20201" and keys[2] == "20211" and keys[24] == "202112"
+
+
+def test_daily_state_totals_close_a_day_at_midnight_after_thirty_days(spark):
+    from estrela.streaming.state_daily import daily_parts
+
+    day = D(2021, 3, 1)
+    cutoff = dt.datetime(2021, 4, 1)  # midnight starting day date + 31
+    reports = make_covid(
+        spark,
+        [
+            (1, day, "Alfa", 101, "AA", 5, 1, None, cutoff - dt.timedelta(seconds=1)),
+            (2, day, "Alfa", 101, "AA", 7, 2, None, cutoff),
+            (3, day, "   ", 101, "AA", 9, 9, None, cutoff),
+            (4, day, "Gama", 201, None, 9, 9, None, cutoff),
+        ],
+    )
+    assert rows_of(daily_parts(reports)) == [("AA", day, 5, 1, 1, 1)]
+
+
+def test_late_export_starts_on_the_first_day_of_the_third_month_after(spark, geography):
+    from estrela.plans.fines import fines_validation_report
+
+    munis = make_municipalities(spark, [municipality(101, "Alfa", 1, "AA", "Norte")])
+    docs = make_fines(
+        spark,
+        [
+            ("j1", "JANEIRO", "2021", "AA", "d", "e", "1", "P", "R", dt.datetime(2021, 3, 31, 23, 59, 59)),
+            ("j2", "JANEIRO", "2021", "AA", "d", "e", "1", "P", "R", dt.datetime(2021, 4, 1)),
+            ("j3", "MARCO", "2021", "AA", "d", "e", "1", "P", "R", dt.datetime(2030, 1, 1)),
+            ("j4", "MAIO", "99999", "AA", "d", "e", "1", "P", "R", dt.datetime(2021, 4, 1)),
+        ],
+    )
+    report = dict(rows_of(fines_validation_report(docs, munis)))
+    assert report["late_export"] == 1
+    assert report["bad_month"] == 1 and report["bad_year"] == 0
