@@ -19,10 +19,19 @@ def geography_state_summary(municipalities: DataFrame) -> DataFrame:
         F.col(f"{state}.sigla").alias("sigla"),
         F.col(f"{state}.nome").alias("nome"),
     )
-    return rows.groupBy("id_estado").agg(
-        F.max_by("sigla", "id").alias("sigla"),
-        F.max_by("nome", "id").alias("nome"),
-        F.count_distinct("id").alias("cities"),
+    # Cities are first counted per (state, micro-region, meso-region): a few
+    # hundred groups, over which the distinct counts are cheap.  Identical
+    # copies of a city collapsed above, so each city id counts once.
+    groups = rows.groupBy("id_estado", "_micro", "_meso").agg(
+        F.count(F.lit(1)).alias("_cities"),
+        F.max("id").alias("_last_id"),
+        F.max_by("sigla", "id").alias("_sigla"),
+        F.max_by("nome", "id").alias("_nome"),
+    )
+    return groups.groupBy("id_estado").agg(
+        F.max_by("_sigla", "_last_id").alias("sigla"),
+        F.max_by("_nome", "_last_id").alias("nome"),
+        F.sum("_cities").cast("bigint").alias("cities"),
         F.count_distinct("_micro").alias("microregions"),
         F.count_distinct("_meso").alias("mesoregions"),
     )
@@ -30,10 +39,11 @@ def geography_state_summary(municipalities: DataFrame) -> DataFrame:
 
 def city_name_homonyms(geography: DataFrame) -> DataFrame:
     """City names (exact) held by two or more city ids."""
+    # The geography holds one row per city id, so counting rows counts ids.
     return (
         geography.groupBy("cidade")
         .agg(
-            F.count_distinct("id_cidade").alias("cities"),
+            F.count(F.lit(1)).alias("cities"),
             F.count_distinct("id_estado").alias("states"),
             F.min("id_cidade").alias("min_id"),
             F.max("id_cidade").alias("max_id"),
