@@ -184,53 +184,65 @@ def fact_fines_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fines_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines per month with the running total in (year, month) order."""
     return FN.fines_cumulative(Star(spark, tables_dir).cleaned.clean)
 
 
 def fines_vs_previous_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines per month minus the previous month present."""
     return FN.fines_vs_previous_month(Star(spark, tables_dir).cleaned.clean)
 
 
 def fines_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines per month against the same month one year before."""
     return FN.fines_year_over_year(Star(spark, tables_dir).cleaned.clean)
 
 
 def fines_scope_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scope's share of the month's fines (NULL scopes left out)."""
     return FN.fines_scope_share_by_month(Star(spark, tables_dir).cleaned.clean)
 
 
 def fines_station_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines and documents per station and month, with the change from its previous month."""
     return FN.fines_station_monthly(Star(spark, tables_dir).cleaned.valid)
 
 
 def fines_heavy_stations_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations issuing at least ``min_share`` of all clean fines, with their sums."""
     return FN.fines_heavy_stations(Star(spark, tables_dir).cleaned.valid)
 
 
 def fines_unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State, offence and scope values of clean documents that fail their lookup."""
     star = Star(spark, tables_dir)
     return FN.fines_unmatched_keys(star.cleaned.clean, star.geography)
 
 
 def fines_month_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(state code, year, month) of the period with no clean document for that code."""
     star = Star(spark, tables_dir)
     return FN.fines_month_coverage_gaps(star.cleaned.clean, star.geography)
 
 
 def fines_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States ranked by fines within each offence, with labels."""
     star = Star(spark, tables_dir)
     return FN.fines_ranking(star.fines_rows, star.offence_dim, star.states)
 
 
 def fines_state_rank_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States ranked by fines within each month key."""
     return FN.fines_state_rank_by_month(Star(spark, tables_dir).fines_rows)
 
 
 def fines_cumulative_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of fines per state by month."""
     return FN.fines_cumulative_by_state(Star(spark, tables_dir).fines_rows)
 
 
 def fines_offence_rank_within_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offences ranked by fines within each state, with their share of the state."""
     return FN.fines_offence_rank_within_state(Star(spark, tables_dir).fines_rows)
 
 
@@ -241,23 +253,28 @@ def fines_offence_monthly_change(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def fines_top_state_per_offence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each offence, the state with the most fines (smallest id on a tie)."""
     return FN.fines_top_state_per_offence(Star(spark, tables_dir).fines_rows)
 
 
 def fines_dashboard_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fines fact with every dimension label beside its key."""
     star = Star(spark, tables_dir)
     return FN.fines_dashboard_wide(star.fines_fact, star.offence_dim, star.scope_dim, star.states, star.calendar)
 
 
 def fines_redelivered_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contents exported under two or more distinct ids."""
     return FN.fines_redelivered_documents(Sources(spark, tables_dir).fine_documents)
 
 
 def offence_label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offence labels that differ only by case or outer white space."""
     return FN.offence_label_variants(Sources(spark, tables_dir).fine_documents)
 
 
 def fines_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents per data-quality issue; every issue has a row, zero included."""
     src = Sources(spark, tables_dir)
     return FN.fines_validation_report(src.fine_documents, src.municipalities)
 
@@ -266,10 +283,12 @@ def fines_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def covid_source_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports whose city holds a byte other than a space, with five report columns."""
     return C.source_extract(Sources(spark, tables_dir).covid_cases)
 
 
 def covid_current_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per (city code, date): the latest load wins, then the largest row id."""
     return Star(spark, tables_dir).current
 
 
@@ -279,114 +298,140 @@ def fact_covid_build(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def covid_monthly_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases and deaths of the COVID fact per month, year and state, with the month-year key."""
     return Star(spark, tables_dir).covid_monthly
 
 
 def covid_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases and deaths per day with running totals."""
     return C.covid_cumulative(Star(spark, tables_dir).covid_rows)
 
 
 def covid_cumulative_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: cases and deaths per day with running totals."""
     return C.covid_cumulative_by_state(Star(spark, tables_dir).covid_rows)
 
 
 def covid_vs_previous_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths per day against the previous day present."""
     return C.covid_vs_previous_day(Star(spark, tables_dir).covid_rows)
 
 
 def deaths_ranking_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities ranked by deaths in the fact, with name and state code."""
     star = Star(spark, tables_dir)
     return C.deaths_ranking_by_city(star.covid_rows, star.geography)
 
 
 def deaths_ranking_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States ranked by deaths in the fact, with their code."""
     star = Star(spark, tables_dir)
     return C.deaths_ranking_by_state(star.covid_rows, star.geography)
 
 
 def top_cities_by_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``n`` cities with the most deaths (smaller id first on a tie)."""
     star = Star(spark, tables_dir)
     return C.top_cities_by_deaths(star.covid_rows, star.geography)
 
 
 def covid_city_rank_within_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities ranked by deaths within their state, with their share of it."""
     return C.covid_city_rank_within_state(Star(spark, tables_dir).covid_rows)
 
 
 def covid_peak_day_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's day with most deaths (earliest on a tie) and its total."""
     return C.covid_peak_day_by_state(Star(spark, tables_dir).covid_rows)
 
 
 def covid_dashboard_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The COVID fact with city, state and calendar labels; one row per fact row."""
     star = Star(spark, tables_dir)
     return C.covid_dashboard_wide(star.covid_fact, star.geography, star.calendar, DIM.calendar_days())
 
 
 def covid_case_fatality_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths as a share of confirmed cases per state and month."""
     return C.covid_case_fatality_by_state_month(Star(spark, tables_dir).covid_monthly)
 
 
 def covid_state_rank_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States ranked by deaths within each month, with their rank the month before."""
     return C.covid_state_rank_by_month(Star(spark, tables_dir).covid_monthly)
 
 
 def covid_monthly_vs_previous_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly deaths per state against the state's previous month present."""
     return C.covid_monthly_vs_previous_by_state(Star(spark, tables_dir).covid_monthly)
 
 
 def covid_city_previous_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, deaths against the same city's previous reported day."""
     return C.covid_city_previous_day_change(Star(spark, tables_dir).current)
 
 
 def covid_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days with no report between a city's first and last report."""
     return C.covid_missing_days(Star(spark, tables_dir).current)
 
 
 def covid_city_first_case_and_death(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: first report, first day with a case, first day with a death."""
     return C.covid_city_first_case_and_death(Star(spark, tables_dir).current)
 
 
 def covid_daily_deaths_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of daily city deaths per state."""
     return C.covid_daily_deaths_quantiles(Star(spark, tables_dir).current)
 
 
 def covid_rolling_7day_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day moving averages of cases and deaths per state."""
     return C.covid_rolling_7day_by_state(Star(spark, tables_dir).current)
 
 
 def covid_weekly_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases and deaths per state and ISO week, with the calendar's week label."""
     return C.covid_weekly_by_state(Star(spark, tables_dir).current)
 
 
 def covid_deaths_per_100k_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths per 100,000 inhabitants per state from the cities' latest estimates."""
     star = Star(spark, tables_dir)
     return C.covid_deaths_per_100k_by_state(star.current, star.sources.covid_cases, star.geography)
 
 
 def covid_decode_city_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report's city bytes decoded as UTF-8, with a validity flag."""
     return C.covid_decode_city_text(Sources(spark, tables_dir).covid_cases)
 
 
 def covid_orphan_city_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City codes in the reports that the geography does not know, with their volume."""
     star = Star(spark, tables_dir)
     return C.covid_orphan_city_codes(star.sources.covid_cases, star.geography)
 
 
 def covid_state_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports whose state code differs (exactly) from their city's state code."""
     star = Star(spark, tables_dir)
     return C.covid_state_code_conflicts(star.sources.covid_cases, star.geography)
 
 
 def covid_city_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities whose reported name differs from the geography name after NFC."""
     star = Star(spark, tables_dir)
     return C.covid_city_name_mismatch(star.sources.covid_cases, star.geography)
 
 
 def covid_distinct_cities_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reporting cities per state and month (HyperLogLog++)."""
     return C.covid_distinct_cities_approx(Sources(spark, tables_dir).covid_cases)
 
 
 def covid_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City-days reported more than once, resends told apart from revisions."""
     return C.covid_duplicate_reports(Sources(spark, tables_dir).covid_cases)
 
 
@@ -396,15 +441,18 @@ def covid_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def covid_late_rows_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and largest lag per state and lateness band (days from date to load)."""
     return C.covid_late_rows_summary(Sources(spark, tables_dir).covid_cases)
 
 
 def covid_fact_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows at each stage of the COVID fact build, in one pass over the reports."""
     star = Star(spark, tables_dir)
     return C.covid_fact_stage_counts(star.sources.covid_cases, star.geography)
 
 
 def covid_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows per data-quality issue; every issue has a row, zero included."""
     src = Sources(spark, tables_dir)
     return C.covid_validation_report(src.covid_cases, src.municipalities)
 
@@ -413,11 +461,13 @@ def covid_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fines_covid_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state, the sample correlation of monthly fines with monthly COVID deaths."""
     star = Star(spark, tables_dir)
     return CB.fines_covid_correlation(star.fines_rows, star.covid_monthly)
 
 
 def state_monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines, confirmed cases and deaths side by side per (year, month, state)."""
     star = Star(spark, tables_dir)
     return CB.state_monthly_scorecard(star.fines_rows, star.covid_monthly, star.states)
 
@@ -518,6 +568,7 @@ def fact_fines_incremental_refresh(spark: SparkSession, tables_dir: str) -> Data
 
 
 def _run_stream(spark: SparkSession, tables_dir: str, table: str, module, purpose: str) -> DataFrame:
+    """Stream one raw table through ``module`` until everything has arrived, then read its table."""
     work = new_work_dir(spark, purpose)
     query = module.start(spark, table_path(tables_dir, table), f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
