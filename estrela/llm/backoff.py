@@ -1,0 +1,154 @@
+"""A weighted backoff automaton over word ids.
+
+States are histories of frequent words.  A state has an arc for every n-gram that
+continues it; for any other word it fails over to the state of its longest proper
+suffix, at the price of a backoff weight, down to the root, where every word has
+its own probability.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+#: Longest n-gram, in words.
+ORDER = 3
+#: Ids of rare words, document start and document end; frequent words follow.
+RARE, START, END, FIRST_WORD = 0, 1, 2, 3
+#: Bits that hold one id in the integer of an n-gram.
+ID_BITS = 20
+#: Taken off every n-gram's count and given to what its history has not seen.
+DISCOUNT = 0.5
+#: Words over which one line of text is carried; all lines advance together.
+STRETCH = 256
+
+
+@dataclass
+class Automaton:
+    """``keys`` are sorted integers of state and word id, each with its arc's target and log10 weight."""
+
+    keys: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+    failures: np.ndarray
+    backoffs: np.ndarray
+    from_root: np.ndarray
+
+
+def pack(ids: np.ndarray, length: int) -> np.ndarray:
+    """Integers of all runs of ``length`` ids."""
+    n = max(len(ids) - length + 1, 0)
+    out = np.zeros(n, dtype=np.int64)
+    for k in range(length):
+        out = out << ID_BITS | ids[k : k + n]
+    return out
+
+
+def _unpack(gram: int, length: int) -> tuple[int, ...]:
+    return tuple(gram >> ID_BITS * k & (1 << ID_BITS) - 1 for k in range(length - 1, -1, -1))
+
+
+def build(grams: np.ndarray, counts: np.ndarray, lengths: np.ndarray, total: int) -> Automaton:
+    """Build the automaton from n-gram counts, with all single ids among them, of ``total`` tokens."""
+    seen = {
+        _unpack(gram, length): n
+        for gram, n, length in zip(grams.tolist(), counts.tolist(), lengths.tolist())
+    }
+    histories = sorted((g for g in seen if len(g) < ORDER and g[-1] != END), key=lambda g: (len(g), g))
+    number = {(): 0} | {g: i for i, g in enumerate(histories, 1)}
+
+    def suffix_state(gram: tuple[int, ...]) -> int:
+        while gram not in number:
+            gram = gram[1:]
+        return number[gram]
+
+    followers: dict[tuple[int, ...], list[int]] = {}
+    for gram in seen:
+        if len(gram) > 1:
+            followers.setdefault(gram[:-1], []).append(gram[-1])
+    left = {
+        history: 1 - sum(seen[(*history, word)] - DISCOUNT for word in words) / seen[history]
+        for history, words in followers.items()
+    }
+    chances: dict[tuple[int, ...], float] = {}
+
+    def chance(gram: tuple[int, ...]) -> float:
+        if len(gram) == 1:
+            return max(seen[gram] - DISCOUNT, DISCOUNT) / total
+        if gram not in chances:
+            history = gram[:-1]
+            own = (seen[gram] - DISCOUNT) / seen[history] if gram in seen else 0.0
+            chances[gram] = own + left.get(history, 1.0) * chance(gram[1:])
+        return chances[gram]
+
+    arcs = sorted(
+        (number[gram[:-1]] << ID_BITS | gram[-1], gram) for gram in seen if len(gram) > 1
+    )
+    start = number.get((START,), 0)
+    targets = [
+        start if g[-1] == END else suffix_state(g if len(g) < ORDER else g[1:]) for _, g in arcs
+    ]
+    from_root = np.zeros(1 << ID_BITS, dtype=np.int32)
+    for gram in histories:
+        if len(gram) == 1:
+            from_root[gram[0]] = number[gram]
+    from_root[END] = start
+    return Automaton(
+        np.array([key for key, _ in arcs], dtype=np.int64),
+        np.array(targets, dtype=np.int32),
+        np.log10(np.array([chance(g) for _, g in arcs], dtype=np.float64)),
+        np.array([0, *(suffix_state(g[1:]) for g in histories)], dtype=np.int32),
+        np.log10(np.array([1.0, *(left.get(g, 1.0) for g in histories)])),
+        from_root,
+    )
+
+
+def traverse(model: Automaton, ids: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """The log10 probability of every id after the ones before it.
+
+    ``single`` holds the ids' own log10 probabilities, used at the root.  The text
+    is cut into lines that advance together, left to right; each starts with a
+    run-up of ``ORDER - 1`` ids, which fixes its state.
+    """
+    run_up = ORDER - 1
+    lines = -(-len(ids) // STRETCH)
+    padded = np.zeros(run_up + lines * STRETCH, dtype=np.int64)
+    padded[run_up : run_up + len(ids)] = ids
+    own = np.zeros(len(padded))
+    own[run_up : run_up + len(ids)] = single
+    at = np.arange(lines) * STRETCH
+    state = np.zeros(lines, dtype=np.int64)
+    gained = np.zeros((lines, STRETCH))
+    for step in range(run_up + STRETCH):
+        word = padded[at + step]
+        state, weight = _advance(model, state, word, own[at + step])
+        if step >= run_up:
+            gained[:, step - run_up] = weight
+    return gained.reshape(-1)[: len(ids)]
+
+
+def _advance(
+    model: Automaton, state: np.ndarray, word: np.ndarray, single: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    weight = np.zeros(len(state))
+    target = np.zeros(len(state), dtype=np.int64)
+    waiting = np.flatnonzero(state > 0)
+    state = state.copy()
+    arrived = np.zeros(len(state), dtype=bool)
+    while len(waiting):
+        key = state[waiting] << ID_BITS | word[waiting]
+        place = np.minimum(np.searchsorted(model.keys, key), len(model.keys) - 1)
+        found = model.keys[place] == key if len(model.keys) else np.zeros(len(key), dtype=bool)
+        hit = waiting[found]
+        weight[hit] += model.weights[place[found]]
+        target[hit] = model.targets[place[found]]
+        arrived[hit] = True
+        waiting = waiting[~found]
+        weight[waiting] += model.backoffs[state[waiting]]
+        state[waiting] = model.failures[state[waiting]]
+        waiting = waiting[state[waiting] > 0]
+    root = ~arrived
+    weight[root] += single[root]
+    target[root] = model.from_root[word[root]]
+    return target, weight
