@@ -273,3 +273,24 @@ def near_duplicates(
         "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def keep_one_of_each(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
+
+    Of rows that repeat both doc_id and text one stays; rows without doc_id all do.
+    """
+    found = materialize(near_duplicates(docs, **settings).where("doc_id IS NOT NULL"))
+    dropped = found.where("NOT kept").select("doc_id").distinct()
+    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    marked, count = materialize_counted(
+        dropped.withColumn("again", F.lit(False)).union(repeated.withColumn("again", F.lit(True)))
+    )
+    marked = marked.withColumnRenamed("doc_id", "marked_id")
+    joined = docs.join(
+        F.broadcast(marked) if count <= BROADCAST_IDS else marked, docs["doc_id"] == F.col("marked_id"), "left"
+    )
+    once = joined.where("marked_id IS NULL").select(*docs.columns)
+    if not count or marked.where("again").isEmpty():
+        return once
+    return once.union(joined.where("again").select(*docs.columns).dropDuplicates(["doc_id", "text"]))

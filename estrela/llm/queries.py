@@ -14,7 +14,9 @@ from estrela.llm import (
     licenses,
     mixing,
     near_duplicates,
+    page_text,
     token_files,
+    toxicity,
 )
 from estrela.session import materialize, new_work_dir
 
@@ -76,3 +78,23 @@ def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.license_summary(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a classifier that never saw the labels of one fifth."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _fold(_table(spark, tables_dir, "labels"), 5).where("NOT held_out")
+    score = toxicity.toxicity(F.col("text"), toxicity.train(docs, labels))
+    return (
+        _fold(docs, 5)
+        .select("doc_id", "held_out", score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    )
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_articles(pages).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )

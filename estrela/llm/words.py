@@ -65,10 +65,17 @@ class Words:
     first: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    sums: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
+    def prefixes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the first ``size`` bytes of all longer words, and which words those are."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        starts = self.starts[longer]
+        return _span_hashes(self.sums, starts, starts + size) + np.uint64(size), longer
+
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into runs of whole documents of about ``max_bytes``; yields (row, run)."""
@@ -107,8 +114,12 @@ def split_words(texts: pa.Array, separators: bytes = SPACES) -> Words:
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table("up", _BASE, n + 1)[:-1], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power_table("down", _BASE_INVERSE, n + 1)[starts]
-    return Words(mix(hashes), np.searchsorted(starts, bounds), starts, ends)
+    return Words(_span_hashes(sums, starts, ends), np.searchsorted(starts, bounds), starts, ends, sums)
+
+
+def _span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte spans that do not depend on where they stand."""
+    return mix((sums[ends] - sums[starts]) * _power_table("down", _BASE_INVERSE, len(sums))[starts])
 
 
 def window_hashes(hashes: np.ndarray, positions: tuple[int, ...]) -> np.ndarray:
