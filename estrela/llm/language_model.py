@@ -24,10 +24,11 @@ from estrela.llm import backoff, simple8b
 from estrela.llm.words import split_words, text_slices
 from estrela.session import materialize
 
-#: Share of all training tokens from which a word or n-gram is kept: 100,000 of each length at most.
-LEAST_SHARE = 1e-5
+#: Shares of all training tokens from which a word is frequent and an n-gram is kept.
+#: So there are 10,000 frequent words and 100,000 n-grams of each length at most.
+WORD_SHARE, GRAM_SHARE = 1e-4, 1e-5
 #: Text whose distinct words are counted together, in bytes.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 
 _BLOCK_TYPE = (
     "block bigint, doc_ids array<bigint>, held_out array<boolean>, counts array<bigint>, "
@@ -71,6 +72,18 @@ def _one_row(value) -> pa.Array:
     return pa.array([value])
 
 
+def _block_arrays(blocks: pa.Table | pa.RecordBatch, row: int) -> dict[str, np.ndarray]:
+    """One block row as arrays, without Python objects for its many values."""
+    out = {}
+    for name in blocks.schema.names:
+        value = blocks[name][row]
+        if isinstance(value, pa.ListScalar):
+            out[name] = value.values.to_numpy(zero_copy_only=False)
+        elif name == "codes":
+            out[name] = np.frombuffer(value.as_buffer(), np.uint64)
+    return out
+
+
 def _ids_in_text(block: dict, frequent: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
     """A block as one row of ids, with a start and an end around each document.
 
@@ -79,14 +92,14 @@ def _ids_in_text(block: dict, frequent: np.ndarray, words: np.ndarray) -> tuple[
     """
     codes = simple8b.decode(
         simple8b.Packed(
-            0, np.frombuffer(block["codes"], np.uint64), np.asarray(block["offsets"]), np.zeros(0, np.uint64)
+            0, block["codes"], block["offsets"], np.zeros(0, np.uint64)
         )
     ).astype(np.int64)
     place = np.searchsorted(frequent, words)
     place[place == len(frequent)] = 0
     known = frequent[place] == words if len(frequent) else np.zeros(len(words), dtype=bool)
     id_of = np.where(known, place + backoff.FIRST_WORD, backoff.RARE)
-    counts = np.asarray(block["counts"])
+    counts = block["counts"]
     starts = np.concatenate(([0], np.cumsum(counts + 2)))
     ids = np.empty(starts[-1], dtype=np.int64)
     ids[starts[:-1]] = backoff.START
@@ -99,10 +112,11 @@ def _ids_in_text(block: dict, frequent: np.ndarray, words: np.ndarray) -> tuple[
 def _gram_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Counts of the n-grams of frequent words in every block's training documents."""
     for batch in batches:
-        for block in batch.to_pylist():
-            words = np.array(block["words"], dtype=np.int64)
+        for row in range(batch.num_rows):
+            block = _block_arrays(batch, row)
+            words = block["words"]
             ids, _, _, starts = _ids_in_text(block, shared.value, words)
-            inside = np.repeat(~np.array(block["held_out"], dtype=bool), np.diff(starts))
+            inside = np.repeat(~block["held_out"], np.diff(starts))
             for length in range(2, backoff.ORDER + 1):
                 n = max(len(ids) - length + 1, 0)
                 whole = inside[:n].copy()
@@ -118,7 +132,7 @@ def _gram_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.Reco
 
 def _score_block(blocks: pa.Table, totals: pa.Table, shared) -> pa.Table:
     """Score the documents of one block, given the corpus counts of its words."""
-    block = blocks.to_pylist()[0]
+    block = _block_arrays(blocks, 0)
     model, frequent, tokens, distinct, ends = shared.value
     order = np.argsort(totals["word"].to_numpy().view(np.uint64))
     words, total = totals["word"].to_numpy()[order], totals["total"].to_numpy()[order]
@@ -142,8 +156,8 @@ def _score_block(blocks: pa.Table, totals: pa.Table, shared) -> pa.Table:
     n_tokens = np.diff(starts) - 1
     return pa.table(
         {
-            "doc_id": pa.array(block["doc_ids"], pa.int64()),
-            "held_out": pa.array(block["held_out"], pa.bool_()),
+            "doc_id": blocks["doc_ids"][0].values,
+            "held_out": blocks["held_out"][0].values,
             "n_tokens": n_tokens,
             "n_known": per_document(known),
             "logs": per_document(logs) - n_tokens * np.log10(tokens + 0.1 * (distinct + 1)),
@@ -178,8 +192,7 @@ def score_corpus(docs: DataFrame) -> DataFrame:
     ends = docs.where("NOT held_out").count()
     tokens, distinct = words + ends, new_words + (ends > 0)
 
-    least = LEAST_SHARE * tokens
-    common = totals.where(F.col("is_new") & (F.col("total") >= least)).select("word", "total").toArrow()
+    common = totals.where(F.col("is_new") & (F.col("total") >= WORD_SHARE * tokens)).select("word", "total").toArrow()
     order = np.argsort(common["word"].to_numpy())
     frequent, uses = common["word"].to_numpy()[order], common["total"].to_numpy()[order]
     shared_words = spark.sparkContext.broadcast(frequent)
@@ -187,7 +200,7 @@ def score_corpus(docs: DataFrame) -> DataFrame:
         blocks.mapInArrow(lambda b: _gram_batches(b, shared_words), "gram bigint, n bigint, length int")
         .groupBy("length", "gram")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least)
+        .where(F.col("n") >= GRAM_SHARE * tokens)
         .toArrow()
     )
     single = np.arange(len(frequent)) + backoff.FIRST_WORD

@@ -77,12 +77,14 @@ def _selectors(grid: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For every place, the selector that packs most values from there on."""
     best = np.full(grid.shape, ESCAPE - 1, dtype=np.int8)
     places = np.arange(BLOCK, dtype=np.int16)
-    left = ends[:, None] - places
+    left = (ends[:, None] - places).astype(np.int16)
+    # Rounding may overstate the width of values beyond 53 bits, which fill a word anyway.
+    width = np.frexp(grid.astype(np.float64))[1].astype(np.int8)
     for selector in range(ESCAPE - 2, 0, -1):
-        wide = np.where(grid >> np.uint64(WIDTHS[selector]) > 0, places, np.int16(BLOCK))
+        wide = np.where(width > WIDTHS[selector], places, np.int16(BLOCK))
         next_wide = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
         fits = (next_wide - places >= COUNTS[selector]) & (left >= COUNTS[selector])
-        best[fits] = selector
+        np.copyto(best, np.int8(selector), where=fits)
     return best
 
 

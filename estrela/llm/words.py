@@ -79,7 +79,7 @@ class Words:
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a text column into runs of whole documents of about ``max_bytes``; yields (row, run)."""
-    sizes = np.diff(_buffers(texts)[1])
+    sizes = np.diff(text_bytes(texts)[1])
     ends = np.cumsum(sizes)
     row = 0
     while row < len(texts):
@@ -89,7 +89,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         row = stop
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and where each document starts in them; null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
@@ -101,7 +101,7 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(texts: pa.Array, separators: bytes = SPACES) -> Words:
     """Find and hash all words of a text column."""
-    data, bounds = _buffers(texts)
+    data, bounds = text_bytes(texts)
     n = len(data)
     table = np.ones(256, dtype=bool)
     table[list(separators)] = False
