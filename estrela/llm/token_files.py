@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrela.llm import simple8b
-from estrela.llm.words import text_slices
+from estrela.llm.words import text_bytes, text_slices
 
 #: Text encoded into one chunk, in bytes.
 CHUNK_BYTES = 1 << 24
@@ -32,6 +32,16 @@ CHUNK_SCHEMA = (
 )
 
 
+#: White space beyond ASCII, in UTF-8.
+_WIDE_SPACE = re.compile(
+    "|".join("\x85 \xa0 \u1680 \u2028 \u2029 \u202f \u205f \u3000".split(" ") + [chr(c) for c in range(0x2000, 0x200B)]).encode()
+)
+
+
+#: Pieces whose ids a worker keeps, and pieces encoded at once.
+REMEMBERED, ENCODED_AT_ONCE = 200_000, 10_000
+
+
 @functools.cache
 def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
@@ -42,55 +52,90 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def _encode(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum()), lengths
+@functools.cache
+def _remembered(path: str) -> dict[str, list[int]]:
+    """What this worker remembers of the tokenizer at ``path``, over all its tasks."""
+    return {}
+
+
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a byte-level tokenizer always separates words; also counts each text's pieces.
 
+    Such a tokenizer never joins a letter and the punctuation after it, nor a
+    character and the white space after it.  Within white space only its last
+    character can belong to the next word.
+    """
+    data, bounds = text_bytes(texts)
+    n = len(data)
+    space = np.zeros(n + 2, dtype=bool)  # with one place before and after the text
+    space[1:-1] = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D)) | ((data >= 0x1C) & (data <= 0x1F))
+    opens, closes = space.copy(), space.copy()
+    for start, size in _wide_spaces(data):
+        opens[start + 1], closes[start + size] = True, True
+    before, here, after = closes[:-2], space[1:-1], opens[2:].copy()
+    after[bounds[1:][np.diff(bounds) > 0] - 1] = True  # white space ends with its text
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    mark = (data > 0x20) & (data < 0x30)
+    cut = np.zeros(n + 1, dtype=bool)
+    cut[:-1] = here & (~before | ~after)
+    cut[1:-1] |= letter[:-1] & mark[1:]
+    # A line break is never part of the word after it.
+    cut[1:-1] |= (data[:-1] == 0x0A) & ~opens[2:-1]
+    cut[bounds] = True
+    starts = np.flatnonzero(cut)
+    pieces = pa.Array.from_buffers(
+        pa.large_string(), max(len(starts) - 1, 0), [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]
+    )
+    return pieces, np.diff(np.searchsorted(starts, bounds))
+
+
+def _wide_spaces(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and length of white space beyond ASCII."""
+    if np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3)).any():
+        for match in _WIDE_SPACE.finditer(data.tobytes()):
+            yield match.start(), match.end() - match.start()
 
-def token_ids(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+
+def _encode_pieces(tokenizer, pieces: list[str], remembered: dict[str, list[int]]) -> list[list[int]]:
+    """Ids of every piece; the first ``REMEMBERED`` pieces met are not encoded again."""
+    out = [remembered.get(piece) for piece in pieces]
+    new = [i for i, ids in enumerate(out) if ids is None]
+    for start in range(0, len(new), ENCODED_AT_ONCE):
+        some = new[start : start + ENCODED_AT_ONCE]
+        encoded = tokenizer.encode_batch_fast([pieces[i] for i in some], add_special_tokens=False)
+        for i, encoding in zip(some, encoded):
+            out[i] = encoding.ids
+            if len(remembered) < REMEMBERED:
+                remembered[pieces[i]] = out[i]
+    return out
+
+
+def token_ids(
+    tokenizer, texts: pa.Array, remembered: dict[str, list[int]] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one after another, and the number of ids of each.
 
-    A byte-level tokenizer never joins a word with the space after it.  So texts
-    are cut before each space, every distinct piece is encoded once, and the ids
-    are put together again.  Texts in which a space stands between other white
-    space are encoded as they are, since there the cut could matter.
+    Every distinct piece is encoded once, and the ids are put together again.
+    ``remembered`` keeps the ids of some pieces from call to call.
     """
-    pieces = pc.split_pattern(texts.cast(pa.large_string()).fill_null(""), " ")
-    bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-    coded = pieces.flatten().dictionary_encode()
-    codes, known = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    open_end = np.array([not p or p[-1].isspace() for p in known], dtype=bool)
-    open_start = np.array([not p or p[0].isspace() for p in known], dtype=bool)
-    first = np.zeros(len(codes), dtype=bool)
-    first[bounds[:-1]] = True
-    after = open_end[codes] & ~(first & np.array([not p for p in known], dtype=bool)[codes])
-    unsafe = np.concatenate(([False], after[:-1])) & open_start[codes] & ~first
-    whole = np.add.reduceat(unsafe, bounds[:-1]) > 0 if len(codes) else np.zeros(len(texts), bool)
-
-    # Pieces: the known ones after a space, then the first piece of each text or the whole text.
-    heads = [
-        text if entire else known[code]
-        for text, entire, code in zip(texts.to_pylist(), whole, codes[bounds[:-1]])
-    ]
-    ids, lengths = _encode(tokenizer, [f" {p}" for p in known] + [h or "" for h in heads])
-    codes = codes.copy()
-    codes[bounds[:-1]] = len(known) + np.arange(len(texts))
-    used = first | ~np.repeat(whole, np.diff(bounds))
-    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))[used]
-    codes = codes[used]
+    pieces, counts = _pieces(texts)
+    coded = pieces.dictionary_encode()
+    codes = coded.indices.to_numpy()
+    known = _encode_pieces(tokenizer, coded.dictionary.to_pylist(), {} if remembered is None else remembered)
+    lengths = np.fromiter(map(len, known), np.int64, len(known))
+    ids = np.fromiter(chain.from_iterable(known), np.uint32, lengths.sum())
     size = lengths[codes]
+    ends = np.concatenate(([0], np.cumsum(size)))
     starts = (np.cumsum(lengths) - lengths)[codes]
-    places = np.repeat(starts - (np.cumsum(size) - size), size) + np.arange(size.sum())
-    totals = np.bincount(owner, weights=size, minlength=len(texts)).astype(np.int64)
-    return ids[places], totals
+    places = np.repeat(starts - ends[:-1], size) + np.arange(ends[-1])
+    return ids[places], np.diff(ends[np.concatenate(([0], np.cumsum(counts)))])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     part, first = TaskContext.get().partitionId(), 0
     for batch in batches:
         for row, texts in text_slices(batch["text"], CHUNK_BYTES):
-            ids, lengths = token_ids(_tokenizer(path), texts)
+            ids, lengths = token_ids(_tokenizer(path), texts, _remembered(path))
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             packed = simple8b.encode(ids)
             yield pa.RecordBatch.from_pylist(
