@@ -36,7 +36,7 @@ SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 #: First letters of a word, in bytes, that count besides the word itself.
 PREFIXES = (3, 4, 5, 6)
 #: Labelled documents of each class that the classifier is fitted on, at most.
-SAMPLE_PER_CLASS = 5_000
+SAMPLE_PER_CLASS = 3_000
 #: Standard errors by which a feature's shares in both classes must differ.
 LEAST_DIFFERENCE = 4.0
 FILTER_BITS = 20
@@ -98,6 +98,19 @@ def swapped_sentences(text: str, terms: tuple[tuple[str, ...], ...]) -> list[tup
     return pairs
 
 
+def _feature_counts(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All features, and how many texts and how many toxic texts have each."""
+    names, counts = np.zeros(0, np.uint64), np.zeros((2, 0))
+    for row, some in text_slices(texts):
+        owner, feature = text_features(some)
+        more, place = np.unique(feature, return_inverse=True)
+        uses = np.stack([np.bincount(place), np.bincount(place, weights=toxic[row + owner])])
+        names, place = np.unique(np.concatenate((names, more)), return_inverse=True)
+        both = np.concatenate((counts, uses), axis=1)
+        counts = np.stack([np.bincount(place, weights=line, minlength=len(names)) for line in both])
+    return names, *counts
+
+
 def fit(
     texts: pa.Array,
     toxic: np.ndarray,
@@ -116,11 +129,7 @@ def fit(
     if positives == 0 or positives == n:
         share = np.clip(toxic_share, 1e-3, 1 - 1e-3)
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
-    parts = [(row, *text_features(some)) for row, some in text_slices(texts)]
-    owner = np.concatenate([row + o for row, o, _ in parts])
-    names, feature = np.unique(np.concatenate([f for _, _, f in parts]), return_inverse=True)
-    present = np.bincount(feature, minlength=len(names))
-    in_toxic = np.bincount(feature, weights=toxic[owner], minlength=len(names))
+    names, present, in_toxic = _feature_counts(texts, toxic)
     share = (in_toxic + 0.5) / (positives + 1) - (present - in_toxic + 0.5) / (n - positives + 1)
     overall = (present + 1) / (n + 2)
     error = np.sqrt(overall * (1 - overall) * (1 / positives + 1 / (n - positives)))
@@ -129,10 +138,9 @@ def fit(
 
     before_text, before = text_features(pa.array([a for a, _ in pairs], pa.string()), chosen)
     after_text, after = text_features(pa.array([b for _, b in pairs], pa.string()), chosen)
-    column = np.searchsorted(chosen, names[feature])
-    column[column == len(chosen)] = 0
-    keep = chosen[column] == names[feature] if len(chosen) else np.zeros(len(feature), dtype=bool)
-    owner, column = owner[keep], column[keep]
+    parts = [(row, *text_features(some, chosen)) for row, some in text_slices(texts)]
+    owner = np.concatenate([row + of for row, of, _ in parts])
+    column = np.concatenate([found for _, _, found in parts]).astype(int)
 
     # Adam; both classes weigh the same, and the bias is set to the wanted share afterwards.
     weight = np.where(toxic, 0.5 / positives, 0.5 / (n - positives))
