@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 BLOCK = 1024
+BLOCKS_AT_ONCE = 512
 ESCAPE = 15
 #: Values per word and bits per value, by selector; the last entry is the escape.
 COUNTS = np.array([0, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
@@ -32,11 +33,23 @@ class Packed:
 
 def encode(values: np.ndarray) -> Packed:
     """Pack non-negative integers; every word takes as many values as fit."""
-    values = np.asarray(values, dtype=np.uint64)
+    parts, words, escapes = [], 0, 0
+    for start in range(0, max(len(values), 1), BLOCKS_AT_ONCE * BLOCK):
+        some = np.asarray(values[start : start + BLOCKS_AT_ONCE * BLOCK], dtype=np.uint64)
+        part = _encode_blocks(some, escapes)
+        part.block_offsets = part.block_offsets[bool(parts) :] + words
+        parts.append(part)
+        words, escapes = words + len(part.words), escapes + len(part.escapes)
+    columns = ("words", "block_offsets", "escapes")
+    return Packed(len(values), *(np.concatenate([getattr(p, c) for p in parts]) for c in columns))
+
+
+def _encode_blocks(values: np.ndarray, escapes: int) -> Packed:
+    """Pack some blocks, after ``escapes`` escaped values in the blocks before."""
     n, blocks = len(values), -(-len(values) // BLOCK)
     large = np.flatnonzero(values > _MASK)
     codes = values.copy()
-    codes[large] = np.arange(len(large), dtype=np.uint64)
+    codes[large] = np.arange(escapes, escapes + len(large), dtype=np.uint64)
     grid = np.zeros((blocks, BLOCK), dtype=np.uint64)
     grid.reshape(-1)[:n] = codes
     ends = np.minimum(np.arange(1, blocks + 1) * BLOCK, n) - np.arange(blocks) * BLOCK

@@ -24,7 +24,7 @@ from estrela.llm import simple8b
 from estrela.llm.words import text_bytes, text_slices
 
 #: Text encoded into one chunk, in bytes.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 12_000_000
 
 CHUNK_SCHEMA = (
     "part int, first bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -40,6 +40,8 @@ _WIDE_SPACE = re.compile(
 
 #: Pieces whose ids a worker keeps, and pieces encoded at once.
 REMEMBERED, ENCODED_AT_ONCE = 200_000, 10_000
+#: Pieces whose ids are put together at once.
+PIECES_AT_ONCE = 500_000
 
 
 @functools.cache
@@ -127,8 +129,12 @@ def token_ids(
     size = lengths[codes]
     ends = np.concatenate(([0], np.cumsum(size)))
     starts = (np.cumsum(lengths) - lengths)[codes]
-    places = np.repeat(starts - ends[:-1], size) + np.arange(ends[-1])
-    return ids[places], np.diff(ends[np.concatenate(([0], np.cumsum(counts)))])
+    out = np.empty(ends[-1], dtype=np.uint32)
+    for at in range(0, len(codes), PIECES_AT_ONCE):
+        part = slice(at, at + PIECES_AT_ONCE)
+        first, last = ends[at], ends[min(at + PIECES_AT_ONCE, len(codes))]
+        out[first:last] = ids[np.repeat(starts[part] - ends[:-1][part], size[part]) + np.arange(first, last)]
+    return out, np.diff(ends[np.concatenate(([0], np.cumsum(counts)))])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
