@@ -37,12 +37,12 @@ def parse_day_month_year(c: Column | str) -> Column:
 
 def month_name(month: Column | str) -> Column:
     """Month number 1..12 to its lower-case Portuguese name."""
-    return F.element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), _col(month).cast("int"))
+    return F.try_element_at(F.array(*[F.lit(n) for n in MONTH_NAMES]), _col(month).cast("int"))
 
 
 def weekday_name(date: Column | str) -> Column:
     """Portuguese weekday name of a date, Monday first."""
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.weekday(_col(date)) + 1)
+    return F.try_element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.weekday(_col(date)) + 1)
 
 
 def quarter_label(month: Column | str) -> Column:
@@ -88,7 +88,7 @@ def year_of_key(key: Column | str) -> Column:
 
 def month_of_key(key: Column | str) -> Column:
     """Month of a year-month key: the characters after the year."""
-    return F.substring(_col(key), 5, 2).try_cast("bigint")
+    return F.substr(_col(key), F.lit(5)).try_cast("bigint")
 
 
 def month_key_to_label(key: Column | str) -> Column:

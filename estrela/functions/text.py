@@ -55,21 +55,20 @@ def month_number(c: Column | str) -> Column:
     return month_of_label(normalize_label(c))
 
 
+#: Digits with an optional sign and fraction.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+
+
 def number_or_null(c: Column | str) -> Column:
-    """Parse text as a number ('2021', ' 2021.0 '); bad text, NaN or infinity give NULL."""
-    value = strip_outer_whitespace(c).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(1e18)), value)
+    """Parse text as a decimal number ('2021', ' 2021.0 '); any other text gives NULL."""
+    text = strip_outer_whitespace(c)
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def whole_number_or_null(c: Column | str) -> Column:
     """A number that is whole ('2021.0' gives 2021) as bigint; otherwise NULL."""
     value = number_or_null(c)
-    return F.when(value == F.floor(value), value.cast("bigint"))
-
-
-def is_whole_count(c: Column | str) -> Column:
-    """True when text, outer white space removed, is digits with optional '.0'/'.00'."""
-    return F.coalesce(strip_outer_whitespace(c).rlike(WHOLE_NUMBER), F.lit(False))
+    return F.when(value == F.rint(value), value.try_cast("bigint"))
 
 
 def whole_count_of_stripped(c: Column | str) -> Column:

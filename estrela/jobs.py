@@ -490,7 +490,8 @@ def publish_star_schema_to(spark: SparkSession, tables_dir: str, base: str) -> D
     """Build every dimension, both facts and the rollup, and publish them under ``base``.
 
     Dimensions go first (written concurrently), the facts are built on the
-    staged dimensions, and the rollup on the staged COVID fact.
+    dimensions themselves (CSV cannot tell empty text from missing text), and the
+    rollup on the staged COVID fact.
     """
     star = Star(spark, tables_dir)
     dimensions = {
@@ -500,12 +501,12 @@ def publish_star_schema_to(spark: SparkSession, tables_dir: str, base: str) -> D
         "dim_tempo": lambda staged: star.calendar,
     }
     facts = {
-        "fato_covid": lambda staged: C.fact_covid(star.sources.covid_cases, staged("dim_estados_cidades")),
+        "fato_covid": lambda staged: C.fact_covid(star.sources.covid_cases, star.geography),
         "fato_multas": lambda staged: FN.fines_fact(
             star.cleaned.clean,
-            staged("dim_descricao_multas"),
-            staged("dim_escopo_multas"),
-            DIM.state_codes(staged("dim_estados_cidades")),
+            star.offence_dim,
+            star.scope_dim,
+            DIM.state_codes(star.geography),
         ),
     }
     rollups = {"covid_mensal_estado": lambda staged: C.monthly_by_state(staged("fato_covid"))}

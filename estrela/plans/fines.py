@@ -141,7 +141,12 @@ class CleanedFines:
         One pass over the source yields the clean rows, the quarantine and the
         dropped documents; readers of one outcome prune the other partitions.
         """
-        self.split.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        (
+            self.split.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")  # outcomes that no longer occur go too
+            .partitionBy("outcome")
+            .parquet(path)
+        )
         spark = self.split.sparkSession
         return CleanedFines(spark.read.schema(self.split.schema).parquet(path))
 

@@ -3,13 +3,12 @@
 Jobs that must cut lineage, land intermediate tables or keep streaming
 progress write below the folder the cluster names in ``spark.checkpoint.dir``.
 That folder is read from the session.  Only a local-mode session without one
-gets a private temporary folder; a cluster session without it is an error,
+uses a folder below its warehouse; a cluster session without it is an error,
 because a machine-local folder is invisible to other executors.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,7 +63,7 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; jobs need a folder shared by all executors"
             )
-        configured = tempfile.mkdtemp(prefix="estrela-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir')}/_work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

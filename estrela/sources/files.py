@@ -65,7 +65,7 @@ def read_csv(
 
 def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a JSON-lines document export; fields missing from a document are NULL."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

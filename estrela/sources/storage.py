@@ -22,9 +22,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
+def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
-    fs.mkdirs(hpath)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:

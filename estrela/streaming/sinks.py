@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estrela.sources.storage import is_folder
+
+#: Files in one micro-batch, unless a job sets another number.
+FILES_PER_TRIGGER = 1_000
+
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Replace ``table_dir/batch=<batch_id>`` with ``df``."""
@@ -41,9 +46,8 @@ def stream_source(
     file source watches folders.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
+    if path.rstrip("/").endswith(".parquet") and not is_folder(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -1,6 +1,7 @@
 """Small hand-worked inputs: NULL keys, ties, dirty text, drops after numbering, year ends.
 
-All names, codes and counts below are made up for the tests.
+Names, codes and counts are made up for the tests, except the 24 rows of the golden fines
+output, which are those of the published fines table that the job reproduces.
 """
 
 from __future__ import annotations
