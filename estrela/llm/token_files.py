@@ -24,7 +24,7 @@ from estrela.llm import simple8b
 from estrela.llm.words import text_bytes, text_slices
 
 #: Text encoded into one chunk, in bytes.
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 10_000_000
 
 CHUNK_SCHEMA = (
     "part int, first bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -124,11 +124,11 @@ def token_ids(
     coded = pieces.dictionary_encode()
     codes = coded.indices.to_numpy()
     known = _encode_pieces(tokenizer, coded.dictionary.to_pylist(), {} if remembered is None else remembered)
-    lengths = np.fromiter(map(len, known), np.int64, len(known))
+    lengths = np.fromiter(map(len, known), np.int32, len(known))
     ids = np.fromiter(chain.from_iterable(known), np.uint32, lengths.sum())
     size = lengths[codes]
-    ends = np.concatenate(([0], np.cumsum(size)))
-    starts = (np.cumsum(lengths) - lengths)[codes]
+    ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
+    starts = (np.cumsum(lengths, dtype=np.int64) - lengths).astype(np.int32)[codes]
     out = np.empty(ends[-1], dtype=np.uint32)
     for at in range(0, len(codes), PIECES_AT_ONCE):
         part = slice(at, at + PIECES_AT_ONCE)
