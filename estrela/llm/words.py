@@ -19,7 +19,7 @@ import pyarrow as pa
 #: Space and the control characters from tab to carriage return separate words.
 SPACES = b" \t\n\v\f\r"
 #: Text handled at once, in bytes; working arrays take about 40 times as much.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C13
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
