@@ -24,7 +24,7 @@ from estrela.llm import simple8b
 from estrela.llm.words import text_bytes, text_slices
 
 #: Text encoded into one chunk, in bytes.
-CHUNK_BYTES = 10_000_000
+CHUNK_BYTES = 4_000_000
 
 CHUNK_SCHEMA = (
     "part int, first bigint, doc_ids array<bigint>, lengths array<bigint>, "
