@@ -65,9 +65,18 @@ class Star:
     def cleaned(self) -> FN.CleanedFines:
         return FN.clean_fines(self.sources.fine_documents)
 
+    def fines_with(self, *columns: str) -> DataFrame:
+        """Clean fines with month, year, quantity and ``columns`` only."""
+        return FN.clean_fines(self.sources.fine_documents, list(columns)).valid
+
+    @cached_property
+    def keyed_fines(self) -> DataFrame:
+        """Clean fines with the columns that the fact is keyed by."""
+        return self.fines_with("uf", "descricao_infracao", "escopo_autuacao")
+
     @cached_property
     def fines_fact_ext(self) -> DataFrame:
-        return FN.fact_with_period(self.cleaned.clean, self.offence_dim, self.scope_dim, self.state_codes)
+        return FN.fact_with_period(self.keyed_fines, self.offence_dim, self.scope_dim, self.state_codes)
 
     @cached_property
     def fines_fact(self) -> DataFrame:
@@ -76,7 +85,7 @@ class Star:
     @cached_property
     def fines_rows(self) -> DataFrame:
         """Rows of the fines fact with sums only, for views that do not need ids or ranks."""
-        return FN.fact_rows(self.cleaned.clean, self.offence_dim, self.scope_dim, self.state_codes)
+        return FN.fact_rows(self.keyed_fines, self.offence_dim, self.scope_dim, self.state_codes)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -185,22 +194,22 @@ def fact_fines_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fines_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fines per month with the running total in (year, month) order."""
-    return FN.fines_cumulative(Star(spark, tables_dir).cleaned.clean)
+    return FN.fines_cumulative(Star(spark, tables_dir).fines_with())
 
 
 def fines_vs_previous_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fines per month minus the previous month present."""
-    return FN.fines_vs_previous_month(Star(spark, tables_dir).cleaned.clean)
+    return FN.fines_vs_previous_month(Star(spark, tables_dir).fines_with())
 
 
 def fines_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fines per month against the same month one year before."""
-    return FN.fines_year_over_year(Star(spark, tables_dir).cleaned.clean)
+    return FN.fines_year_over_year(Star(spark, tables_dir).fines_with())
 
 
 def fines_scope_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each scope's share of the month's fines (NULL scopes left out)."""
-    return FN.fines_scope_share_by_month(Star(spark, tables_dir).cleaned.clean)
+    return FN.fines_scope_share_by_month(Star(spark, tables_dir).fines_with("escopo_autuacao"))
 
 
 def fines_station_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

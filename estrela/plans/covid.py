@@ -227,9 +227,11 @@ def covid_city_rank_within_state(fact: DataFrame) -> DataFrame:
     """Cities ranked by deaths within their state, with their share of it."""
     totals = fact.groupBy("id_estado", "id_cidade").agg(sum_or_zero("mortes").alias("mortes"))
     ranked = rank_desc(totals, "mortes", "ranking", ["id_estado"])
-    state_total = F.sum("mortes").over(Window.partitionBy("id_estado"))
-    return ranked.withColumn(
-        "share", F.when(state_total != 0, F.col("mortes") / state_total).cast("double")
+    # A few rows, joined back, so no task holds all cities of a state.
+    of_state = totals.groupBy(F.col("id_estado").alias("_state")).agg(F.sum("mortes").alias("_deaths"))
+    share = F.when(F.col("_deaths") != 0, F.col("mortes") / F.col("_deaths")).cast("double")
+    return ranked.join(of_state, F.col("id_estado").eqNullSafe(F.col("_state"))).select(
+        *ranked.columns, share.alias("share")
     )
 
 

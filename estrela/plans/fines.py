@@ -106,22 +106,19 @@ class CleanedFines:
 
     @property
     def valid(self) -> DataFrame:
+        parsed = {"mes": "_mes", "ano": "_ano", "quantidade": "_qty"}
         return self.split.where(F.col("outcome") == "clean").select(
-            "_id",
-            F.col("_mes").alias("mes"),
-            F.col("_ano").alias("ano"),
-            "uf",
-            "descricao_infracao",
-            "escopo_autuacao",
-            F.col("_qty").alias("quantidade"),
-            "posto",
-            "rodovia",
-            "exported_at",
+            *(
+                F.col(parsed.get(name, name)).alias(name)
+                for name in [*CLEAN_COLUMNS, "posto", "rodovia", "exported_at"]
+                if parsed.get(name, name) in self.split.columns
+            )
         )
 
     @property
     def clean(self) -> DataFrame:
-        return self.valid.select(*CLEAN_COLUMNS)
+        valid = self.valid
+        return valid.select(*(name for name in CLEAN_COLUMNS if name in valid.columns))
 
     def _set_aside(self, outcome: str) -> DataFrame:
         doc_columns = [c for c in self.split.columns if c not in SPLIT_COLUMNS]
@@ -159,8 +156,15 @@ class CleanedFines:
         return self.split.groupBy("outcome").agg(F.count(F.lit(1)).alias("documents"))
 
 
-def clean_fines(docs: DataFrame) -> CleanedFines:
-    """Split fine documents into counted, quarantined and dropped ones."""
+def clean_fines(docs: DataFrame, columns: list[str] | None = None) -> CleanedFines:
+    """Split fine documents into counted, quarantined and dropped ones.
+
+    With ``columns``, only those are kept besides the id, month, year and
+    quantity.  Rows that share an id are copies, so they still collapse to one,
+    and no other column is read or shuffled.
+    """
+    if columns is not None:
+        docs = docs.select("_id", "mes", "ano", "quantidade_autos", *columns)
     return CleanedFines(split_documents(docs))
 
 

@@ -3,9 +3,11 @@
 Every table of a run is first written to ``base/_staging/<run>/<name>``.  Only
 when all writes have succeeded are the tables swapped into ``base/<name>``; a
 table already there is moved to ``base/_history/<run>/<name>`` rather than
-deleted, and a failed swap is rolled back.  A failed run therefore never
-leaves a mix of runs in place.  Row counts are observed during the write, so
-counting costs no second pass.
+deleted, and a failed swap is rolled back.  A marker in the staging folder says
+that a swap has begun; should the process be killed during it, the next run
+finishes that swap before its own.  So no failure leaves a mix of runs in place
+for good.  One run at a time may publish to a base folder.  Row counts are
+observed during the write, so counting costs no second pass.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import types as T
 from estrela.sources import storage
 from estrela.sources.files import read_csv, write_csv
 
+#: Marks a staging folder whose tables are all written and being swapped in.
+SWAP_MARKER = "_swapping"
 RESULT_SCHEMA = "table_name string, row_count bigint"
 
 
@@ -41,6 +45,7 @@ def swap_in(spark: SparkSession, base: str, run_id: str, names: list[str]) -> No
     staging = f"{base}/_staging/{run_id}"
     history = f"{base}/_history/{run_id}"
     done: list[tuple[str, bool]] = []
+    storage.create_marker(spark, f"{staging}/{SWAP_MARKER}")
     try:
         for name in names:
             had_previous = storage.exists(spark, f"{base}/{name}")
@@ -54,10 +59,30 @@ def swap_in(spark: SparkSession, base: str, run_id: str, names: list[str]) -> No
                 storage.rename(spark, f"{base}/{name}", f"{staging}/{name}")
             if had_previous:
                 storage.rename(spark, f"{history}/{name}", f"{base}/{name}")
+        storage.remove_own(spark, f"{staging}/{SWAP_MARKER}")
         raise
     storage.remove_own(spark, staging)
 
 
+def finish_swaps(spark: SparkSession, base: str) -> None:
+    """Finish the swap of a run that was killed during it.
+
+    Tables still in its staging folder are those not yet in place.  What is left of
+    that folder moves to the run's history.
+    """
+    for run_id in storage.list_names(spark, f"{base}/_staging"):
+        staging, history = f"{base}/_staging/{run_id}", f"{base}/_history/{run_id}"
+        if not storage.exists(spark, f"{staging}/{SWAP_MARKER}"):
+            continue
+        for name in storage.list_names(spark, staging):
+            if name == SWAP_MARKER:
+                continue
+            if storage.exists(spark, f"{base}/{name}"):
+                storage.rename(spark, f"{base}/{name}", f"{history}/{name}")
+            storage.rename(spark, f"{staging}/{name}", f"{base}/{name}")
+        storage.rename(spark, staging, f"{history}/_staging")
+
+
 def publish_tables(
     spark: SparkSession,
     base: str,
@@ -78,6 +103,7 @@ def publish_tables(
     else:
         waves = list(builders)
     names = [name for wave in waves for name in wave]
+    finish_swaps(spark, base.rstrip("/"))
     run_id = new_run_id()
     staging = f"{base.rstrip('/')}/_staging/{run_id}"
     schemas: dict[str, T.StructType] = {}
