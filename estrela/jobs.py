@@ -19,7 +19,7 @@ from estrela.plans import fines as FN
 from estrela.plans import combined as CB
 from estrela.plans import incremental as INC
 from estrela.plans import publish as PUB
-from estrela.session import new_work_dir
+from estrela.session import materialize, new_work_dir
 from estrela.sources.tables import Sources, table_path
 from estrela.streaming import current_reports as SC
 from estrela.streaming import fines_monthly as SF
@@ -109,15 +109,16 @@ class Star:
 
 
 def publish_one(spark: SparkSession, name: str, df: DataFrame, output_dir: str | None) -> DataFrame:
-    """Write ``df`` as the published table ``name`` under ``output_dir`` and return it as written.
+    """Write ``df`` as the published table ``name`` under ``output_dir`` and return its rows.
 
     The table replaces an earlier one of the same name (which moves to the
     folder's history).  Without ``output_dir`` a fresh folder of the shared
-    working area is used.
+    working area is used.  The rows come from a staged copy, since CSV cannot tell
+    an empty text from a missing one.
     """
-    base = output_dir or new_work_dir(spark, "tables")
-    PUB.publish_tables(spark, base, {name: lambda staged: df})
-    return PUB.read_published(spark, base, name, df.schema)
+    rows = materialize(df)
+    PUB.publish_tables(spark, output_dir or new_work_dir(spark, "tables"), {name: lambda staged: rows})
+    return rows
 
 
 def dim_offence_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
-"""A publishing run that is killed during its swap is finished by the next one."""
+"""Published tables are whole after a killed run, and building one keeps its rows unchanged."""
 
 from __future__ import annotations
 
 import pytest
 
+from estrela import jobs
 from estrela.plans import fines, publish
 from estrela.sources import storage
 
@@ -49,3 +50,9 @@ def test_narrow_cleaning_reads_only_what_it_counts(spark, tmp_path):
     assert "posto" not in plan.split("Relation")[0]
     assert spark.read.parquet(path).count() == 3
     assert 6 in monthly.first().asDict().values()
+
+
+def test_an_empty_label_is_not_a_missing_one(spark, tmp_path):
+    labels = spark.createDataFrame([(1, ""), (2, None), (3, "x")], "id bigint, label string")
+    rows = jobs.publish_one(spark, "labels", labels, str(tmp_path / "published"))
+    assert sorted(map(tuple, rows.collect())) == [(1, ""), (2, None), (3, "x")]
