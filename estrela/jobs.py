@@ -2,8 +2,10 @@
 
 ``tables_dir`` is the folder holding the raw sources as parquet
 (``municipalities``, ``covid_cases``, ``fine_documents``).  Each function
-returns a lazy DataFrame (or, for jobs that publish or stream, the table they
-produced) -- nothing is collected to the driver.
+returns a DataFrame; nothing is collected to the driver.  Small intermediate
+tables (measured lookups, totals that several steps read) are computed and staged
+when the function is called, and jobs that publish or stream do all of their work
+then.  ``estrela.session.remove_staged`` deletes the staged tables afterwards.
 """
 
 from __future__ import annotations
@@ -51,11 +53,11 @@ class Star:
 
     @cached_property
     def offence_dim(self) -> DataFrame:
-        return DIM.offence_dimension(self.sources.fine_documents)
+        return DIM.offence_dimension(self.label_totals)
 
     @cached_property
     def scope_dim(self) -> DataFrame:
-        return DIM.scope_dimension(self.sources.fine_documents)
+        return DIM.scope_dimension(self.label_totals)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -70,13 +72,18 @@ class Star:
         return FN.clean_fines(self.sources.fine_documents, list(columns)).valid
 
     @cached_property
-    def keyed_fines(self) -> DataFrame:
-        """Clean fines with the columns that the fact is keyed by."""
-        return self.fines_with("uf", "descricao_infracao", "escopo_autuacao")
+    def label_totals(self) -> DataFrame:
+        """Fines summed by their raw labels, staged: both dimensions and the fact read it."""
+        return materialize(FN.totals_by_label(self.sources.fine_documents))
+
+    @cached_property
+    def fines_totals(self) -> DataFrame:
+        """The groups of ``label_totals`` that have clean documents."""
+        return self.label_totals.where(F.col("quantidade").isNotNull())
 
     @cached_property
     def fines_fact_ext(self) -> DataFrame:
-        return FN.fact_with_period(self.keyed_fines, self.offence_dim, self.scope_dim, self.state_codes)
+        return FN.fact_from_totals(self.fines_totals, self.offence_dim, self.scope_dim, self.state_codes)
 
     @cached_property
     def fines_fact(self) -> DataFrame:
@@ -85,7 +92,7 @@ class Star:
     @cached_property
     def fines_rows(self) -> DataFrame:
         """Rows of the fines fact with sums only, for views that do not need ids or ranks."""
-        return FN.fact_rows(self.keyed_fines, self.offence_dim, self.scope_dim, self.state_codes)
+        return FN.fact_rows(self.fines_totals, self.offence_dim, self.scope_dim, self.state_codes)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -108,16 +115,21 @@ class Star:
 # --- dimensions ---------------------------------------------------------------
 
 
-def publish_one(spark: SparkSession, name: str, df: DataFrame, output_dir: str | None) -> DataFrame:
+def publish_one(
+    spark: SparkSession, name: str, df: DataFrame, output_dir: str | None, **others: DataFrame
+) -> DataFrame:
     """Write ``df`` as the published table ``name`` under ``output_dir`` and return its rows.
 
+    Tables in ``others`` are published in the same swap, under their own names.
+
     The table replaces an earlier one of the same name (which moves to the
     folder's history).  Without ``output_dir`` a fresh folder of the shared
     working area is used.  The rows come from a staged copy, since CSV cannot tell
     an empty text from a missing one.
     """
     rows = materialize(df)
-    PUB.publish_tables(spark, output_dir or new_work_dir(spark, "tables"), {name: lambda staged: rows})
+    builders = {table: lambda staged, df=df: df for table, df in {name: rows, **others}.items()}
+    PUB.publish_tables(spark, output_dir or new_work_dir(spark, "tables"), builders)
     return rows
 
 
@@ -126,7 +138,8 @@ def dim_offence_build(spark: SparkSession, tables_dir: str, output_dir: str | No
 
     Written as ``dim_descricao_multas``.
     """
-    return publish_one(spark, "dim_descricao_multas", Star(spark, tables_dir).offence_dim, output_dir)
+    offences = DIM.offence_dimension(Sources(spark, tables_dir).fine_documents)
+    return publish_one(spark, "dim_descricao_multas", offences, output_dir)
 
 
 def dim_scope_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,7 +147,8 @@ def dim_scope_build(spark: SparkSession, tables_dir: str, output_dir: str | None
 
     Written as ``dim_escopo_multas``.
     """
-    return publish_one(spark, "dim_escopo_multas", Star(spark, tables_dir).scope_dim, output_dir)
+    scopes = DIM.scope_dimension(Sources(spark, tables_dir).fine_documents)
+    return publish_one(spark, "dim_escopo_multas", scopes, output_dir)
 
 
 def dim_geography_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -161,11 +175,11 @@ def city_name_homonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fines_clean(spark: SparkSession, tables_dir: str, set_aside_dir: str | None = None) -> DataFrame:
     """Counted fine documents with month, year and quantity as integers.
 
-    Every document is written once under ``set_aside_dir`` (a fresh work
+    Every document is written once under ``set_aside_dir/documents`` (a fresh work
     folder by default), partitioned by outcome: ``outcome=clean``,
     ``outcome=quarantined`` (bad quantity) and ``outcome=dropped`` (unreadable
-    month or year), each with its reason; ``fines_clean_outcomes`` reports the
-    counts.
+    month or year), each with its reason.  ``set_aside_dir/counts`` has the number
+    of documents per outcome, and ``fines_clean_outcomes`` counts them per reason.
     """
     target = set_aside_dir or new_work_dir(spark, "fines-cleaning")
     return Star(spark, tables_dir).cleaned.written(target).clean
@@ -173,16 +187,20 @@ def fines_clean(spark: SparkSession, tables_dir: str, set_aside_dir: str | None
 
 def fines_clean_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents counted, quarantined and dropped by cleaning, per reason."""
-    return Star(spark, tables_dir).cleaned.outcomes()
+    return FN.clean_fines(Sources(spark, tables_dir).fine_documents, []).outcomes()
 
 
 def fact_fines_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fines fact at its intended grain (month, state, offence, scope).
 
     Builds the offence, scope and geography dimensions in the same run and
-    writes the fact as ``fato_multas``.
+    writes the fact as ``fato_multas``.  Documents whose quantity is not a whole
+    number are written beside it, with the reason, as ``multas_quarentena``.
     """
-    return publish_one(spark, "fato_multas", Star(spark, tables_dir).fines_fact, output_dir)
+    star = Star(spark, tables_dir)
+    return publish_one(
+        spark, "fato_multas", star.fines_fact, output_dir, multas_quarentena=star.cleaned.quarantine
+    )
 
 
 def fact_fines_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,24 +233,26 @@ def fines_scope_share_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 
 def fines_station_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fines and documents per station and month, with the change from its previous month."""
-    return FN.fines_station_monthly(Star(spark, tables_dir).cleaned.valid)
+    return FN.fines_station_monthly(Star(spark, tables_dir).fines_with("posto"))
 
 
 def fines_heavy_stations_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations issuing at least ``min_share`` of all clean fines, with their sums."""
-    return FN.fines_heavy_stations(Star(spark, tables_dir).cleaned.valid)
+    return FN.fines_heavy_stations(Star(spark, tables_dir).fines_with("posto"))
 
 
 def fines_unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State, offence and scope values of clean documents that fail their lookup."""
     star = Star(spark, tables_dir)
-    return FN.fines_unmatched_keys(star.cleaned.clean, star.geography)
+    return FN.fines_unmatched_keys(
+        star.fines_with("uf", "descricao_infracao", "escopo_autuacao"), star.geography
+    )
 
 
 def fines_month_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(state code, year, month) of the period with no clean document for that code."""
     star = Star(spark, tables_dir)
-    return FN.fines_month_coverage_gaps(star.cleaned.clean, star.geography)
+    return FN.fines_month_coverage_gaps(star.fines_with("uf"), star.geography)
 
 
 def fines_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -504,6 +524,7 @@ def publish_star_schema_to(spark: SparkSession, tables_dir: str, base: str) -> D
     rollup on the staged COVID fact.
     """
     star = Star(spark, tables_dir)
+    star.label_totals  # staged here, since the tables of a wave are built at the same time
     dimensions = {
         "dim_descricao_multas": lambda staged: star.offence_dim,
         "dim_escopo_multas": lambda staged: star.scope_dim,
@@ -512,12 +533,7 @@ def publish_star_schema_to(spark: SparkSession, tables_dir: str, base: str) -> D
     }
     facts = {
         "fato_covid": lambda staged: C.fact_covid(star.sources.covid_cases, star.geography),
-        "fato_multas": lambda staged: FN.fines_fact(
-            star.cleaned.clean,
-            star.offence_dim,
-            star.scope_dim,
-            DIM.state_codes(star.geography),
-        ),
+        "fato_multas": lambda staged: star.fines_fact,
     }
     rollups = {"covid_mensal_estado": lambda staged: C.monthly_by_state(staged("fato_covid"))}
     return PUB.publish_tables(spark, base, [dimensions, facts, rollups])

@@ -64,13 +64,17 @@ def magnitude_bucket(c: Column) -> Column:
 
 
 def group_totals_ranked(
-    df: DataFrame, key: str, measure: str, name: str, count_only: bool = False
+    df: DataFrame, key: str, measure: str, name: str, count_only: bool = False, few_keys: bool = False
 ) -> DataFrame:
     """Total ``measure`` (or count non-null ``measure``) per ``key`` and rank the keys.
 
     Rows with a NULL key are left out; a group whose values are all NULL sums to 0.
-    Returns ``key, name``.
+    With ``few_keys`` (states, offences, scopes) the totals are ranked by one plain
+    window; otherwise they may be as many as the data holds.  Returns ``key, name``.
     """
     agg = F.count(F.col(measure)) if count_only else F.coalesce(F.sum(measure), F.lit(0))
     totals = df.where(F.col(key).isNotNull()).groupBy(key).agg(agg.cast("bigint").alias("_total"))
+    if few_keys:
+        rank = F.rank().over(Window.orderBy(F.col("_total").desc()))
+        return totals.select(key, rank.cast("bigint").alias(name))
     return rank_desc(totals, "_total", name).select(key, name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estrela.functions import dates as D
 from estrela.functions import text as X
-from estrela.operators.lookup import MAX_BROADCAST_ROWS, lookup
+from estrela.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast, lookup
 from estrela.operators.periods import (
     previous_period_delta,
     previous_value,
@@ -25,6 +25,7 @@ from estrela.operators.periods import (
 from estrela.operators.ranking import group_totals_ranked, rank_desc
 from estrela.operators.sequence import number_in_order
 from estrela.plans.dimensions import state_codes, states
+from estrela.session import materialize
 
 FACT_SCHEMA = (
     "id bigint, data date, id_cidade bigint, id_estado bigint, confirmados bigint, mortes bigint, "
@@ -101,15 +102,17 @@ def fact_covid(cases: DataFrame, geography: DataFrame, row_id_block: int = ROW_I
         "comparativa_periodo_anterior",
         F.coalesce(F.col("new_deaths") - F.col("_prev_deaths"), F.col("new_deaths")),
     )
-    codes = state_codes(geography).withColumnRenamed("uf", "state")
-    numbered = lookup(numbered, codes, "state")
-    # One partial aggregate of the kept rows per (city, state id) feeds both
-    # rankings: it has about one row per city, far fewer than the reports.
-    per_city_state = lookup(kept.select("city_ibge_code", "state", "new_deaths"), codes, "state").groupBy(
-        "city_ibge_code", "id_estado"
-    ).agg(F.sum("new_deaths").alias("new_deaths"))
+    codes = bounded_broadcast(state_codes(geography).withColumnRenamed("uf", "state"))
+    numbered = numbered.join(codes, "state", "left")
+    # Both rankings read one staged aggregate per (city, state id): it has about
+    # one row per city, far fewer than the reports.
+    per_city_state = materialize(
+        kept.join(codes, "state", "left")
+        .groupBy("city_ibge_code", "id_estado")
+        .agg(F.sum("new_deaths").alias("new_deaths"))
+    )
     city_ranks = group_totals_ranked(per_city_state, "city_ibge_code", "new_deaths", "ranking_cidade")
-    state_ranks = group_totals_ranked(per_city_state, "id_estado", "new_deaths", "ranking_estado")
+    state_ranks = group_totals_ranked(per_city_state, "id_estado", "new_deaths", "ranking_estado", few_keys=True)
     fact = numbered.where(F.col("city_ibge_code").isNotNull() & F.col("id_estado").isNotNull())
     fact = lookup(fact, city_ranks, "city_ibge_code")
     fact = lookup(fact, state_ranks, "id_estado")

@@ -12,6 +12,7 @@ dimensions and re-summed by ids.  No per-document row is ever joined.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ from estrela.operators.periods import previous_period_delta, running_total, sum_
 from estrela.operators.ranking import group_totals_ranked, rank_desc
 from estrela.operators.sequence import number_in_order
 from estrela.session import materialize
+from estrela.sources import storage
 
 CLEAN_SCHEMA = (
     "_id string, mes bigint, ano bigint, uf string, descricao_infracao string, "
@@ -133,19 +135,21 @@ class CleanedFines:
         return self._set_aside("dropped")
 
     def written(self, path: str) -> CleanedFines:
-        """Write all documents once, partitioned by outcome, and read them back.
+        """Write all documents once and read them back.
 
-        One pass over the source yields the clean rows, the quarantine and the
-        dropped documents; readers of one outcome prune the other partitions.
+        ``path/documents`` holds them partitioned by outcome, so one pass over the
+        source yields the clean rows, the quarantine and the dropped documents, and
+        readers of one outcome prune the others.  ``path/counts`` holds the number of
+        documents per outcome.  What an earlier run left at ``path`` is kept beside
+        it, as ``<path>-replaced-<id>``.
         """
-        (
-            self.split.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")  # outcomes that no longer occur go too
-            .partitionBy("outcome")
-            .parquet(path)
-        )
-        spark = self.split.sparkSession
-        return CleanedFines(spark.read.schema(self.split.schema).parquet(path))
+        spark, path = self.split.sparkSession, path.rstrip("/")
+        if storage.exists(spark, path):
+            storage.rename(spark, path, f"{path}-replaced-{uuid.uuid4().hex[:12]}")
+        self.split.write.partitionBy("outcome").parquet(f"{path}/documents")
+        kept = CleanedFines(spark.read.schema(self.split.schema).parquet(f"{path}/documents"))
+        kept.counts().coalesce(1).write.parquet(f"{path}/counts")
+        return kept
 
     def outcomes(self) -> DataFrame:
         """``outcome, reason, documents``: counted, quarantined and dropped documents by reason."""
@@ -182,6 +186,22 @@ def raw_totals(clean: DataFrame) -> DataFrame:
     return clean.groupBy(*RAW_KEYS).agg(F.sum("quantidade").cast("bigint").alias("quantidade"))
 
 
+def totals_by_label(docs: DataFrame) -> DataFrame:
+    """All documents grouped by parsed year and month, state code, offence and scope.
+
+    ``quantidade`` sums the clean documents of a group and is NULL where it has none.
+    So one pass over the documents gives a small table that holds both the fact's
+    totals and every offence and scope of the dimensions.
+    """
+    labels = ["uf", "descricao_infracao", "escopo_autuacao"]
+    clean_quantity = F.when(F.col("outcome") == "clean", F.col("_qty"))
+    return (
+        clean_fines(docs, labels)
+        .split.groupBy(F.col("_ano").alias("ano"), F.col("_mes").alias("mes"), *labels)
+        .agg(F.sum(clean_quantity).cast("bigint").alias("quantidade"))
+    )
+
+
 def fact_with_period(
     clean: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
 ) -> DataFrame:
@@ -211,10 +231,10 @@ def fact_from_totals(
         previous_period_delta(fact, measure, ["ano", "mes"], "comparativa_periodo_anterior", ids)
     )
     ranks = [
-        ("id_estado", group_totals_ranked(base, "id_estado", measure, "ranking_estado")),
-        ("id_descricao_multa", group_totals_ranked(base, "id_descricao_multa", measure, "ranking_descricao_multa")),
-        ("id_escopo_multa", group_totals_ranked(base, "id_escopo_multa", measure, "ranking_escopo_multa")),
-        ("id_estado", group_totals_ranked(base, "id_estado", "id", "ranking_descricao_estado", count_only=True)),
+        ("id_estado", group_totals_ranked(base, "id_estado", measure, "ranking_estado", few_keys=True)),
+        ("id_descricao_multa", group_totals_ranked(base, "id_descricao_multa", measure, "ranking_descricao_multa", few_keys=True)),
+        ("id_escopo_multa", group_totals_ranked(base, "id_escopo_multa", measure, "ranking_escopo_multa", few_keys=True)),
+        ("id_estado", group_totals_ranked(base, "id_estado", "id", "ranking_descricao_estado", count_only=True, few_keys=True)),
     ]
     out = base
     for key, table in ranks:
@@ -223,14 +243,14 @@ def fact_from_totals(
 
 
 def fact_rows(
-    clean: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
+    totals: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
 ) -> DataFrame:
-    """The rows of the fines fact without ids, changes or ranks.
+    """The rows of the fines fact without ids, changes or ranks, from raw totals.
 
     ``ano, mes, id_ano_mes, id_estado, id_descricao_multa, id_escopo_multa,
     quantidade_multas_emitidas``: the input of views that only sum the fact.
     """
-    return _keyed_totals(raw_totals(clean), offence_dim, scope_dim, state_codes).withColumn(
+    return _keyed_totals(totals, offence_dim, scope_dim, state_codes).withColumn(
         "id_ano_mes", D.year_month_key("ano", "mes")
     )
 
@@ -275,7 +295,8 @@ def fines_fact_as_written(
     join, and the change compares consecutive months of the whole table.
     Documents with a bad quantity are quarantined instead of failing the run.
     """
-    parsed = parse_documents(docs)
+    used = ["_id", "mes", "ano", "uf", "descricao_infracao", "escopo_autuacao", "quantidade_autos", *load_order]
+    parsed = parse_documents(docs.select(*dict.fromkeys(used)))
     months = (
         parsed.where(F.col("_mes").isNotNull() & F.col("_ano").isNotNull() & F.col("_qty").isNotNull())
         .groupBy(F.col("_mes").alias("mes"), F.col("_ano").alias("ano"))
@@ -310,10 +331,10 @@ def fines_fact_as_written(
     with_offence = with_state.where(F.col("id_descricao_multa").isNotNull())
     with_scope = with_offence.where(F.col("id_escopo_multa").isNotNull())
     ranks = [
-        ("id_estado", group_totals_ranked(with_state, "id_estado", measure, "ranking_estado")),
-        ("id_descricao_multa", group_totals_ranked(with_offence, "id_descricao_multa", measure, "ranking_descricao_multa")),
-        ("id_escopo_multa", group_totals_ranked(with_scope, "id_escopo_multa", measure, "ranking_escopo_multa")),
-        ("id_estado", group_totals_ranked(with_scope, "id_estado", "id_descricao_multa", "ranking_descricao_estado", True)),
+        ("id_estado", group_totals_ranked(with_state, "id_estado", measure, "ranking_estado", few_keys=True)),
+        ("id_descricao_multa", group_totals_ranked(with_offence, "id_descricao_multa", measure, "ranking_descricao_multa", few_keys=True)),
+        ("id_escopo_multa", group_totals_ranked(with_scope, "id_escopo_multa", measure, "ranking_escopo_multa", few_keys=True)),
+        ("id_estado", group_totals_ranked(with_scope, "id_estado", "id_descricao_multa", "ranking_descricao_estado", True, few_keys=True)),
     ]
     fact = with_scope
     for key, ranked in ranks:

@@ -21,12 +21,12 @@ over all documents, because totals are sums and dimensions are sets.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.plans import dimensions as DIM
 from estrela.plans import fines as FN
+from estrela.session import staged
 from estrela.sources import storage
 
 IDS_SCHEMA = "_id string"
@@ -75,28 +75,28 @@ def refresh(spark: SparkSession, state_dir: str, docs: DataFrame, geography: Dat
     unique = docs.dropDuplicates(["_id"])
     if previous is not None:
         unique = unique.join(_received_ids(spark, state_dir, previous), "_id", "left_anti")
-    # Kept for this refresh only: the ids are written and the documents cleaned from it.
-    arrived = unique.persist(StorageLevel.MEMORY_AND_DISK)
-    arrived.select("_id").write.mode("overwrite").parquet(f"{state_dir}/ids/batch={version}")
-
-    totals = FN.raw_totals(FN.clean_fines(arrived).clean)
-    offences = arrived.select(F.col("descricao_infracao").alias("value"))
-    scopes = arrived.select(F.col("escopo_autuacao").alias("value"))
-    if previous is not None:
-        totals = (
-            read_version(spark, state_dir, "totals", previous)
-            .unionByName(totals)
-            .groupBy(*FN.RAW_KEYS)
-            .agg(F.sum("quantidade").cast("bigint").alias("quantidade"))
-        )
-        offences = read_version(spark, state_dir, "offences", previous).unionByName(offences)
-        scopes = read_version(spark, state_dir, "scopes", previous).unionByName(scopes)
-    offences = offences.where(F.col("value").isNotNull()).distinct()
-    scopes = scopes.where(F.col("value").isNotNull()).distinct()
-
     target = f"{state_dir}/versions/{version}"
-    for name, df in [("totals", totals), ("offences", offences), ("scopes", scopes)]:
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+    used = unique.select("_id", "mes", "ano", "quantidade_autos", *FN.RAW_KEYS[2:])
+    with staged(used) as arrived:
+        arrived.select("_id").write.mode("overwrite").parquet(f"{state_dir}/ids/batch={version}")
+
+        totals = FN.raw_totals(FN.clean_fines(arrived).clean)
+        offences = arrived.select(F.col("descricao_infracao").alias("value"))
+        scopes = arrived.select(F.col("escopo_autuacao").alias("value"))
+        if previous is not None:
+            totals = (
+                read_version(spark, state_dir, "totals", previous)
+                .unionByName(totals)
+                .groupBy(*FN.RAW_KEYS)
+                .agg(F.sum("quantidade").cast("bigint").alias("quantidade"))
+            )
+            offences = read_version(spark, state_dir, "offences", previous).unionByName(offences)
+            scopes = read_version(spark, state_dir, "scopes", previous).unionByName(scopes)
+        offences = offences.where(F.col("value").isNotNull()).distinct()
+        scopes = scopes.where(F.col("value").isNotNull()).distinct()
+
+        for name, df in [("totals", totals), ("offences", offences), ("scopes", scopes)]:
+            df.write.mode("overwrite").parquet(f"{target}/{name}")
     offence_dim = DIM.value_dimension(
         read_version(spark, state_dir, "offences", version).withColumnRenamed("value", "v"),
         "v", "descricao_multa", "id_descricao_multa",
@@ -111,5 +111,4 @@ def refresh(spark: SparkSession, state_dir: str, docs: DataFrame, geography: Dat
     for name, df in [("dim_descricao_multas", offence_dim), ("dim_escopo_multas", scope_dim), ("fato_multas", fact)]:
         df.write.mode("overwrite").parquet(f"{target}/{name}")
     storage.create_marker(spark, f"{state_dir}/commits/{version}")
-    arrived.unpersist()
     return version

@@ -10,10 +10,14 @@ because a machine-local folder is invisible to other executors.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from estrela.sources import storage
+
 # Settings every job in this package relies on.  AQE re-plans joins from
 # measured sizes, coalesces small shuffle partitions and splits skewed ones.
 RECOMMENDED_CONF = {
@@ -33,6 +37,10 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Folders of the intermediate tables that this process staged and still keeps.
+_staged_folders: list[str] = []
+
+
 def create_session(
     master: str | None = None,
     app_name: str = "estrela",
@@ -72,7 +80,7 @@ def shared_root(spark: SparkSession) -> str:
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``materialize`` that also returns the row count, observed during the write."""
     spark = df.sparkSession
-    path = new_work_dir(spark, "stage")
+    path = _new_stage(spark)
     observation = Observation()
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), int(observation.get["rows"])
@@ -88,11 +96,41 @@ def materialize(df: DataFrame) -> DataFrame:
     size when planning joins.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, "stage")
+    path = _new_stage(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _new_stage(spark: SparkSession) -> str:
+    path = new_work_dir(spark, "stage")
+    _staged_folders.append(path)
+    return path
+
+
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """A copy of ``df`` in the shared folder that is deleted at the end of the block."""
+    path = new_work_dir(df.sparkSession, "batch")
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        storage.remove_own(df.sparkSession, path)
+
+
+def remove_staged(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process staged; returns how many there were.
+
+    DataFrames returned by the jobs read such tables, so call this once their
+    results have been saved or shown.  Published tables are not touched.
+    """
+    removed = 0
+    while _staged_folders:
+        storage.remove_own(spark, _staged_folders.pop())
+        removed += 1
+    return removed
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -11,12 +11,12 @@ own month, and nothing is dropped for lateness.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from estrela.plans.fines import clean_fines, fines_monthly_by_code
+from estrela.session import staged
 from estrela.sources.tables import FINE_DOCUMENTS
 from estrela.streaming.sinks import read_batches, stream_source, write_batch
 
@@ -38,14 +38,11 @@ def start(
     base = output_dir.rstrip("/")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            cleaned = clean_fines(batch)
+        with staged(batch) as documents:
+            cleaned = clean_fines(documents)
             write_batch(fines_monthly_by_code(cleaned.valid), f"{base}/totals", batch_id)
             write_batch(cleaned.quarantine, f"{base}/quarantine", batch_id)
             write_batch(cleaned.dropped, f"{base}/dropped", batch_id)
-        finally:
-            batch.unpersist()
 
     writer = unique.writeStream.outputMode("append").foreachBatch(sink).option(
         "checkpointLocation", checkpoint_dir

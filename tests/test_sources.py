@@ -131,5 +131,5 @@ def test_table_jobs_write_their_table_and_replace_it(spark, data_root, tmp_path)
     aside = tmp_path / "aside"
     clean = jobs.fines_clean(spark, tables_dir, str(aside))
     assert clean.count() > 0
-    reasons = {r["reason"] for r in spark.read.parquet(str(aside / "outcome=quarantined")).collect()}
+    reasons = {r["reason"] for r in spark.read.parquet(str(aside / "documents" / "outcome=quarantined")).collect()}
     assert reasons <= {"quantity is not a whole number"}
