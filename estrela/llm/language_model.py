@@ -1,46 +1,57 @@
 """Language-model scores of a whole corpus, learned from the same corpus.
 
-Word counts grow with the corpus, so they are never held in one place.  Documents
-are read in blocks, and each block is stored as its distinct words and the places
-where they stand.  A shuffle by word adds up the counts of all blocks, and a
-shuffle by block brings each block the counts of its own words.
-
-N-grams of frequent words become states of a backoff automaton (see ``backoff``).
-A word is frequent from a fixed share of all tokens on, which bounds the automaton
-at any corpus size.  One pass over a block, from left to right, then scores it.
+The model counts every run of up to three words, however rare.  Counts grow with the
+corpus, so they are never held in one place.  Documents are read in blocks, and each
+block is stored as its distinct words and the places where they stand.  A block asks
+for the counts of its distinct runs in parcels, one for each range of their hashes.
+A shuffle by range brings the parcels of all blocks together and adds them up, and a
+shuffle by block takes the totals back.
+
+The probability of a word mixes its share after the two words before it with its
+share after one word, and that with its share of all tokens.  The more often the
+longer history was seen, the more its own counts weigh.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estrela.llm import backoff, simple8b
-from estrela.llm.words import split_words, text_slices
+from estrela.llm.words import split_words, text_slices, window_hashes
 from estrela.session import materialize
 
-#: Shares of all training tokens from which a word is frequent and an n-gram is kept.
-#: So there are 10,000 frequent words and 100,000 n-grams of each length at most.
-WORD_SHARE, GRAM_SHARE = 1e-4, 1e-5
+#: Longest run of words that is counted.
+ORDER = 3
+#: Taken off the count of every word and given to the words never seen.
+DISCOUNT = 0.5
+#: Uses of a history at which its own counts weigh as much as the shorter history.
+PRIOR_USES = 2.0
+#: Stand for the start and the end of a document.  Only single words and the end are odd.
+START, END = np.uint64(0x5851F42D4C957F2C), np.uint64(0x14057B7EF767814F)
+#: Ranges of hashes, as a power of two: at least so many, and more from so many runs in each.
+LEAST_RANGE_BITS, RANGE_RUNS = 10, 1 << 22
 #: Text whose distinct words are counted together, in bytes.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 
 _BLOCK_TYPE = (
     "block bigint, doc_ids array<bigint>, held_out array<boolean>, counts array<bigint>, "
-    "codes binary, offsets array<bigint>, words array<bigint>, uses array<bigint>"
+    "codes binary, words array<bigint>, n_tokens bigint, n_trained bigint"
 )
+_PARCEL_TYPE = "range bigint, block bigint, n bigint, runs binary, uses binary"
+_TOTAL_TYPE = "block bigint, range bigint, n bigint, totals binary, new_words bigint"
 _DOCUMENT_TYPE = (
-    "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double"
+    "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, logs double, score double, new_words bigint"
 )
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the distinct words of every block, and count their uses in training documents."""
+    """Number the distinct words of every block."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         held_out = batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
@@ -48,18 +59,22 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = [split_words(some) for _, some in text_slices(texts)]
             counts = np.concatenate([p.counts() for p in parts])
             outside = held_out[row : row + len(texts)]
-            known, codes = np.unique(np.concatenate([p.hashes for p in parts]), return_inverse=True)
-            packed = simple8b.encode(codes)
-            uses = np.bincount(codes[np.repeat(~outside, counts)], minlength=len(known))
+            known, codes, uses = np.unique(
+                np.concatenate([p.hashes for p in parts]), return_inverse=True, return_counts=True
+            )
+            # Frequent words get small numbers, which take less room.
+            order = np.argsort(-uses)
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
             columns = {
                 "block": block,
                 "doc_ids": batch["doc_id"].slice(row, len(texts)),
                 "held_out": pa.array(outside),
                 "counts": pa.array(counts),
-                "codes": packed.words.tobytes(),
-                "offsets": pa.array(packed.block_offsets),
-                "words": pa.array(known.view(np.int64)),
-                "uses": pa.array(uses),
+                "codes": _pack(rank[codes]),
+                "words": pa.array(known[order].view(np.int64)),
+                "n_tokens": int((counts + 1).sum()),
+                "n_trained": int((counts + 1)[~outside].sum()),
             }
             yield pa.RecordBatch.from_arrays([_one_row(c) for c in columns.values()], names=list(columns))
             block += 1
@@ -80,88 +95,122 @@ def _block_arrays(blocks: pa.Table | pa.RecordBatch, row: int) -> dict[str, np.n
         if isinstance(value, pa.ListScalar):
             out[name] = value.values.to_numpy(zero_copy_only=False)
         elif name == "codes":
-            out[name] = np.frombuffer(value.as_buffer(), np.uint64)
+            out[name] = _unpack(value, int(out["counts"].sum()), np.int64)
     return out
 
 
-def _ids_in_text(block: dict, frequent: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A block as one row of ids, with a start and an end around each document.
+def _pack(values: np.ndarray) -> bytes:
+    """Compress 64-bit integers, first bytes together, then second bytes and so on."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Scalar, n: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 8 * n, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(kind).reshape(-1)
 
-    Also returns the places of the words among them, the word codes, and where each
-    document starts.
-    """
-    codes = simple8b.decode(
-        simple8b.Packed(
-            0, block["codes"], block["offsets"], np.zeros(0, np.uint64)
-        )
-    ).astype(np.int64)
-    place = np.searchsorted(frequent, words)
-    place[place == len(frequent)] = 0
-    known = frequent[place] == words if len(frequent) else np.zeros(len(words), dtype=bool)
-    id_of = np.where(known, place + backoff.FIRST_WORD, backoff.RARE)
-    counts = block["counts"]
-    starts = np.concatenate(([0], np.cumsum(counts + 2)))
-    ids = np.empty(starts[-1], dtype=np.int64)
-    ids[starts[:-1]] = backoff.START
-    ids[starts[1:] - 1] = backoff.END
-    places = np.arange(len(codes)) + np.repeat(2 * np.arange(len(counts)) + 1, counts)
-    ids[places] = id_of[codes]
-    return ids, places, codes, starts
 
+def _runs(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs of a block in order of their hashes, and where they stand.
 
-def _gram_batches(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """Counts of the n-grams of frequent words in every block's training documents."""
+    Tokens are the words with a start and an end around each document.  Row ``k`` of
+    the places has, for every token, the number of the run of ``k + 1`` tokens that
+    ends there, or -1 if that would reach over the start.  Also returns where each
+    document starts among the tokens.
+    """
+    codes, counts = block["codes"], block["counts"]
+    starts = np.concatenate(([0], np.cumsum(counts + 2)))
+    tokens = np.empty(starts[-1], dtype=np.uint64)
+    tokens[starts[:-1]], tokens[starts[1:] - 1] = START, END
+    words = np.arange(len(codes)) + np.repeat(2 * np.arange(len(counts)) + 1, counts)
+    tokens[words] = (block["words"].view(np.uint64) | np.uint64(1))[codes]
+    whole = np.ones((ORDER, len(tokens)), dtype=bool)
+    hashes = [tokens]
+    for k in range(1, ORDER):
+        for place in range(k):  # every document has two tokens or more
+            whole[k, starts[:-1] + place] = False
+        ends = np.zeros(len(tokens), dtype=np.uint64)
+        ends[k:] = window_hashes(tokens, tuple(range(k + 1))) & ~np.uint64(1)
+        hashes.append(ends[whole[k]])
+    runs, numbers = np.unique(np.concatenate(hashes), return_inverse=True)
+    places = np.full(whole.shape, -1, dtype=np.int64)
+    places[whole] = numbers
+    return runs, places, starts
+
+
+def _parcels(batches: Iterator[pa.RecordBatch], range_bits: int) -> Iterator[pa.RecordBatch]:
+    """The runs of every block and their uses in its training documents, by range of hashes."""
     for batch in batches:
         for row in range(batch.num_rows):
             block = _block_arrays(batch, row)
-            words = block["words"]
-            ids, _, _, starts = _ids_in_text(block, shared.value, words)
-            inside = np.repeat(~block["held_out"], np.diff(starts))
-            for length in range(2, backoff.ORDER + 1):
-                n = max(len(ids) - length + 1, 0)
-                whole = inside[:n].copy()
-                for k in range(length):
-                    whole &= ids[k : k + n] != backoff.RARE
-                    if k:
-                        whole &= ids[k : k + n] != backoff.START
-                grams, uses = np.unique(backoff.pack(ids, length)[whole], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [grams, uses, np.full(len(grams), length, np.int32)], names=["gram", "n", "length"]
-                )
-
-
-def _score_block(blocks: pa.Table, totals: pa.Table, shared) -> pa.Table:
-    """Score the documents of one block, given the corpus counts of its words."""
+            runs, places, starts = _runs(block)
+            trained = places[:, np.repeat(~block["held_out"], np.diff(starts))]
+            uses = np.bincount(trained[trained >= 0], minlength=len(runs))
+            ranges = (runs >> np.uint64(64 - range_bits)).astype(np.int64)
+            cuts = np.concatenate(([0], np.flatnonzero(np.diff(ranges)) + 1, [len(runs)]))
+            spans = list(zip(cuts[:-1], cuts[1:]))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(ranges[cuts[:-1]]),
+                    pa.array(np.full(len(spans), batch["block"][row].as_py())),
+                    pa.array(np.diff(cuts)),
+                    pa.array([_pack(np.diff(runs[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()),
+                    pa.array([_pack(uses[a:b]) for a, b in spans], pa.binary()),
+                ],
+                names=["range", "block", "n", "runs", "uses"],
+            )
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    """Answer all parcels of one range with the uses of their runs in the whole corpus."""
+    sizes = parcels["n"].to_pylist()
+    runs = [np.cumsum(_unpack(p, n, np.uint64), dtype=np.uint64) for p, n in zip(parcels["runs"], sizes)]
+    uses = [_unpack(p, n, np.int64) for p, n in zip(parcels["uses"], sizes)]
+    distinct, numbers = np.unique(np.concatenate(runs), return_inverse=True)
+    totals = np.bincount(numbers, np.concatenate(uses)).astype(np.int64)
+    new_words = int(((distinct & np.uint64(1) == 1) & (totals > 0)).sum())
+    answers = np.split(totals[numbers], np.cumsum(sizes)[:-1])
+    return pa.table(
+        {
+            "block": parcels["block"],
+            "range": parcels["range"],
+            "n": parcels["n"],
+            "totals": pa.array([_pack(a) for a in answers], pa.binary()),
+            "new_words": [new_words] + [0] * (len(sizes) - 1),
+        }
+    )
+
+
+def _score_block(blocks: pa.Table, answers: pa.Table, tokens: int) -> pa.Table:
+    """Score the documents of one block, given the corpus counts of its runs.
+
+    Words never seen count as certain here: their share of all tokens is a factor
+    that does not depend on the history.
+    """
     block = _block_arrays(blocks, 0)
-    model, frequent, tokens, distinct, ends = shared.value
-    order = np.argsort(totals["word"].to_numpy().view(np.uint64))
-    words, total = totals["word"].to_numpy()[order], totals["total"].to_numpy()[order]
-    ids, places, codes, starts = _ids_in_text(block, frequent, words)
-    # At the root, all unseen words together have what the discount took off the others.
-    unseen = max(backoff.DISCOUNT * distinct, backoff.DISCOUNT) / max(tokens, 1)
-    own = np.where(total > 0, np.maximum(total - backoff.DISCOUNT, backoff.DISCOUNT) / max(tokens, 1), unseen)
-    single = np.zeros(len(ids))
-    single[places] = np.log10(own)[codes]
-    single[starts[1:] - 1] = np.log10(max(ends - backoff.DISCOUNT, backoff.DISCOUNT) / max(tokens, 1))
-    gained = backoff.traverse(model, ids, single)
-    gained[starts[:-1]] = 0.0  # a start is certain
+    _, places, starts = _runs(block)
+    answers = answers.sort_by("range")
+    totals = [_unpack(p, n, np.int64) for p, n in zip(answers["totals"], answers["n"].to_pylist())]
+    uses = np.concatenate([*totals, [0]])[places]
+    known = uses[0] > 0
+    chance = np.where(known, np.maximum(uses[0] - DISCOUNT, DISCOUNT) / max(tokens, 1), 1.0)
+    for k in range(1, ORDER):
+        at = np.flatnonzero(places[k] >= 0)
+        chance[at] = (uses[k, at] + PRIOR_USES * chance[at]) / (uses[k - 1, at - 1] + PRIOR_USES)
 
     def per_document(values: np.ndarray) -> np.ndarray:
-        sums = np.concatenate((np.zeros(1, values.dtype), np.cumsum(values)))
-        return np.diff(sums[starts])
+        values[starts[:-1]] = 0  # a start is no token of the text
+        return np.diff(np.concatenate((np.zeros(1, values.dtype), np.cumsum(values)))[starts])
 
-    logs, known = np.zeros(len(ids)), np.zeros(len(ids), dtype=np.int64)
-    logs[places], known[places] = np.log10(total + 0.1)[codes], (total > 0)[codes]
-    logs[starts[1:] - 1], known[starts[1:] - 1] = np.log10(ends + 0.1), ends > 0
-    n_tokens = np.diff(starts) - 1
+    n_documents = len(starts) - 1
     return pa.table(
         {
             "doc_id": blocks["doc_ids"][0].values,
             "held_out": blocks["held_out"][0].values,
-            "n_tokens": n_tokens,
-            "n_known": per_document(known),
-            "logs": per_document(logs) - n_tokens * np.log10(tokens + 0.1 * (distinct + 1)),
-            "score": per_document(gained),
+            "n_tokens": np.diff(starts) - 1,
+            "n_known": per_document(known.astype(np.int64)),
+            "logs": per_document(np.log10(uses[0] + 0.1)),
+            "score": per_document(np.log10(chance)),
+            "new_words": [sum(answers["new_words"].to_pylist())] + [0] * (n_documents - 1),
         }
     )
 
@@ -173,57 +222,34 @@ def score_corpus(docs: DataFrame) -> DataFrame:
     score`` for every row.  Tokens are the lower-cased words and one end per
     document; ``n_known`` of them occur in the ``train_tokens`` training tokens.
     ``base_score`` is the log10 probability of the tokens one by one, with 0.1
-    added to each count, and ``score`` that of the automaton, in which all words
-    never seen in training are one word.  An empty or null text has its end only;
-    without training documents every word is unseen.
+    added to each count, and ``score`` that of each token after the two before it,
+    in which all words never seen in training are one word.  An empty or null text
+    has its end only; without training documents every word is unseen.
     """
-    spark = docs.sparkSession
     blocks = materialize(docs.select("doc_id", "text", "held_out").mapInArrow(_word_blocks, _BLOCK_TYPE))
-    same_word = Window.partitionBy("word")
-    totals = materialize(
-        blocks.select("block", F.inline(F.arrays_zip("words", "uses")))
-        .toDF("block", "word", "uses")
-        .withColumn("total", F.sum("uses").over(same_word))
-        .withColumn("is_new", (F.min("block").over(same_word) == F.col("block")) & (F.col("total") > 0))
-    )
-    words, new_words = totals.agg(
-        F.coalesce(F.sum("uses"), F.lit(0)), F.count(F.when(F.col("is_new"), 1))
+    everywhere, tokens = blocks.agg(
+        F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_trained"), F.lit(0))
     ).first()
-    ends = docs.where("NOT held_out").count()
-    tokens, distinct = words + ends, new_words + (ends > 0)
-
-    common = totals.where(F.col("is_new") & (F.col("total") >= WORD_SHARE * tokens)).select("word", "total").toArrow()
-    order = np.argsort(common["word"].to_numpy())
-    frequent, uses = common["word"].to_numpy()[order], common["total"].to_numpy()[order]
-    shared_words = spark.sparkContext.broadcast(frequent)
-    grams = (
-        blocks.mapInArrow(lambda b: _gram_batches(b, shared_words), "gram bigint, n bigint, length int")
-        .groupBy("length", "gram")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= GRAM_SHARE * tokens)
-        .toArrow()
-    )
-    single = np.arange(len(frequent)) + backoff.FIRST_WORD
-    marks = [backoff.START, backoff.END] if ends else []
-    model = backoff.build(
-        np.concatenate((marks, single, grams["gram"].to_numpy())).astype(np.int64),
-        np.concatenate(([ends] * len(marks), uses, grams["n"].to_numpy())).astype(np.int64),
-        np.concatenate(([1] * (len(marks) + len(single)), grams["length"].to_numpy())).astype(np.int64),
-        tokens,
+    range_bits = max(LEAST_RANGE_BITS, (ORDER * everywhere // RANGE_RUNS).bit_length())
+    answers = (
+        blocks.mapInArrow(lambda batches: _parcels(batches, range_bits), _PARCEL_TYPE)
+        .groupBy("range")
+        .applyInArrow(_add_up, _TOTAL_TYPE)
     )
-    shared = spark.sparkContext.broadcast((model, frequent, tokens, distinct, ends))
-    scored = (
-        blocks.drop("words", "uses")
-        .groupBy("block")
-        .cogroup(totals.select("block", "word", "total").groupBy("block"))
-        .applyInArrow(lambda left, right: _score_block(left, right, shared), _DOCUMENT_TYPE)
+    scored = materialize(
+        blocks.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(lambda left, right: _score_block(left, right, tokens), _DOCUMENT_TYPE)
     )
+    distinct = scored.agg(F.coalesce(F.sum("new_words"), F.lit(0))).first()[0]
+    # All unseen words together have what the discount took off the others.
+    unseen = max(DISCOUNT * distinct, DISCOUNT) / max(tokens, 1)
     return scored.select(
         "doc_id",
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        F.col("logs").alias("base_score"),
-        "score",
+        (F.col("logs") - F.col("n_tokens") * math.log10(tokens + 0.1 * (distinct + 1))).alias("base_score"),
+        (F.col("score") + (F.col("n_tokens") - F.col("n_known")) * math.log10(unseen)).alias("score"),
     )

@@ -186,6 +186,32 @@ def test_scores_follow_the_counts(docs, no_docs):
     assert all(r.score < 0 for r in found)
     assert language_model.score_corpus(no_docs).count() == 0
 
+    runs = Counter()
+    marked = [(r, ["<s>", *ws]) for r, ws in tokens]
+    for r, ws in marked:
+        if not r.held_out:
+            runs.update(tuple(ws[i - k : i + 1]) for k in range(3) for i in range(k, len(ws)))
+
+    def chance(run: tuple) -> float:
+        if len(run) == 1:
+            return (runs[run] - 0.5 if runs[run] else 0.5 * distinct) / total
+        prior = language_model.PRIOR_USES
+        return (runs[run] + prior * chance(run[1:])) / (runs[run[:-1]] + prior)
+
+    want = sorted(
+        round(sum(math.log10(chance(tuple(ws[max(i - 2, 0) : i + 1]))) for i in range(1, len(ws))), 4)
+        for _, ws in marked
+    )
+    assert sorted(round(r.score, 4) for r in found) == want
+
+
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    rows = [(i, " ".join(words(i, 50_000)), False) for i in range(5)]
+    rows += [(5, "quick brown foxes jump", False), (6, "quick brown foxes jump", True), (7, "jump foxes brown quick", True)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")
+    scores = {r.doc_id: r.score for r in language_model.score_corpus(docs).collect()}
+    assert scores[6] > scores[7] + 3
+
 
 def test_license_phrases_and_notices(spark):
     texts = {
