@@ -5,7 +5,7 @@ expression over the elements of such pages: elements that only some pages have a
 optional, runs of like elements are one repeated element, and differing texts are
 slots.  Wrappers are made by aligning one page after another with what the pages
 before had in common.  The wrapper knows how much text all pages together have in
-each slot, and so where a host keeps its articles.
+each slot, and so whether a host marks its articles and what surrounds them.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ _ENDS = {
     "tr": frozenset(("tr", "td", "th", "p")),
     "option": frozenset(("option",)),
 }
-_HOLDERS = frozenset("ul ol dl table div section article main body".split())
+_ARTICLE_TAGS = frozenset(("article", "main"))
 #: Elements, and words in their class, id and role, that mark what is not the article.
 _ASIDE_TAGS = frozenset("nav footer aside form button menu dialog".split())
 _ASIDE_WORDS = re.compile(
@@ -54,7 +54,7 @@ _ASIDE_WORDS = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
-#: Lists of wrappers up to this length are broadcast; each is a short path.
+#: Lists of wrappers up to this length are broadcast; each is short.
 BROADCAST_HOSTS = 200_000
 #: Hosts whose wrappers a task keeps before it passes them on.
 HELD_HOSTS = 1_000
@@ -118,7 +118,10 @@ def read_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         ends = _ENDS.get(tag, frozenset(("p",)))
         while stack and stack[-1][0] in ends:
             stack.pop()
-        stack.append((tag, _label(tag, token[4])))
+        label = _label(tag, token[4])
+        if tag == "header" and all(outer in ("html", "body") for outer, _ in stack):
+            label = label.replace("header", "header-", 1)  # the site's, not the article's
+        stack.append((tag, label))
     text.append(html[at:])
     yield from block()
 
@@ -172,55 +175,27 @@ def align(a: Node, b: Node) -> Node:
     return merged
 
 
-def article_path(wrapper: Node) -> list[str]:
-    """Labels from the root to the element that holds the articles of a host.
+def _in_article(labels: Iterable[str]) -> bool:
+    return any(label.partition(".")[0] in _ARTICLE_TAGS for label in labels)
 
-    That is the ``article`` or ``main`` element with most text, if there is one.
-    Otherwise it is the innermost element that holds most of all text outside
-    menus, adverts and the like.
-    """
-    named: list[tuple[int, list[str]]] = []
-
-    def look(node: Node, path: list[str]) -> None:
-        for part in node.parts:
-            if _is_aside(part.label):
-                continue
-            if part.label.partition(".")[0] in ("article", "main"):
-                named.append((part.total(), [*path, part.label]))
-            look(part, [*path, part.label])
-
-    look(wrapper, [])
-    if named:
-        # Of nested ones the inner counts if it has most of the outer one's text.
-        most = max(chars for chars, _ in named)
-        return max((path for chars, path in named if 2 * chars > most), key=len)
-    node, path = wrapper, []
-    while True:
-        parts = [p for p in node.parts if not _is_aside(p.label) and p.label.partition(".")[0] in _HOLDERS | {"html"}]
-        best = max(parts, key=Node.total, default=None)
-        if best is None or 2 * best.total() <= sum(p.total() for p in node.parts if not _is_aside(p.label)):
-            return path
-        node, path = best, [*path, best.label]
-
-
-def main_text(html: str | None, path: list[str] | None) -> str:
-    """The article of a page whose host keeps articles at ``path``; blocks are joined by newlines.
-
-    A page that has no such element is judged by its own wrapper.
+
+def marks_articles(wrapper: Node) -> bool:
+    """Whether a host has ``article`` or ``main`` elements outside menus, adverts and the like."""
+    return any(
+        not _is_aside(part.label) and (_in_article([part.label]) or marks_articles(part)) for part in wrapper.parts
+    )
+
+
+def main_text(html: str | None, marked: bool | None) -> str:
+    """The article of a page; blocks are joined by newlines.
+
+    That is all text outside menus, adverts and the like, and within ``article`` and
+    ``main`` elements if the host has them (``marked``).  A page without such
+    elements is judged by its own wrapper.
     """
-    blocks = list(read_blocks(html or ""))
-    for place in (path, None):
-        if place is None:
-            place = article_path(page_wrapper(html or ""))
-        depth = len(place)
-        found = [
-            text
-            for labels, text in blocks
-            if list(labels[:depth]) == list(place) and not any(map(_is_aside, labels[depth:]))
-        ]
-        if found:
-            return "\n".join(found)
-    return ""
+    blocks = [(labels, text) for labels, text in read_blocks(html or "") if not any(map(_is_aside, labels))]
+    found = [text for labels, text in blocks if _in_article(labels)] if marked else []
+    return "\n".join(found or [text for _, text in blocks])
 
 
 def _pack(node: Node) -> list:
@@ -250,17 +225,17 @@ def _page_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield rows()
 
 
-def _host_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _host_rules(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in sorted_groups(batches, ["host"]):
         wrapper = None
         for packed in group["wrapper"]:
             more = _unpack(json.loads(packed.as_py()))
             wrapper = more if wrapper is None else align(wrapper, more)
-        yield pa.RecordBatch.from_pylist([{"at_host": group["host"][0].as_py(), "path": article_path(wrapper)}])
+        yield pa.RecordBatch.from_pylist([{"at_host": group["host"][0].as_py(), "marked": marks_articles(wrapper)}])
 
 
-def host_paths(pages: DataFrame) -> DataFrame:
-    """``at_host, path``: where each host of ``pages (host, html)`` keeps its articles.
+def host_rules(pages: DataFrame) -> DataFrame:
+    """``at_host, marked``: whether each host of ``pages (host, html)`` marks its articles.
 
     Each task aligns the pages it reads; what the tasks found is aligned per host,
     so a host with very many pages sends one small wrapper per task.
@@ -270,7 +245,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
         .mapInArrow(_page_wrappers, "host string, wrapper string")
         .repartition("host")
         .sortWithinPartitions("host", "wrapper")
-        .mapInArrow(_host_paths, "at_host string, path array<string>")
+        .mapInArrow(_host_rules, "at_host string, marked boolean")
     )
 
 
@@ -283,13 +258,13 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     page has an empty text.  Pages without a readable url form one host.
     """
     host = F.coalesce(F.try_parse_url("url", F.lit("HOST")), F.lit(""))
-    found, count = materialize_counted(host_paths(pages.select(host.alias("host"), "html")))
+    found, count = materialize_counted(host_rules(pages.select(host.alias("host"), "html")))
 
     @F.arrow_udf("string")
-    def text(html: pa.Array, path: pa.Array) -> pa.Array:
-        return pa.array(map(main_text, html.to_pylist(), path.to_pylist()), pa.string())
+    def text(html: pa.Array, marked: pa.Array) -> pa.Array:
+        return pa.array(map(main_text, html.to_pylist(), marked.to_pylist()), pa.string())
 
-    paths = F.broadcast(found) if count <= BROADCAST_HOSTS else found
-    return pages.join(paths, host == F.col("at_host"), "left").select(
-        *pages.columns, text("html", "path").alias("text")
+    rules = F.broadcast(found) if count <= BROADCAST_HOSTS else found
+    return pages.join(rules, host == F.col("at_host"), "left").select(
+        *pages.columns, text("html", "marked").alias("text")
     )

@@ -276,3 +276,17 @@ def test_articles_without_their_surroundings(spark):
     rows = [("http://a.example/1", page), (None, page), ("not a url", None), ("http://a.example/2", "")]
     found = page_text.extract_articles(spark.createDataFrame(rows, "url string, html string")).collect()
     assert Counter(r.text for r in found) == {"T & x\nOne two bold\nThree": 2, "": 2}
+
+
+def article_of(spark, html: str) -> str:
+    pages = spark.createDataFrame([("http://a.example/1", html)], "url string, html string")
+    return page_text.extract_articles(pages).first().text
+
+
+def test_text_beside_a_large_part_of_an_article_stays(spark):
+    table = f"<table><tr><td>{'long ' * 50}</td></tr></table>"
+    long = ("long " * 50).strip()
+    page = f"<body><nav>Menu</nav><div><p>Before</p>{table}<p>After</p></div></body>"
+    assert article_of(spark, page) == f"Before\n{long}\nAfter"
+    page = f"<body><div>Site</div><main><p>Before</p><article>{table}</article></main></body>"
+    assert article_of(spark, page) == f"Before\n{long}"
