@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -52,6 +52,12 @@ _ASIDE_WORDS = re.compile(
     r"comments?|commentlist|disqus|repl(?:y|ies)|respond|complementary|contentinfo)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Of these words, the ones that layout elements around an article do not carry.
+_SURE_WORDS = re.compile(
+    r"(?:^|[\s_-])(?:related|comments?|commentlist|disqus|repl(?:y|ies)|respond)(?=$|[\s_-])", re.IGNORECASE
+)
+#: Names that say what an element has or lacks, not what it is.
+_HAS_WORDS = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 #: Lists of wrappers up to this length are broadcast; each is short.
@@ -76,12 +82,17 @@ class Node:
 
 def _label(tag: str, attributes: str) -> str:
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
-    aside = tag in _ASIDE_TAGS or (names and tag not in ("html", "body") and _ASIDE_WORDS.search(names))
-    return f"{tag}{'-' if aside else ''}{'.' + names.split()[0] if names.split() else ''}"
+    mark = "--" if tag in _ASIDE_TAGS else ""
+    if names and not mark and tag not in ("html", "body"):
+        own = _HAS_WORDS.sub("", names)
+        mark = "--" if _SURE_WORDS.search(own) else "-" if _ASIDE_WORDS.search(own) else ""
+    return f"{tag}{mark}{'.' + names.split()[0] if names.split() else ''}"
 
 
-def _is_aside(label: str) -> bool:
-    return label.partition(".")[0].endswith("-")
+def _is_aside(label: str, kept: Collection[str] = ()) -> bool:
+    """Whether an element is no part of an article; ``kept`` are labels that only a word speaks against."""
+    name = label.partition(".")[0]
+    return name.endswith("--") or (name.endswith("-") and label not in kept)
 
 
 def read_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -120,7 +131,7 @@ def read_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             stack.pop()
         label = _label(tag, token[4])
         if tag == "header" and all(outer in ("html", "body") for outer, _ in stack):
-            label = label.replace("header", "header-", 1)  # the site's, not the article's
+            label = f"header--{label[len('header'):].lstrip('-')}"  # the site's, not the article's
         stack.append((tag, label))
     text.append(html[at:])
     yield from block()
@@ -176,26 +187,56 @@ def align(a: Node, b: Node) -> Node:
 
 
 def _in_article(labels: Iterable[str]) -> bool:
-    return any(label.partition(".")[0] in _ARTICLE_TAGS for label in labels)
+    return any(label.partition(".")[0].rstrip("-") in _ARTICLE_TAGS for label in labels)
 
 
-def marks_articles(wrapper: Node) -> bool:
+def marks_articles(wrapper: Node, kept: Collection[str] = ()) -> bool:
     """Whether a host has ``article`` or ``main`` elements outside menus, adverts and the like."""
     return any(
-        not _is_aside(part.label) and (_in_article([part.label]) or marks_articles(part)) for part in wrapper.parts
+        not _is_aside(part.label, kept) and (_in_article([part.label]) or marks_articles(part, kept))
+        for part in wrapper.parts
     )
 
 
-def main_text(html: str | None, marked: bool | None) -> str:
+def kept_labels(wrapper: Node) -> list[str]:
+    """Elements that are part of the article although a word in their class, id or role speaks against it.
+
+    They hold most of a host's text, or the only ``article`` or ``main`` elements it has.
+    """
+    worded: list[tuple[int, bool, str]] = []
+
+    def look(node: Node) -> tuple[int, bool]:
+        chars, marked = node.chars, _in_article([node.label])
+        for part in node.parts:
+            if not part.label.partition(".")[0].endswith("--"):
+                more, inner = look(part)
+                chars, marked = chars + more, marked or inner
+        if _is_aside(node.label):
+            worded.append((chars, marked, node.label))
+        return chars, marked
+
+    total, _ = look(wrapper)
+    kept = {label for chars, _, label in worded if 2 * chars > total}
+    if not marks_articles(wrapper, kept):
+        kept |= {label for _, marked, label in worded if marked}
+    return sorted(kept)
+
+
+def main_text(html: str | None, marked: bool | None, kept: Collection[str] | None) -> str:
     """The article of a page; blocks are joined by newlines.
 
     That is all text outside menus, adverts and the like, and within ``article`` and
-    ``main`` elements if the host has them (``marked``).  A page without such
-    elements is judged by its own wrapper.
+    ``main`` elements if the host has them (``marked``).  Elements with labels in
+    ``kept`` belong to it.  A page without such text is judged by its own wrapper.
     """
-    blocks = [(labels, text) for labels, text in read_blocks(html or "") if not any(map(_is_aside, labels))]
-    found = [text for labels, text in blocks if _in_article(labels)] if marked else []
-    return "\n".join(found or [text for _, text in blocks])
+    blocks = list(read_blocks(html or ""))
+
+    def outside(kept: Collection[str]) -> list[tuple[tuple[str, ...], str]]:
+        return [(labels, text) for labels, text in blocks if not any(_is_aside(label, kept) for label in labels)]
+
+    found = outside(kept or ()) or outside(kept_labels(page_wrapper(html or "")))
+    inner = [text for labels, text in found if _in_article(labels)] if marked else []
+    return "\n".join(inner or [text for _, text in found])
 
 
 def _pack(node: Node) -> list:
@@ -231,11 +272,15 @@ def _host_rules(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for packed in group["wrapper"]:
             more = _unpack(json.loads(packed.as_py()))
             wrapper = more if wrapper is None else align(wrapper, more)
-        yield pa.RecordBatch.from_pylist([{"at_host": group["host"][0].as_py(), "marked": marks_articles(wrapper)}])
+        kept = kept_labels(wrapper)
+        yield pa.RecordBatch.from_arrays(
+            [group["host"].chunk(0)[:1], pa.array([marks_articles(wrapper, kept)]), pa.array([kept], pa.list_(pa.string()))],
+            names=["at_host", "marked", "kept"],
+        )
 
 
 def host_rules(pages: DataFrame) -> DataFrame:
-    """``at_host, marked``: whether each host of ``pages (host, html)`` marks its articles.
+    """``at_host, marked, kept``: how each host of ``pages (host, html)`` marks its articles.
 
     Each task aligns the pages it reads; what the tasks found is aligned per host,
     so a host with very many pages sends one small wrapper per task.
@@ -245,7 +290,7 @@ def host_rules(pages: DataFrame) -> DataFrame:
         .mapInArrow(_page_wrappers, "host string, wrapper string")
         .repartition("host")
         .sortWithinPartitions("host", "wrapper")
-        .mapInArrow(_host_rules, "at_host string, marked boolean")
+        .mapInArrow(_host_rules, "at_host string, marked boolean, kept array<string>")
     )
 
 
@@ -261,10 +306,10 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     found, count = materialize_counted(host_rules(pages.select(host.alias("host"), "html")))
 
     @F.arrow_udf("string")
-    def text(html: pa.Array, marked: pa.Array) -> pa.Array:
-        return pa.array(map(main_text, html.to_pylist(), marked.to_pylist()), pa.string())
+    def text(html: pa.Array, marked: pa.Array, kept: pa.Array) -> pa.Array:
+        return pa.array(map(main_text, html.to_pylist(), marked.to_pylist(), kept.to_pylist()), pa.string())
 
     rules = F.broadcast(found) if count <= BROADCAST_HOSTS else found
     return pages.join(rules, host == F.col("at_host"), "left").select(
-        *pages.columns, text("html", "marked").alias("text")
+        *pages.columns, text("html", "marked", "kept").alias("text")
     )

@@ -290,3 +290,11 @@ def test_text_beside_a_large_part_of_an_article_stays(spark):
     assert article_of(spark, page) == f"Before\n{long}\nAfter"
     page = f"<body><div>Site</div><main><p>Before</p><article>{table}</article></main></body>"
     assert article_of(spark, page) == f"Before\n{long}"
+
+
+def test_layout_classes_do_not_hide_an_article(spark):
+    side = "<div class='sidebar'><p>Links</p></div>"
+    for name in ("site-main has-sidebar", "content no-sidebar", "layout sidebar-left"):
+        for tag in ("main", "div"):
+            page = f"<body><{tag} class='{name}'><p>All of the article</p>{side}</{tag}></body>"
+            assert article_of(spark, page) == "All of the article", page
