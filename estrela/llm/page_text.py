@@ -1,19 +1,16 @@
 """Main text of web pages, found through wrappers inferred per host.
 
-Pages of one host come from the same templates.  A wrapper is a union-free regular
-expression over the elements of such pages: elements that only some pages have are
-optional, runs of like elements are one repeated element, and differing texts are
-slots.  Wrappers are made by aligning one page after another with what the pages
-before had in common.  The wrapper knows how much text all pages together have in
-each slot, and so whether a host marks its articles and what surrounds them.
+Pages of one host come from the same templates.  A host's wrapper says how much text
+all its pages together have within each nesting of articles and of elements that may
+be surroundings.  It shows whether the host marks its articles and what surrounds
+them.  Wrappers are sums, so Spark adds them up, however many pages a host has.
 """
 
 from __future__ import annotations
 
-import json
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
-from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -59,25 +56,12 @@ _SURE_WORDS = re.compile(
 #: Names that say what an element has or lacks, not what it is.
 _HAS_WORDS = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_DIGITS = re.compile(r"\d+")
 _SPACE = re.compile(r"\s+")
 #: Lists of wrappers up to this length are broadcast; each is short.
 BROADCAST_HOSTS = 200_000
-#: Hosts whose wrappers a task keeps before it passes them on.
-HELD_HOSTS = 1_000
-
-
-@dataclass
-class Node:
-    """An element of a wrapper: its label, the text directly in it, and its parts in order."""
-
-    label: str
-    chars: int = 0
-    optional: bool = False
-    repeated: bool = False
-    parts: list[Node] = field(default_factory=list)
-
-    def total(self) -> int:
-        return self.chars + sum(part.total() for part in self.parts)
+#: Sums that a task keeps before it passes them on.
+HELD_SUMS = 10_000
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -86,7 +70,8 @@ def _label(tag: str, attributes: str) -> str:
     if names and not mark and tag not in ("html", "body"):
         own = _HAS_WORDS.sub("", names)
         mark = "--" if _SURE_WORDS.search(own) else "-" if _ASIDE_WORDS.search(own) else ""
-    return f"{tag}{mark}{'.' + names.split()[0] if names.split() else ''}"
+    # Numbers differ from page to page where the element is the same.
+    return f"{tag}{mark}{'.' + _DIGITS.sub('', names.split()[0]) if names.split() else ''}"
 
 
 def _is_aside(label: str, kept: Collection[str] = ()) -> bool:
@@ -137,89 +122,39 @@ def read_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
-def page_wrapper(html: str) -> Node:
-    """The wrapper of a single page."""
-    root = Node("")
+def page_wrapper(html: str) -> Counter[tuple[str, ...]]:
+    """The wrapper of a single page: characters by the labels around them that matter."""
+    wrapper: Counter[tuple[str, ...]] = Counter()
     for labels, text in read_blocks(html):
-        node = root
-        for label in labels:
-            if not node.parts or node.parts[-1].label != label:
-                node.parts.append(Node(label))
-            elif label == labels[-1]:
-                node.parts[-1].repeated = True
-            node = node.parts[-1]
-        node.chars += len(text)
-    return root
-
-
-def align(a: Node, b: Node) -> Node:
-    """The wrapper of everything that ``a`` or ``b`` describes.
-
-    Parts with equal labels are matched in order, as many as possible, and aligned
-    in turn.  What has no match becomes optional, and like neighbours one repeated
-    element.
-    """
-    merged = Node(a.label, a.chars + b.chars, a.optional or b.optional, a.repeated or b.repeated)
-    rows, columns = len(a.parts), len(b.parts)
-    longest = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(rows - 1, -1, -1):
-        for j in range(columns - 1, -1, -1):
-            same = a.parts[i].label == b.parts[j].label
-            longest[i][j] = (
-                longest[i + 1][j + 1] + 1 if same else max(longest[i + 1][j], longest[i][j + 1])
-            )
-    i = j = 0
-    while i < rows or j < columns:
-        if i < rows and j < columns and a.parts[i].label == b.parts[j].label:
-            part = align(a.parts[i], b.parts[j])
-            i, j = i + 1, j + 1
-        elif j == columns or (i < rows and longest[i + 1][j] >= longest[i][j + 1]):
-            part, i = a.parts[i], i + 1
-            part.optional = True
-        else:
-            part, j = b.parts[j], j + 1
-            part.optional = True
-        if merged.parts and merged.parts[-1].label == part.label:
-            part = align(merged.parts.pop(), part)
-            part.repeated = True
-        merged.parts.append(part)
-    return merged
+        if not any(_is_aside(label, labels) for label in labels):
+            path = (label if _is_aside(label) else label.partition(".")[0] for label in labels)
+            wrapper[tuple(label for label in path if _is_aside(label) or _in_article([label]))] += len(text)
+    return wrapper
 
 
 def _in_article(labels: Iterable[str]) -> bool:
     return any(label.partition(".")[0].rstrip("-") in _ARTICLE_TAGS for label in labels)
 
 
-def marks_articles(wrapper: Node, kept: Collection[str] = ()) -> bool:
+def marks_articles(wrapper: Counter[tuple[str, ...]], kept: Collection[str] = ()) -> bool:
     """Whether a host has ``article`` or ``main`` elements outside menus, adverts and the like."""
-    return any(
-        not _is_aside(part.label, kept) and (_in_article([part.label]) or marks_articles(part, kept))
-        for part in wrapper.parts
-    )
+    return any(_in_article(path) and not any(_is_aside(label, kept) for label in path) for path in wrapper)
 
 
-def kept_labels(wrapper: Node) -> list[str]:
+def kept_labels(wrapper: Counter[tuple[str, ...]]) -> list[str]:
     """Elements that are part of the article although a word in their class, id or role speaks against it.
 
     They hold most of a host's text, or the only ``article`` or ``main`` elements it has.
     """
-    worded: list[tuple[int, bool, str]] = []
-
-    def look(node: Node) -> tuple[int, bool]:
-        chars, marked = node.chars, _in_article([node.label])
-        for part in node.parts:
-            if not part.label.partition(".")[0].endswith("--"):
-                more, inner = look(part)
-                chars, marked = chars + more, marked or inner
-        if _is_aside(node.label):
-            worded.append((chars, marked, node.label))
-        return chars, marked
-
-    total, _ = look(wrapper)
-    kept = {label for chars, _, label in worded if 2 * chars > total}
-    if not marks_articles(wrapper, kept):
-        kept |= {label for _, marked, label in worded if marked}
-    return sorted(kept)
+    chars: Counter[str] = Counter()
+    marked = set()
+    for path, n in wrapper.items():
+        for label in filter(_is_aside, set(path)):
+            chars[label] += n
+            if _in_article(path[path.index(label) :]):
+                marked.add(label)
+    kept = {label for label, n in chars.items() if 2 * n > wrapper.total()}
+    return sorted(kept if marks_articles(wrapper, kept) else kept | marked)
 
 
 def main_text(html: str | None, marked: bool | None, kept: Collection[str] | None) -> str:
@@ -239,27 +174,20 @@ def main_text(html: str | None, marked: bool | None, kept: Collection[str] | Non
     return "\n".join(inner or [text for _, text in found])
 
 
-def _pack(node: Node) -> list:
-    return [node.label, node.chars, node.optional, node.repeated, [_pack(p) for p in node.parts]]
-
-
-def _unpack(values: list) -> Node:
-    return Node(*values[:4], [_unpack(v) for v in values[4]])
-
-
 def _page_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Wrappers of the hosts in one partition, as far as its own pages show them."""
-    held: dict[str, Node] = {}
+    """Sums of the wrappers of the pages in one partition, by host."""
+    held: Counter[tuple[str, tuple[str, ...]]] = Counter()
 
     def rows() -> pa.RecordBatch:
-        packed = [json.dumps(_pack(node)) for node in held.values()]
-        return pa.RecordBatch.from_arrays([pa.array(list(held)), pa.array(packed)], names=["host", "wrapper"])
+        hosts, paths = zip(*held)
+        columns = [pa.array(hosts), pa.array([" ".join(p) for p in paths]), pa.array(list(held.values()))]
+        return pa.RecordBatch.from_arrays(columns, names=["host", "path", "chars"])
 
     for batch in batches:
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            page = page_wrapper(html or "")
-            held[host] = align(held[host], page) if host in held else page
-            if len(held) > HELD_HOSTS:
+            for path, chars in page_wrapper(html or "").items():
+                held[host, path] += chars
+            if len(held) > HELD_SUMS:
                 yield rows()
                 held.clear()
     if held:
@@ -268,10 +196,8 @@ def _page_wrappers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _host_rules(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in sorted_groups(batches, ["host"]):
-        wrapper = None
-        for packed in group["wrapper"]:
-            more = _unpack(json.loads(packed.as_py()))
-            wrapper = more if wrapper is None else align(wrapper, more)
+        paths = (tuple(path.split()) for path in group["path"].to_pylist())
+        wrapper = Counter(dict(zip(paths, group["chars"].to_pylist())))
         kept = kept_labels(wrapper)
         yield pa.RecordBatch.from_arrays(
             [group["host"].chunk(0)[:1], pa.array([marks_articles(wrapper, kept)]), pa.array([kept], pa.list_(pa.string()))],
@@ -279,17 +205,22 @@ def _host_rules(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def host_rules(pages: DataFrame) -> DataFrame:
-    """``at_host, marked, kept``: how each host of ``pages (host, html)`` marks its articles.
-
-    Each task aligns the pages it reads; what the tasks found is aligned per host,
-    so a host with very many pages sends one small wrapper per task.
-    """
+def host_wrappers(pages: DataFrame) -> DataFrame:
+    """``host, path, chars``: the wrappers of all hosts of ``pages (host, html)``."""
     return (
         pages.select("host", "html")
-        .mapInArrow(_page_wrappers, "host string, wrapper string")
+        .mapInArrow(_page_wrappers, "host string, path string, chars bigint")
+        .groupBy("host", "path")
+        .agg(F.sum("chars").alias("chars"))
+    )
+
+
+def host_rules(pages: DataFrame) -> DataFrame:
+    """``at_host, marked, kept``: how each host of ``pages (host, html)`` marks its articles."""
+    return (
+        host_wrappers(pages)
         .repartition("host")
-        .sortWithinPartitions("host", "wrapper")
+        .sortWithinPartitions("host")
         .mapInArrow(_host_rules, "at_host string, marked boolean, kept array<string>")
     )
 

@@ -298,3 +298,9 @@ def test_layout_classes_do_not_hide_an_article(spark):
         for tag in ("main", "div"):
             page = f"<body><{tag} class='{name}'><p>All of the article</p>{side}</{tag}></body>"
             assert article_of(spark, page) == "All of the article", page
+
+
+def test_numbered_elements_do_not_enlarge_a_wrapper(spark):
+    html = "<article id=post-{0}><div class='share-{0}'>Share</div><div id=text-{0}>Text {0}</div></article>"
+    rows = [("a.example", html.format(i)) for i in range(200)]
+    assert page_text.host_wrappers(spark.createDataFrame(rows, "host string, html string")).count() == 2
