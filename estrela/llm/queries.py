@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.llm import (
+    collocations,
     decontamination,
     exact_duplicates,
     language_model,
@@ -17,6 +18,8 @@ from estrela.llm import (
     page_text,
     token_files,
     toxicity,
+    vector_duplicates,
+    whitening,
 )
 from estrela.session import materialize, new_work_dir
 
@@ -98,3 +101,29 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_text.extract_articles(pages).select(
         "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 leading components of all of them, one row per component."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings"))
+    return found.select(
+        "vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        "whitened",
+        F.expr("explained[at]").alias("explained"),
+        "identity_error",
+    )
+
+
+def near_copies_of_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every embedding, its links with others of its label and its group."""
+    return vector_duplicates.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best collocations of every language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
