@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from estrela.llm.memory import releasing
 from estrela.llm.streams import sorted_groups
-from estrela.llm.words import Words, mix, split_words, text_bytes, text_slices
+from estrela.llm.words import Words, bits_set, mix, split_words, text_bytes, text_slices
 from estrela.session import materialize
 
 #: Spaces separate words; punctuation and line ends also separate pieces, which phrases don't cross.
@@ -31,7 +32,7 @@ _ENDS = [bytes([code]) for code in PIECE_ENDS]
 #: Words of the longest phrase.
 LONGEST = 3
 #: Text counted at once, in bytes.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 #: Bits of the filter of frequent words, and the parts it is built in, as powers of two.
 FILTER_BITS, FILTER_PARTS = 26, 6
 #: A word number takes so many bits; three of them fit a signed 64-bit integer.
@@ -39,7 +40,7 @@ NUMBER_BITS = 21
 #: Words whose phrases are counted at once, and numbered words at which a trie is emptied.
 WORDS_AT_ONCE, NUMBERED_WORDS = 1 << 20, 1 << 19
 #: Phrases that a trie holds, and those that a hash container holds before it bursts.
-TRIE_PHRASES, CONTAINER_PHRASES = 1_000_000, 4_096
+TRIE_PHRASES, CONTAINER_PHRASES = 400_000, 4_096
 #: Phrases aimed at in one range of prefixes.
 RANGE_PHRASES = 1_000_000
 #: Parts that rank a language's phrases before the best of all are ranked.
@@ -134,6 +135,7 @@ def _word_ids(texts: pa.Array, languages: np.ndarray) -> tuple[np.ndarray, Words
     return mix(words.hashes ^ np.repeat(languages, words.counts())) | np.uint64(1), words
 
 
+@releasing
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words of every run with their uses; id 0 stands for all words of a language."""
     for batch in batches:
@@ -158,6 +160,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+@releasing
 def _filter_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bits that the ids of a partition set, one row per part of the filter."""
     inside = FILTER_BITS - FILTER_PARTS
@@ -181,8 +184,7 @@ def _frequent_filter(words: DataFrame) -> np.ndarray:
 
 
 def _in_filter(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    slots = (ids >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
+    return bits_set(bits, (ids >> np.uint64(64 - FILTER_BITS)).astype(np.int64))
 
 
 def _phrases(ids: np.ndarray, follows: np.ndarray, frequent: np.ndarray, stop: int) -> Iterator[list[np.ndarray]]:
@@ -194,6 +196,7 @@ def _phrases(ids: np.ndarray, follows: np.ndarray, frequent: np.ndarray, stop: i
         yield [ids[at + k] for k in range(size)]
 
 
+@releasing
 def _phrase_runs(batches: Iterator[pa.RecordBatch], bits: np.ndarray, ranges: int) -> Iterator[pa.RecordBatch]:
     """Sorted runs of counted phrases, one row per run and range of prefixes."""
     trie, numbers = PhraseTrie(), {}
@@ -248,6 +251,7 @@ def _spilled(trie: PhraseTrie, numbers: dict[int, int], ranges: int) -> Iterator
 _WORD_COLUMNS = [f"word{k + 1}" for k in range(LONGEST)]
 
 
+@releasing
 def _merged(batches: Iterator[pa.RecordBatch], least_uses: int) -> Iterator[pa.RecordBatch]:
     """Add up the runs of each range of prefixes; phrases of few uses are left out."""
     for group in sorted_groups(batches, ["part"]):

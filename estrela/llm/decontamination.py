@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estrela.llm.words import Words, split_words, text_slices, window_hashes
+from estrela.llm.memory import release
+from estrela.llm.words import Words, bits_set, split_words, text_slices, window_hashes
 
 #: Word positions that each mask compares.  Together they leave no passage of 15
 #: words with 3 replaced, or longer with a fifth replaced, without a seed.
@@ -59,7 +60,7 @@ def build_index(item_ids: np.ndarray, texts: pa.Array) -> SeedIndex:
         seen[hashes >> np.uint64(64 - FILTER_BITS)] = True
         index.hashes.append(hashes[order])
         index.places.append(places[order])
-        index.filters.append(seen)
+        index.filters.append(np.packbits(seen))
     return index
 
 
@@ -88,7 +89,7 @@ def _seeds(words: Words, index: SeedIndex) -> tuple[np.ndarray, np.ndarray]:
     ours, theirs = [], []
     for mask, hashes, places, seen in zip(MASKS, index.hashes, index.places, index.filters):
         found, at = _windows(words, mask)
-        maybe = seen[found >> np.uint64(64 - FILTER_BITS)]
+        maybe = bits_set(seen, (found >> np.uint64(64 - FILTER_BITS)).astype(np.int64))
         found, at = found[maybe], at[maybe]
         low = np.searchsorted(hashes, found, side="left")
         times = np.searchsorted(hashes, found, side="right") - low
@@ -180,6 +181,7 @@ def _search(shared, percent: int, least_words: int):
         rows = []
         for _, some in text_slices(texts):
             rows += find_passages(split_words(some), shared.value, percent, least_words)
+        release()
         fields = ("item_id", "doc_word", "item_word", "words", "matched")
         return pa.array(rows, pa.list_(pa.struct([(name, pa.int64()) for name in fields])))
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrela.llm.components import connected_components
+from estrela.llm.memory import releasing
 from estrela.llm.streams import sorted_groups
 from estrela.llm.words import mix, shingles, split_words, text_slices
 from estrela.session import materialize, materialize_counted
@@ -97,6 +98,7 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
 
 
+@releasing
 def _sketch_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, texts in text_slices(batch["text"]):
@@ -115,6 +117,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
             )
 
 
+@releasing
 def _set_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in text_slices(batch["text"]):
@@ -164,6 +167,7 @@ def similar_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
         labels = smaller
 
 
+@releasing
 def _link_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     a, b = [], []
     for group in sorted_groups(batches, ["pivot", "left", "right"]):
@@ -287,10 +291,16 @@ def keep_one_of_each(docs: DataFrame, **settings) -> DataFrame:
         dropped.withColumn("again", F.lit(False)).union(repeated.withColumn("again", F.lit(True)))
     )
     marked = marked.withColumnRenamed("doc_id", "marked_id")
-    joined = docs.join(
-        F.broadcast(marked) if count <= BROADCAST_IDS else marked, docs["doc_id"] == F.col("marked_id"), "left"
+    # Whole rows travel in one column, so their names meet no others.
+    packed = docs.select(F.col("doc_id").alias("of"), F.struct(*map(_quoted, docs.columns)).alias("document"))
+    joined = packed.join(
+        F.broadcast(marked) if count <= BROADCAST_IDS else marked, F.col("of") == F.col("marked_id"), "left"
     )
-    once = joined.where("marked_id IS NULL").select(*docs.columns)
+    once = joined.where("marked_id IS NULL").select("document.*")
     if not count or marked.where("again").isEmpty():
         return once
-    return once.union(joined.where("again").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    return once.union(joined.where("again").select("document.*").dropDuplicates(["doc_id", "text"]))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estrela.llm.memory import release
 from estrela.llm.words import split_words, text_slices
 
 #: Names of groups that may stand in for each other.
@@ -191,6 +192,7 @@ def toxicity(text: Column, classifier: Classifier) -> Column:
             weights = classifier.weights[feature.astype(int)]
             total = classifier.bias + np.bincount(owner, weights=weights, minlength=len(some))
             out.append(1 / (1 + np.exp(-np.clip(total, -500, 500))))
+        release()
         return pa.array(np.concatenate(out) if out else np.zeros(0))
 
     return score(text)

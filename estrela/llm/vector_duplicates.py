@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from estrela.llm.components import connected_components
+from estrela.llm.memory import releasing
 from estrela.llm.quantiser import Quantiser
 from estrela.llm.streams import sorted_groups
 from estrela.llm.vectors import finite_rows
@@ -42,6 +43,7 @@ TASK_KEYS = ["list_key", "cell", "block", "query_block"]
 _CLASS_TYPE = "id bigint, weight bigint, list_key string, vector binary"
 
 
+@releasing
 def _usable(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     """Vectors with a direction as bytes, and their length as part of the label."""
     for batch in batches:
@@ -92,6 +94,7 @@ class _Search:
         return math.sqrt(max(2 - 2 * self.similarity, 0))
 
 
+@releasing
 def _listed(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
     """The cell and code of every vector, and the lower cells it visits.
 
@@ -147,6 +150,7 @@ def _joined(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         labels = target[labels]
 
 
+@releasing
 def _compared(batches: Iterator[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
     """For every vector with links in a task: their number, and a vector it is joined with."""
     for group in sorted_groups(batches, TASK_KEYS):

@@ -57,6 +57,16 @@ def _power_table(name: str, base: int, n: int) -> np.ndarray:
     return _power_tables[name][:n]
 
 
+def forget_power_tables() -> None:
+    """Free the tables, which grow with the longest text seen."""
+    _power_tables.clear()
+
+
+def bits_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the bits at ``places`` of a packed array are set."""
+    return (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
+
+
 @dataclass
 class Words:
     """The words of consecutive documents: document ``i`` has words ``first[i]:first[i+1]``."""
