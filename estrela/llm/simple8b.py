@@ -88,17 +88,21 @@ def _encode_blocks(values: np.ndarray, escapes: int) -> Packed:
 
 def _selectors(grid: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For every place, the selector that packs most values from there on."""
-    best = np.full(grid.shape, ESCAPE - 1, dtype=np.int8)
-    places = np.arange(BLOCK, dtype=np.int16)
-    left = (ends[:, None] - places).astype(np.int16)
+    best = np.full(grid.size, ESCAPE - 1, dtype=np.int8)
+    left = (ends[:, None] - np.arange(BLOCK)).astype(np.int16).reshape(-1)
     # Rounding may overstate the width of values beyond 53 bits, which fill a word anyway.
-    width = np.frexp(grid.astype(np.float64))[1].astype(np.int8)
+    width = np.frexp(grid.reshape(-1).astype(np.float64))[1].astype(np.int8)
     for selector in range(ESCAPE - 2, 0, -1):
-        wide = np.where(width > WIDTHS[selector], places, np.int16(BLOCK))
-        next_wide = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
-        fits = (next_wide - places >= COUNTS[selector]) & (left >= COUNTS[selector])
-        np.copyto(best, np.int8(selector), where=fits)
-    return best
+        fits, count = width <= WIDTHS[selector], 1
+        # Runs of narrow values are joined to twice their length until they are long enough.
+        while count < COUNTS[selector] and fits.any():
+            step = min(count, COUNTS[selector] - count)
+            fits[:-step] &= fits[step:].copy()
+            fits[-step:] = False
+            count += step
+        at = np.flatnonzero(fits)
+        best[at[left[at] >= COUNTS[selector]]] = selector
+    return best.reshape(grid.shape)
 
 
 def _stop_before_escapes(selectors: np.ndarray, ends: np.ndarray) -> None:

@@ -16,11 +16,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrela.llm import simple8b
+from estrela.llm.memory import releasing
 from estrela.llm.words import text_bytes, text_slices
 
 #: Text encoded into one chunk, in bytes.
@@ -38,31 +40,72 @@ _WIDE_SPACE = re.compile(
 )
 
 
-#: Pieces whose ids a worker keeps, and pieces encoded at once.
-REMEMBERED, ENCODED_AT_ONCE = 200_000, 10_000
-#: Pieces whose ids are put together at once.
-PIECES_AT_ONCE = 500_000
+#: Pieces whose ids a task keeps, the longest of them in bytes, and pieces encoded at once.
+REMEMBERED, REMEMBERED_BYTES, ENCODED_AT_ONCE = 400_000, 64, 10_000
 
 
 @functools.cache
-def _tokenizer(path: str):
+def load_tokenizer(path: str, special_as_text: bool = False):
+    """The tokenizer at ``path``; names of special tokens in a text become their ids, or plain text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+    tokenizer.encode_special_tokens = special_as_text
     return tokenizer
 
 
-@functools.cache
-def _remembered(path: str) -> dict[str, list[int]]:
-    """What this worker remembers of the tokenizer at ``path``, over all its tasks."""
-    return {}
-
-
-def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+class PieceEncoder:
+    """Encodes texts piece by piece and keeps the ids of pieces that it has met."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        names = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = "|".join(map(re.escape, names)) if names and not tokenizer.encode_special_tokens else ""
+        self.pieces = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and the number of ids of each."""
+        whole = np.zeros(len(texts), dtype=bool)
+        if self.special:  # a special token changes how what stands beside it is cut
+            found = pc.fill_null(pc.match_substring_regex(texts, self.special), False)
+            whole = found.to_numpy(zero_copy_only=False)
+        pieces, counts = _pieces(texts, whole)
+        coded = pieces.dictionary_encode()
+        ids = self._ids(coded.dictionary).take(coded.indices)
+        ends = ids.offsets.to_numpy()
+        return ids.flatten().to_numpy(), np.diff(ends[np.concatenate(([0], np.cumsum(counts)))])
+
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces; those not met before are encoded."""
+        place = pc.index_in(pieces, value_set=self.pieces)
+        new = pieces.filter(pc.is_null(place))
+        encoded = self._encode_new(new)
+        place = place.to_numpy(zero_copy_only=False).copy()
+        place[np.isnan(place)] = len(self.pieces) + np.arange(len(new))
+        out = pa.concat_arrays([self.ids, encoded]).take(pa.array(place.astype(np.int64)))
+        short = np.flatnonzero(pc.binary_length(new).to_numpy() <= REMEMBERED_BYTES)
+        kept = pa.array(short[: REMEMBERED - len(self.pieces)])
+        self.pieces = pa.concat_arrays([self.pieces, new.take(kept)])
+        self.ids = pa.concat_arrays([self.ids, encoded.take(kept)])
+        return out
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for start in range(0, len(pieces), ENCODED_AT_ONCE):
+            some = pieces.slice(start, ENCODED_AT_ONCE).to_pylist()
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, lengths[-1].sum()))
+        return pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(lengths)), np.concatenate(ids))
+
+
+def _pieces(texts: pa.Array, whole: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a byte-level tokenizer always separates words; also counts each text's pieces.
 
+    Texts marked as ``whole`` are one piece.
+
     Such a tokenizer never joins a letter and the punctuation after it, nor a
     character and the white space after it.  Within white space only its last
     character can belong to the next word.
@@ -83,6 +126,8 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[1:-1] |= letter[:-1] & mark[1:]
     # A line break is never part of the word after it.
     cut[1:-1] |= (data[:-1] == 0x0A) & ~opens[2:-1]
+    for text in np.flatnonzero(whole):
+        cut[bounds[text] : bounds[text + 1]] = False
     cut[bounds] = True
     starts = np.flatnonzero(cut)
     pieces = pa.Array.from_buffers(
@@ -98,50 +143,15 @@ def _wide_spaces(data: np.ndarray) -> Iterator[tuple[int, int]]:
             yield match.start(), match.end() - match.start()
 
 
-def _encode_pieces(tokenizer, pieces: list[str], remembered: dict[str, list[int]]) -> list[list[int]]:
-    """Ids of every piece; the first ``REMEMBERED`` pieces met are not encoded again."""
-    out = [remembered.get(piece) for piece in pieces]
-    new = [i for i, ids in enumerate(out) if ids is None]
-    for start in range(0, len(new), ENCODED_AT_ONCE):
-        some = new[start : start + ENCODED_AT_ONCE]
-        encoded = tokenizer.encode_batch_fast([pieces[i] for i in some], add_special_tokens=False)
-        for i, encoding in zip(some, encoded):
-            out[i] = encoding.ids
-            if len(remembered) < REMEMBERED:
-                remembered[pieces[i]] = out[i]
-    return out
-
-
-def token_ids(
-    tokenizer, texts: pa.Array, remembered: dict[str, list[int]] | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, one after another, and the number of ids of each.
-
-    Every distinct piece is encoded once, and the ids are put together again.
-    ``remembered`` keeps the ids of some pieces from call to call.
-    """
-    pieces, counts = _pieces(texts)
-    coded = pieces.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    known = _encode_pieces(tokenizer, coded.dictionary.to_pylist(), {} if remembered is None else remembered)
-    lengths = np.fromiter(map(len, known), np.int32, len(known))
-    ids = np.fromiter(chain.from_iterable(known), np.uint32, lengths.sum())
-    size = lengths[codes]
-    ends = np.concatenate(([0], np.cumsum(size, dtype=np.int64)))
-    starts = (np.cumsum(lengths, dtype=np.int64) - lengths).astype(np.int32)[codes]
-    out = np.empty(ends[-1], dtype=np.uint32)
-    for at in range(0, len(codes), PIECES_AT_ONCE):
-        part = slice(at, at + PIECES_AT_ONCE)
-        first, last = ends[at], ends[min(at + PIECES_AT_ONCE, len(codes))]
-        out[first:last] = ids[np.repeat(starts[part] - ends[:-1][part], size[part]) + np.arange(first, last)]
-    return out, np.diff(ends[np.concatenate(([0], np.cumsum(counts)))])
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+@releasing
+def _chunks(
+    batches: Iterator[pa.RecordBatch], path: str, end_id: int, special_as_text: bool
+) -> Iterator[pa.RecordBatch]:
     part, first = TaskContext.get().partitionId(), 0
+    encoder = PieceEncoder(load_tokenizer(path, special_as_text))
     for batch in batches:
         for row, texts in text_slices(batch["text"], CHUNK_BYTES):
-            ids, lengths = token_ids(_tokenizer(path), texts, _remembered(path))
+            ids, lengths = encoder.encode(texts)
             ids = np.insert(ids, np.cumsum(lengths), end_id)
             packed = simple8b.encode(ids)
             yield pa.RecordBatch.from_pylist(
@@ -174,16 +184,19 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_tokens(
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, special_as_text: bool = False
+) -> None:
     """Encode ``docs (doc_id, text)`` into a new ``folder``, in ascending doc_id order.
 
     Every document, empty and null texts too, ends with ``end_id``.  Documents
     without doc_id come first; those that share one are ordered by a hash of
-    their text.
+    their text.  The name of a special token in a text becomes the id of that token,
+    or with ``special_as_text`` those of its characters.
     """
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(lambda b: _chunks(b, tokenizer_path, end_id), CHUNK_SCHEMA).write.parquet(folder)
+    ordered.mapInArrow(lambda b: _chunks(b, tokenizer_path, end_id, special_as_text), CHUNK_SCHEMA).write.parquet(folder)
 
 
 def read_chunk(row: dict) -> np.ndarray:
@@ -198,6 +211,7 @@ def read_chunk(row: dict) -> np.ndarray:
     )
 
 
+@releasing
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():

@@ -9,12 +9,14 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from estrela.llm import (
     chat,
@@ -148,28 +150,37 @@ def test_simple8b_round_trip():
             assert (simple8b.decode(packed, 1, 2) == values[1024:2048]).all()
 
 
+TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    token_files.write_tokens(docs, str(tmp_path / "tokens"), path, end_id=2)
+    special = spark.createDataFrame([(12, "one  <|endoftext|> two", "a", False, "", "")], DOCS)
+    docs = docs.union(special)
+    token_files.write_tokens(docs, str(tmp_path / "tokens"), TOKENIZER, end_id=2)
     found = token_files.read_documents(spark, str(tmp_path / "tokens")).orderBy("start").collect()
-    tokenizer = token_files._tokenizer(path)
-    lengths = Counter(
-        (r.doc_id, 1 + len(tokenizer.encode(r.text or "", add_special_tokens=False).ids)) for r in docs.collect()
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    ids = [(r.doc_id, [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2]) for r in docs.collect()]
+    assert 50256 in ids[-1][1]
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == Counter(
+        (i, len(some), zlib.crc32(np.array(some, "<u4").tobytes())) for i, some in ids
     )
-    assert Counter((r.doc_id, r.n_tokens) for r in found) == lengths
     assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1]]
     assert [r.doc_id for r in found] == sorted((r.doc_id for r in found), key=lambda i: (i is not None, i))
 
 
-def test_pieces_never_change_the_ids():
-    tokenizer = token_files._tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_pieces_never_change_the_ids(special_as_text):
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.encode_special_tokens = special_as_text
     rng = random.Random(3)
-    parts = [" ", " ", "\n", "\t", " ", "　", "ab", ",", "'s", "é", "—", "1", "<|endoftext|>"]
+    parts = [" ", "\xa0", "\n", "\t", "\u2003", "\u3000", "ab", ",", "'s", "é", "—", "1", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=12)) for _ in range(2000)] + [None, ""]
-    ids, counts = token_files.token_ids(tokenizer, pa.array(texts))
-    got = np.split(ids, np.cumsum(counts)[:-1])
-    for text, some in zip(texts, got):
-        assert list(some) == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+    encoder = token_files.PieceEncoder(token_files.load_tokenizer(TOKENIZER, special_as_text))
+    for start in (0, 1000):  # the second time, some pieces are remembered
+        some = texts[start:]
+        ids, counts = encoder.encode(pa.array(some))
+        for text, got in zip(some, np.split(ids, np.cumsum(counts)[:-1])):
+            assert list(got) == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
 def test_scores_follow_the_counts(docs, no_docs):
