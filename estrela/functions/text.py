@@ -112,6 +112,12 @@ def nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
 
 
+@F.pandas_udf(T.StringType())
+def comparable_name(texts: pd.Series) -> pd.Series:
+    """Names in composed Unicode (NFC) and lower case, without outer white space; accents stay."""
+    return texts.map(lambda s: unicodedata.normalize("NFC", s).strip().lower() if isinstance(s, str) else None)
+
+
 def strict_whole_count(c: Column | str) -> Column:
     """``whole_count`` that fails the job on a value that is not a whole count.
 

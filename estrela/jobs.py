@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.plans import covid as C
+from estrela.plans import covid_history as CH
+from estrela.plans import covid_refresh as CR
+from estrela.plans import covid_repair as CP
 from estrela.plans import dimensions as DIM
 from estrela.plans import fines as FN
 from estrela.plans import combined as CB
 from estrela.plans import incremental as INC
+from estrela.plans import key_check as KC
 from estrela.plans import publish as PUB
 from estrela.session import materialize, new_work_dir
 from estrela.sources.tables import Sources, table_path
@@ -293,6 +297,11 @@ def fines_dashboard_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FN.fines_dashboard_wide(star.fines_fact, star.offence_dim, star.scope_dim, star.states, star.calendar)
 
 
+def fines_dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fines for every filter setting of the dashboard: period, state, offence and scope, each chosen or all."""
+    return FN.dashboard_totals(Star(spark, tables_dir).fines_rows)
+
+
 def fines_redelivered_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contents exported under two or more distinct ids."""
     return FN.fines_redelivered_documents(Sources(spark, tables_dir).fine_documents)
@@ -487,6 +496,18 @@ def covid_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.covid_validation_report(src.covid_cases, src.municipalities)
 
 
+def covid_city_code_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city of reports whose city code is missing or unknown, found by name and state."""
+    star = Star(spark, tables_dir)
+    return CP.city_code_repair(star.sources.covid_cases, star.geography)
+
+
+def covid_monthly_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's monthly cases and deaths as they stood at every month end of loading."""
+    star = Star(spark, tables_dir)
+    return CH.monthly_restatements(star.sources.covid_cases, star.geography)
+
+
 # --- both facts -------------------------------------------------------------------
 
 
@@ -568,6 +589,36 @@ def published_tables_readback(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows
 
 
+#: Fact table, key column and dimension table of every key of the star schema.
+KEY_RELATIONS = [
+    ("fato_covid", "data", "dim_tempo"),
+    ("fato_covid", "id_cidade", "dim_estados_cidades"),
+    ("fato_covid", "id_estado", "dim_estados_cidades"),
+    ("fato_multas", "id_ano_mes", "dim_tempo"),
+    ("fato_multas", "id_estado", "dim_estados_cidades"),
+    ("fato_multas", "id_descricao_multa", "dim_descricao_multas"),
+    ("fato_multas", "id_escopo_multa", "dim_escopo_multas"),
+    ("covid_mensal_estado", "id_estado", "dim_estados_cidades"),
+]
+PUBLISHED_SCHEMAS = {
+    "dim_descricao_multas": DIM.OFFENCE_SCHEMA,
+    "dim_escopo_multas": DIM.SCOPE_SCHEMA,
+    "dim_estados_cidades": DIM.GEOGRAPHY_SCHEMA,
+    "dim_tempo": DIM.CALENDAR_SCHEMA,
+    "fato_covid": C.FACT_SCHEMA,
+    "fato_multas": FN.FACT_SCHEMA,
+    "covid_mensal_estado": C.MONTHLY_SCHEMA,
+}
+
+
+def star_schema_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the star schema and check every key between its facts and dimensions as published."""
+    base = new_work_dir(spark, "star")
+    publish_star_schema_to(spark, tables_dir, base)
+    tables = {name: PUB.read_published(spark, base, name, schema) for name, schema in PUBLISHED_SCHEMAS.items()}
+    return KC.check_keys(tables, KEY_RELATIONS)
+
+
 # --- incremental and streaming ----------------------------------------------------
 
 # Export time separating the documents of the earlier load from the new batch.
@@ -594,6 +645,21 @@ def fact_fines_incremental_refresh(spark: SparkSession, tables_dir: str) -> Data
     return fact_fines_incremental_refresh_at(spark, tables_dir, REFRESH_CUTOFF)
 
 
+def fact_covid_incremental_refresh_at(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFrame:
+    """Load reports that arrived before ``cutoff``, then refresh the COVID fact with the rest."""
+    star = Star(spark, tables_dir)
+    cases, limit = star.sources.covid_cases, F.lit(cutoff).cast("timestamp_ntz")
+    state_dir = new_work_dir(spark, "covid-refresh")
+    CR.refresh(spark, state_dir, cases.where(F.col("loaded_at") < limit), star.geography)
+    CR.refresh(spark, state_dir, cases.where(F.col("loaded_at") >= limit), star.geography)
+    return CR.read_fact(spark, state_dir)
+
+
+def fact_covid_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The COVID fact after an earlier load and one refresh at ``REFRESH_CUTOFF``; equals a full rebuild."""
+    return fact_covid_incremental_refresh_at(spark, tables_dir, REFRESH_CUTOFF)
+
+
 def _run_stream(spark: SparkSession, tables_dir: str, table: str, module, purpose: str) -> DataFrame:
     """Stream one raw table through ``module`` until everything has arrived, then read its table."""
     work = new_work_dir(spark, purpose)

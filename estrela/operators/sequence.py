@@ -61,7 +61,7 @@ def number_in_order(
     if len(block_cols) == 1:
         summary = _offsets(summary, block_cols, carried)
     else:
-        summary = _nested_offsets(summary, block_cols[:1], block_cols[1:], carried)
+        summary = nested_offsets(summary, block_cols[:1], block_cols[1:], carried)
 
     within = Window.partitionBy(*block_cols).orderBy(*order_by)
     numbered = staged.join(summary, block_cols, "inner").withColumn(
@@ -105,7 +105,7 @@ def _offsets(summary: DataFrame, block_cols: list[str], carried: list[str]) -> D
     )
 
 
-def _nested_offsets(
+def nested_offsets(
     summary: DataFrame, outer: list[str], inner: list[str], carried: list[str]
 ) -> DataFrame:
     """Offsets in two tiers, so no task holds more than one outer key's blocks.

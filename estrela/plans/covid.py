@@ -98,16 +98,25 @@ def fact_covid(cases: DataFrame, geography: DataFrame, row_id_block: int = ROW_I
         previous={"new_deaths": "_prev_deaths"},
         within_block="row_id",
     )
+    codes = bounded_broadcast(state_codes(geography).withColumnRenamed("uf", "state"))
+    return fact_of_numbered(numbered, city_totals(kept), codes)
+
+
+def city_totals(kept: DataFrame) -> DataFrame:
+    """Deaths per city code and state code over kept reports, for the rankings."""
+    return kept.groupBy("city_ibge_code", "state").agg(F.sum("new_deaths").alias("new_deaths"))
+
+
+def fact_of_numbered(numbered: DataFrame, totals: DataFrame, codes: DataFrame) -> DataFrame:
+    """The fact from kept reports with ``id`` and ``_prev_deaths``, their ``city_totals`` and state codes."""
     numbered = numbered.withColumn(
         "comparativa_periodo_anterior",
         F.coalesce(F.col("new_deaths") - F.col("_prev_deaths"), F.col("new_deaths")),
-    )
-    codes = bounded_broadcast(state_codes(geography).withColumnRenamed("uf", "state"))
-    numbered = numbered.join(codes, "state", "left")
+    ).join(codes, "state", "left")
     # Both rankings read one staged aggregate per (city, state id): it has about
     # one row per city, far fewer than the reports.
     per_city_state = materialize(
-        kept.join(codes, "state", "left")
+        totals.join(codes, "state", "left")
         .groupBy("city_ibge_code", "id_estado")
         .agg(F.sum("new_deaths").alias("new_deaths"))
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -255,6 +256,23 @@ def fact_rows(
     )
 
 
+def dashboard_totals(rows: DataFrame) -> DataFrame:
+    """Fines for every filter setting of the dashboard, from ``fact_rows``.
+
+    A setting chooses all months, one year or one month, and one value or all of state, offence and
+    scope: 24 kinds in one aggregate.  Columns left at "all" are null.
+    """
+    filters = ["id_estado", "id_descricao_multa", "id_escopo_multa"]
+    choices = [list(c) for n in range(len(filters) + 1) for c in combinations(filters, n)]
+    settings = [period + choice for period in ([], ["ano"], ["ano", "mes"]) for choice in choices]
+    keys = ["ano", "mes", *filters]
+    total = F.sum("quantidade_multas_emitidas").alias("quantidade_multas_emitidas")
+    # The setting without any column has a row even where there are no fines.
+    return rows.groupingSets(settings, *keys).agg(total).where("quantidade_multas_emitidas IS NOT NULL").select(
+        *keys, "quantidade_multas_emitidas"
+    )
+
+
 def _keyed_totals(
     totals: DataFrame, offence_dim: DataFrame, scope_dim: DataFrame, state_codes: DataFrame
 ) -> DataFrame:
