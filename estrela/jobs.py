@@ -25,6 +25,7 @@ from estrela.plans import combined as CB
 from estrela.plans import incremental as INC
 from estrela.plans import key_check as KC
 from estrela.plans import publish as PUB
+from estrela.plans import stable_keys as SK
 from estrela.session import materialize, new_work_dir
 from estrela.sources.tables import Sources, table_path
 from estrela.streaming import current_reports as SC
@@ -660,6 +661,15 @@ def fact_covid_incremental_refresh(spark: SparkSession, tables_dir: str) -> Data
     return fact_covid_incremental_refresh_at(spark, tables_dir, REFRESH_CUTOFF)
 
 
+def dimension_stable_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offences and scopes with ids that later exports never change: an earlier load, then the rest."""
+    docs, limit = Sources(spark, tables_dir).fine_documents, F.lit(REFRESH_CUTOFF).cast("timestamp_ntz")
+    state_dir = new_work_dir(spark, "stable-ids")
+    SK.add_load(spark, state_dir, docs.where(F.col("exported_at") < limit))
+    SK.add_load(spark, state_dir, docs.where(F.col("exported_at") >= limit))
+    return SK.read_members(spark, state_dir)
+
+
 def _run_stream(spark: SparkSession, tables_dir: str, table: str, module, purpose: str) -> DataFrame:
     """Stream one raw table through ``module`` until everything has arrived, then read its table."""
     work = new_work_dir(spark, purpose)
