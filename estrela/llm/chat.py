@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,6 +58,15 @@ class PartVisitor:
     rates: TokenRates = field(default_factory=TokenRates)
     attachments: list[dict] = field(default_factory=list)
 
+    def visit_all(self, parts: list[dict]) -> str:
+        """The text for all parts; neighbouring texts are escaped together, since they may join into a
+        control string."""
+        runs = []
+        for is_text, run in groupby(parts, lambda part: part["type"] == "text"):
+            run = list(run)
+            runs += [{"type": "text", "text": "".join(p["text"] or "" for p in run)}] if is_text else run
+        return "".join(map(self.visit, runs))
+
     def visit(self, part: dict) -> str:
         """The text for ``part``; an unknown type is an error."""
         return getattr(self, f"visit_{part['type']}")(part)
@@ -89,7 +99,7 @@ def format_conversation(messages: list[dict], rates: TokenRates = TokenRates())
     for message in messages:
         role = message["role"] or ""
         head = f"{TURN}{escape(role)}{CONTENT}"
-        content = "".join(map(visitor.visit, message["parts"] or []))
+        content = visitor.visit_all(message["parts"] or [])
         start = length + len(head)
         if role == "assistant":
             loss.append({"start": start, "stop": start + len(content)})
