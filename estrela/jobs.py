@@ -10,11 +10,12 @@ then.  ``estrela.session.remove_staged`` deletes the staged tables afterwards.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estrela.plans import city_reach as CT
 from estrela.plans import covid as C
 from estrela.plans import covid_history as CH
 from estrela.plans import covid_refresh as CR
@@ -26,6 +27,7 @@ from estrela.plans import incremental as INC
 from estrela.plans import key_check as KC
 from estrela.plans import publish as PUB
 from estrela.plans import stable_keys as SK
+from estrela.plans import version_changes as VC
 from estrela.session import materialize, new_work_dir
 from estrela.sources.tables import Sources, table_path
 from estrela.streaming import current_reports as SC
@@ -40,9 +42,9 @@ class Star:
     needs the geography twice plans it once.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, before: str | None = None):
         self.spark = spark
-        self.sources = Sources(spark, tables_dir)
+        self.sources = Sources(spark, tables_dir, before)
 
     @cached_property
     def geography(self) -> DataFrame:
@@ -497,6 +499,11 @@ def covid_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.covid_validation_report(src.covid_cases, src.municipalities)
 
 
+def covid_distinct_cities_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct reporting cities per state for every span of months."""
+    return CT.cities_by_period(materialize(CT.city_sketches(Sources(spark, tables_dir).covid_cases)))
+
+
 def covid_city_code_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city of reports whose city code is missing or unknown, found by name and state."""
     star = Star(spark, tables_dir)
@@ -538,14 +545,14 @@ PUBLISHED_TABLES = [
 ]
 
 
-def publish_star_schema_to(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+def publish_star_schema_to(spark: SparkSession, tables_dir: str, base: str, before: str | None = None) -> DataFrame:
     """Build every dimension, both facts and the rollup, and publish them under ``base``.
 
     Dimensions go first (written concurrently), the facts are built on the
     dimensions themselves (CSV cannot tell empty text from missing text), and the
-    rollup on the staged COVID fact.
+    rollup on the staged COVID fact.  With ``before``, only what had arrived by then is published.
     """
-    star = Star(spark, tables_dir)
+    star = Star(spark, tables_dir, before)
     star.label_totals  # staged here, since the tables of a wave are built at the same time
     dimensions = {
         "dim_descricao_multas": lambda staged: star.offence_dim,
@@ -614,10 +621,40 @@ PUBLISHED_SCHEMAS = {
 
 def star_schema_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the star schema and check every key between its facts and dimensions as published."""
+    return KC.check_keys(_published(spark, tables_dir), KEY_RELATIONS)
+
+
+def _published(spark: SparkSession, tables_dir: str, before: str | None = None) -> dict[str, DataFrame]:
+    """Publish the star schema under a new folder and read all tables back."""
     base = new_work_dir(spark, "star")
-    publish_star_schema_to(spark, tables_dir, base)
-    tables = {name: PUB.read_published(spark, base, name, schema) for name, schema in PUBLISHED_SCHEMAS.items()}
-    return KC.check_keys(tables, KEY_RELATIONS)
+    publish_star_schema_to(spark, tables_dir, base, before)
+    return {name: PUB.read_published(spark, base, name, schema) for name, schema in PUBLISHED_SCHEMAS.items()}
+
+
+PUBLISHED_KEYS = {
+    "dim_descricao_multas": ["id_descricao_multa"],
+    "dim_escopo_multas": ["id_escopo_multa"],
+    "dim_estados_cidades": ["id_cidade"],
+    "dim_tempo": ["data"],
+    "fato_covid": ["id"],
+    "fato_multas": ["id"],
+    "covid_mensal_estado": ["mes", "ano", "id_estado"],
+}
+
+
+def published_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the star schema as of ``REFRESH_CUTOFF`` and as of now, and write what changed between them.
+
+    Each table's changes, with full new rows, lie in a folder of their own in the shared working area.
+    """
+    old, new = _published(spark, tables_dir, REFRESH_CUTOFF), _published(spark, tables_dir)
+    found = [
+        materialize(VC.table_changes(old[name], new[name], keys)).select(
+            F.lit(name).alias("table_name"), "row_key", "change", "changed_columns"
+        )
+        for name, keys in PUBLISHED_KEYS.items()
+    ]
+    return reduce(DataFrame.union, found)
 
 
 # --- incremental and streaming ----------------------------------------------------

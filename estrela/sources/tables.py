@@ -9,6 +9,7 @@ the columns a job does not use down to the parquet ``ReadSchema``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REGION = T.StructType(
@@ -98,11 +99,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """The three raw sources of one data set, read lazily with declared schemas."""
+    """The three raw sources of one data set, read lazily with declared schemas.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    With ``before``, a timestamp as text, reports and documents are those that had arrived by then.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, before: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.before = before
+
+    def _arrived(self, name: str, arrival: str) -> DataFrame:
+        table = read_table(self.spark, self.tables_dir, name)
+        return table.where(F.col(arrival) < F.lit(self.before).cast("timestamp_ntz")) if self.before else table
 
     @property
     def municipalities(self) -> DataFrame:
@@ -110,8 +119,8 @@ class Sources:
 
     @property
     def covid_cases(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "covid_cases")
+        return self._arrived("covid_cases", "loaded_at")
 
     @property
     def fine_documents(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, "fine_documents")
+        return self._arrived("fine_documents", "exported_at")

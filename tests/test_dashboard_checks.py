@@ -7,7 +7,7 @@ import unicodedata
 from itertools import product
 
 from estrela import jobs
-from estrela.plans import covid_history, covid_repair, key_check
+from estrela.plans import city_reach, covid_history, covid_repair, key_check
 from estrela.plans import dimensions as DIM
 from estrela.plans import fines as FN
 from tests.builders import make_covid, make_municipalities, municipality, rows_of
@@ -119,3 +119,11 @@ def test_published_keys(spark, data_root):
     assert found["fato_multas.id_ano_mes"]["joined_rows"] > 27 * found["fato_multas.id_ano_mes"]["fact_rows"]
     by_day = found["fato_covid.data"]
     assert by_day["unique_key"] and by_day["joined_rows"] == by_day["fact_rows"] - by_day["orphan_rows"]
+
+
+def test_cities_of_any_days(spark):
+    rows = [(i, dt.date(2021, 1, 1 + i % 20), "x", 100 + i % 7, "AA" if i % 2 else "BB", 1, 1) for i in range(60)]
+    sketches = city_reach.city_sketches(make_covid(spark, rows))
+    found = city_reach.cities_between(sketches, dt.date(2021, 1, 3), dt.date(2021, 1, 6))
+    expected = {s: len({r[3] for r in rows if r[4] == s and 3 <= r[1].day <= 6}) for s in ("AA", "BB")}
+    assert dict(map(tuple, found.collect())) == expected

@@ -83,6 +83,18 @@ def test_distinct_cities_within_tolerance(spark, data_root, duck_for, data_set):
         assert abs(approx[key] - n) <= allowed, key
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("data_set", SETS)
+def test_distinct_cities_of_periods_within_tolerance(spark, data_root, duck_for, data_set):
+    reference = reference_sql.load("covid_distinct_cities_any_period_exact")
+    exact = {r[:3]: r[3] for r in duck_for(data_set).execute(reference).fetchall()}
+    found = jobs.covid_distinct_cities_any_period(spark, str(data_root / data_set)).collect()
+    assert len(found) == len(exact)
+    for state, first, last, approx in found:
+        n = exact[state, first, last]
+        assert abs(approx - n) <= (1 if n < 20 else 0.05 * n), (state, first, last)
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("data_set", SETS)
 def test_daily_deaths_quantiles_within_rank_tolerance(spark, data_root, duck_for, data_set):
