@@ -31,6 +31,7 @@ from estrela.llm import (
     simple8b,
     token_files,
     toxicity,
+    wrappers,
 )
 
 DOCS = "doc_id bigint, text string, source string, held_out boolean, component_id string, size_of string"
@@ -352,4 +353,8 @@ def test_layout_classes_do_not_hide_an_article(spark):
 def test_numbered_elements_do_not_enlarge_a_wrapper(spark):
     html = "<article id=post-{0}><div class='share-{0}'>Share</div><div id=text-{0}>Text {0}</div></article>"
     rows = [("a.example", html.format(i)) for i in range(200)]
-    assert page_text.host_wrappers(spark.createDataFrame(rows, "host string, html string")).count() == 2
+    (found,) = page_text.host_wrappers(spark.createDataFrame(rows, "host string, html string")).collect()
+    (article,) = wrappers.from_json(found.wrapper).parts
+    assert [part.label for part in article.parts] == ["?div.share-", "div.text-"]
+    assert [part.text is None for part in article.parts] == [False, True]
+    assert article.pages == 200
