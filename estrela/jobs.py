@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from estrela.plans import city_reach as CT
 from estrela.plans import covid as C
+from estrela.plans import covid_corrections as CC
 from estrela.plans import covid_history as CH
 from estrela.plans import covid_refresh as CR
 from estrela.plans import covid_repair as CP
@@ -30,6 +31,7 @@ from estrela.plans import stable_keys as SK
 from estrela.plans import version_changes as VC
 from estrela.session import materialize, new_work_dir
 from estrela.sources.tables import Sources, table_path
+from estrela.streaming import city_change as CS
 from estrela.streaming import current_reports as SC
 from estrela.streaming import fines_monthly as SF
 from estrela.streaming import state_daily as SD
@@ -408,6 +410,11 @@ def covid_monthly_vs_previous_by_state(spark: SparkSession, tables_dir: str) ->
     return C.covid_monthly_vs_previous_by_state(Star(spark, tables_dir).covid_monthly)
 
 
+def covid_corrections_moved_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily city counts without negative days: corrections lower the days before them."""
+    return CC.corrections_moved_back(Star(spark, tables_dir).current)
+
+
 def covid_city_previous_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city, deaths against the same city's previous reported day."""
     return C.covid_city_previous_day_change(Star(spark, tables_dir).current)
@@ -728,3 +735,8 @@ def fines_stream_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFra
 def covid_stream_state_daily_bounded_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the reports into daily state totals, days closing after 30 days."""
     return _run_stream(spark, tables_dir, "covid_cases", SD, "state-daily-stream")
+
+
+def covid_stream_city_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the reports into each city's day-over-day change in deaths."""
+    return _run_stream(spark, tables_dir, "covid_cases", CS, "city-change-stream")

@@ -6,6 +6,7 @@ stream reads one file per micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 from pathlib import Path
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from estrela.plans import covid as C
 from estrela.plans import fines as FN
 from estrela.sources.tables import read_table
+from estrela.streaming import city_change as CS
 from estrela.streaming import current_reports as SC
 from estrela.streaming import fines_monthly as SF
 from estrela.streaming import state_daily as SD
-from tests.builders import rows_of
+from tests.builders import make_covid, rows_of
 
 
 def land(spark, df, order_col, landing: Path, parts: int, start: int = 0) -> list[Path]:
@@ -86,6 +88,39 @@ def test_current_reports_compaction_keeps_the_table(spark, covid_small, tmp_path
     assert rows_of(SC.read(spark, str(out / "table"))) == rows_of(C.current_reports(covid_small))
 
 
+def test_city_changes_follow_late_reports_restarts_and_replays(spark, covid_small, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    expected = rows_of(C.covid_city_previous_day_change(C.current_reports(covid_small)))
+    early, rest = (covid_small.where(F.col("row_id") % 3 == 0), covid_small.where(F.col("row_id") % 3 != 0))
+    land(spark, early, "loaded_at", landing, 2)
+    run(CS, spark, landing, out)
+    received = rows_of(C.covid_city_previous_day_change(C.current_reports(early)))
+    assert rows_of(CS.read(spark, str(out / "table"))) == received
+    land(spark, rest, "loaded_at", landing, 2, start=10)
+    run(CS, spark, landing, out)
+    assert rows_of(CS.read(spark, str(out / "table"))) == expected
+    forget_last_commit(out / "checkpoint")
+    run(CS, spark, landing, out)
+    land(spark, early, "loaded_at", landing, 1, start=20)  # delivered again
+    run(CS, spark, landing, out)
+    assert rows_of(CS.read(spark, str(out / "table"))) == expected
+
+
+def test_a_late_report_corrects_the_next_day(spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    day = [dt.date(2021, 1, d) for d in range(1, 6)]
+    first = [(1, day[0], "A", 1, "SP", 0, 5), (2, day[2], "A", 1, "SP", 0, 9), (3, day[4], "A", 1, "SP", 0, None)]
+    land(spark, make_covid(spark, first), "row_id", landing, 1)
+    run(CS, spark, landing, out)
+    assert rows_of(CS.read(spark, str(out / "table"))) == [(1, day[0], 5, 5), (1, day[2], 9, 4), (1, day[4], None, None)]
+    late = [(4, day[1], "A", 1, "SP", 0, 7), (5, day[3], "A", None, "SP", 0, 1)]
+    land(spark, make_covid(spark, late), "row_id", landing, 1, start=10)
+    run(CS, spark, landing, out)
+    assert rows_of(CS.read(spark, str(out / "table"))) == [
+        (1, day[0], 5, 5), (1, day[1], 7, 2), (1, day[2], 9, 2), (1, day[4], None, None)
+    ]
+
+
 def test_state_daily_stream_matches_batch_rule(spark, covid_small, tmp_path):
     landing, out = tmp_path / "landing", tmp_path / "out"
     land(spark, covid_small, "loaded_at", landing, 4)
