@@ -55,6 +55,15 @@ def month_number(c: Column | str) -> Column:
     return month_of_label(normalize_label(c))
 
 
+_ACCENTED, _PLAIN = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ", "AAAAAEEEEIIIIOOOOOUUUUC"
+
+
+def repaired_month_name(c: Column | str) -> Column:
+    """The upper-case month name as ``month_number`` reads it, whatever accents it has or lacks."""
+    plain = F.translate(F.upper(F.regexp_replace(_col(c), r"\p{M}", "")), _ACCENTED, _PLAIN)
+    return F.replace(plain, F.lit("MARCO"), F.lit("MARÇO"))
+
+
 #: Digits with an optional sign and fraction.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 

@@ -27,6 +27,7 @@ from estrela.plans import combined as CB
 from estrela.plans import incremental as INC
 from estrela.plans import key_check as KC
 from estrela.plans import publish as PUB
+from estrela.plans import repaired_months as RM
 from estrela.plans import stable_keys as SK
 from estrela.plans import version_changes as VC
 from estrela.session import materialize, new_work_dir
@@ -538,6 +539,16 @@ def state_monthly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CB.state_monthly_scorecard(star.fines_rows, star.covid_monthly, star.states)
 
 
+def state_monthly_repaired(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly fines, cases and deaths per state after repair, beside the published figures."""
+    star = Star(spark, tables_dir)
+    published = CB.state_monthly_scorecard(star.fines_rows, star.covid_monthly, star.states)
+    sources = star.sources
+    return RM.state_monthly_repaired(
+        sources.fine_documents, sources.covid_cases, star.geography, star.state_codes, published
+    )
+
+
 # --- publishing -------------------------------------------------------------------
 
 

@@ -47,3 +47,10 @@ def city_code_repair(cases: DataFrame, geography: DataFrame) -> DataFrame:
         F.when(F.col("candidates") == 1, F.col("one")).alias("id_cidade"),
         F.when(F.col("candidates") == 1, "found").when(F.col("candidates") > 1, "ambiguous").otherwise("unknown").alias("outcome"),
     )
+
+
+def with_repaired_codes(cases: DataFrame, geography: DataFrame) -> DataFrame:
+    """``cases`` with the city code of every report whose city can be found by name and state."""
+    found = city_code_repair(cases, geography).where("id_cidade IS NOT NULL").select("row_id", "id_cidade")
+    repaired = F.coalesce("id_cidade", "city_ibge_code")
+    return cases.join(found, "row_id", "left").withColumn("city_ibge_code", repaired).select(*cases.columns)
