@@ -8,7 +8,7 @@ then negative, and the last total is as reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -17,19 +17,32 @@ def corrections_moved_back(current: DataFrame) -> DataFrame:
 
     A null count adds nothing; the corrected one is then a number all the same.
     """
-    days = Window.partitionBy("city_ibge_code").orderBy("date")
-    from_here = Window.partitionBy("city_ibge_code").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    latest_first = Window.partitionBy("city_ibge_code").orderBy(F.desc("date"))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, 0)
     counts = {"new_confirmed": "adjusted_confirmed", "new_deaths": "adjusted_deaths"}
 
-    totals = {
-        adjusted: F.sum(F.coalesce(reported, F.lit(0))).over(days.rowsBetween(Window.unboundedPreceding, 0))
-        for reported, adjusted in counts.items()
+    def count(reported: str) -> Column:
+        return F.coalesce(reported, F.lit(0))
+
+    # A running total is the city's total less all later counts.  So the lowest one from a day on is that total less
+    # the highest sum of later counts, and both sums grow from the last day back: the days are sorted only once.
+    sums = {f"_sum_{reported}": F.sum(count(reported)).over(so_far) for reported in counts}
+    highest = {
+        f"_highest_{reported}": F.max(F.col(f"_sum_{reported}") - count(reported)).over(so_far) for reported in counts
     }
-    lowest = {adjusted: F.min(adjusted).over(from_here) for adjusted in totals}
-    change = {adjusted: F.col(adjusted) - F.lag(adjusted, 1, 0).over(days) for adjusted in totals}
+    first_day = F.lead(F.lit(True)).over(latest_first).isNull()
+    left = {reported: F.col(f"_sum_{reported}") - F.col(f"_highest_{reported}") for reported in counts}
     return (
         current.select("city_ibge_code", "date", *counts)
-        .withColumns(totals)
-        .withColumns(lowest)
-        .withColumns(change)
+        .withColumns(sums)
+        .withColumns(highest | {"_first_day": first_day})
+        .select(
+            "city_ibge_code",
+            "date",
+            *counts,
+            *(
+                F.when(F.col("_first_day"), left[reported]).otherwise(F.greatest(left[reported], F.lit(0))).alias(adjusted)
+                for reported, adjusted in counts.items()
+            ),
+        )
     )

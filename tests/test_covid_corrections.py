@@ -43,3 +43,9 @@ def test_corrections_lower_the_days_before_them(spark):
     }
     found = corrections_moved_back(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {tuple(row) for row in found} == expected and len(found) == len(expected)
+
+
+def test_the_days_of_a_city_are_sorted_once(spark):
+    days = spark.createDataFrame([(1, dt.date(2021, 1, 1), 5, 0), (1, dt.date(2021, 1, 2), -2, 0)], SCHEMA)
+    plan = corrections_moved_back(days)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1, plan
