@@ -9,7 +9,7 @@ broadcast of the small state-code table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estrela.functions import dates as D
@@ -55,13 +55,14 @@ def source_extract(cases: DataFrame) -> DataFrame:
     )
 
 
-def current_reports(cases: DataFrame) -> DataFrame:
+def current_reports(cases: DataFrame, versions: Column | None = None) -> DataFrame:
     """One current row per (city code, date): the latest load wins, then the largest row id.
 
     The merge is a max over (loaded_at, row_id), which is associative and
     commutative, so a partial aggregate runs before the shuffle and merging any
     split of the input in any order -- or merging the same rows twice for the
-    winner -- gives the same row.
+    winner -- gives the same row.  ``versions`` counts the reports of a key; by default,
+    every row of ``cases`` is one.
     """
     latest = F.max(
         F.struct("loaded_at", "row_id", "state", "new_confirmed", "new_deaths")
@@ -69,7 +70,7 @@ def current_reports(cases: DataFrame) -> DataFrame:
     return (
         cases.where(F.col("city_ibge_code").isNotNull())
         .groupBy("city_ibge_code", "date")
-        .agg(latest, F.count(F.lit(1)).alias("versions"))
+        .agg(latest, (F.count(F.lit(1)) if versions is None else versions).alias("versions"))
         .select(
             "city_ibge_code",
             "date",

@@ -29,7 +29,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Streaming state (the current-reports merge, document-id de-duplication)
+    # Streaming state (cities' reports, document-id de-duplication)
     # grows with the data; RocksDB keeps it on local disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,13 +1,11 @@
 """Keep the current-reports table up to date from COVID reports arriving as a stream.
 
 The merge -- latest ``loaded_at`` wins, then the largest ``row_id``, and every
-row seen counts as a version -- is a streaming aggregation keyed by
-(city code, date).  Its running values live in Spark's state store, which the
-checkpoint makes exactly-once across restarts.  In update mode each micro-batch
-emits the new full value of every key it touched; the sink keeps those rows per
-batch, and the current table is the row of each key from its latest batch.
-Because the merge is associative and commutative, batch sizes and arrival
-order do not change the result.
+row seen counts as a version -- is associative and commutative.  So each
+micro-batch is merged by (city code, date) on its own and added to the table, and
+reading merges the batches by the same rule.  Batch sizes and arrival order do not
+change the result.  No running values stay in the executors between batches, so
+their memory does not limit how many cities and days the table can hold.
 """
 
 from __future__ import annotations
@@ -21,6 +19,8 @@ from estrela.sources import storage
 from estrela.sources.tables import COVID_CASES
 from estrela.streaming.sinks import read_batches, stream_source, write_batch
 
+REPORT_COLUMNS = [name for name in CURRENT_COLUMNS if name != "versions"]
+
 
 def start(
     spark: SparkSession,
@@ -32,18 +32,13 @@ def start(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start merging reports from ``source_path`` into the table at ``output_dir``."""
-    reports = stream_source(spark, source_path, COVID_CASES, max_files_per_trigger)
-    merged = current_reports(reports)
+    reports = stream_source(spark, source_path, COVID_CASES, max_files_per_trigger).select(*REPORT_COLUMNS)
     changes = f"{output_dir.rstrip('/')}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*CURRENT_COLUMNS), changes, batch_id)
+        write_batch(current_reports(batch), changes, batch_id)
 
-    writer = (
-        merged.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    writer = reports.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -71,12 +66,11 @@ def _fold(spark: SparkSession, output_dir: str, upto: int | None = None) -> Data
         changes = changes.where(F.col("batch") > snapshot_upto).unionByName(
             snapshot.withColumn("batch", F.lit(snapshot_upto).cast("bigint"))
         )
-    latest = F.max_by(F.struct(*CURRENT_COLUMNS), F.col("batch")).alias("_row")
-    return changes.groupBy("city_ibge_code", "date").agg(latest).select("_row.*")
+    return current_reports(changes, F.sum("versions"))
 
 
 def read(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current table: each key's row from the latest batch that touched it.
+    """The current table: each key's reports merged over all batches.
 
     Reads the latest complete snapshot (if any) plus the change batches after it.
     """

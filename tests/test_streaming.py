@@ -88,6 +88,14 @@ def test_current_reports_compaction_keeps_the_table(spark, covid_small, tmp_path
     assert rows_of(SC.read(spark, str(out / "table"))) == rows_of(C.current_reports(covid_small))
 
 
+def test_current_reports_stream_keeps_no_values_in_memory_between_batches(spark, covid_small, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    land(spark, covid_small, "loaded_at", landing, 2)
+    run(SC, spark, landing, out)
+    assert (out / "checkpoint" / "commits").exists() and not (out / "checkpoint" / "state").exists()
+    assert rows_of(SC.read(spark, str(out / "table"))) == rows_of(C.current_reports(covid_small))
+
+
 def test_city_changes_follow_late_reports_restarts_and_replays(spark, covid_small, tmp_path):
     landing, out = tmp_path / "landing", tmp_path / "out"
     expected = rows_of(C.covid_city_previous_day_change(C.current_reports(covid_small)))
