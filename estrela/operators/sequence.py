@@ -13,8 +13,8 @@ in two levels instead:
    block keys this runs in two tiers: one small window over the first key (one
    row per day) and, per first key, a window over that key's blocks, so no task
    holds the whole summary even when late rows scatter a day over many blocks.
-3. The rows are joined to their block's summary and numbered by ``row_number``
-   within the block.  Position = offset + row number; the previous value is the
+3. The rows are numbered by ``row_number`` within their block and joined to its
+   summary.  Position = offset + row number; the previous value is the
    carried value on a block's first row and a local ``lag`` elsewhere (chosen by
    row number, not ``coalesce``, because a real previous value can be NULL).
 
@@ -64,16 +64,14 @@ def number_in_order(
         summary = nested_offsets(summary, block_cols[:1], block_cols[1:], carried)
 
     within = Window.partitionBy(*block_cols).orderBy(*order_by)
-    numbered = staged.join(summary, block_cols, "inner").withColumn(
-        "_rn", F.row_number().over(within)
-    )
+    # The window comes before the join, which can then use its order: rows are sorted once, and without the summary.
+    before = {f"_before{i}": F.lag(src).over(within) for i, src in enumerate(previous)}
+    numbered = staged.withColumns({"_rn": F.row_number().over(within), **before}).join(summary, block_cols, "inner")
     new_cols = {position: (F.col("_offset") + F.col("_rn")).cast("bigint")}
-    for i, (src, dst) in enumerate(previous.items()):
-        new_cols[dst] = F.when(F.col("_rn") == 1, F.col(f"_carry{i}")).otherwise(
-            F.lag(src).over(within)
-        )
+    for i, dst in enumerate(previous.values()):
+        new_cols[dst] = F.when(F.col("_rn") == 1, F.col(f"_carry{i}")).otherwise(F.col(f"_before{i}"))
     numbered = numbered.withColumns(new_cols)
-    helper = block_cols + ["_offset", "_rn"] + [f"_carry{i}" for i in range(len(previous))]
+    helper = block_cols + ["_offset", "_rn", *before] + [f"_carry{i}" for i in range(len(previous))]
     return numbered.drop(*helper)
 
 

@@ -139,13 +139,14 @@ def compare_rows(back: DataFrame, expected: DataFrame) -> DataFrame:
 
     Both sides are stacked and counted per distinct row in one aggregate
     (grouping treats NULLs as equal); they match when every row has the same
-    count on both sides.
+    count on both sides.  Most rows are distinct, so they are dealt out before
+    they are counted: the tasks that compute them then hold no table of counts.
     """
     cols = expected.columns
     stacked = back.select(*cols, F.lit(1).alias("_in_back"), F.lit(0).alias("_in_expected")).unionByName(
         expected.select(*cols, F.lit(0).alias("_in_back"), F.lit(1).alias("_in_expected"))
     )
-    per_row = stacked.groupBy(*cols).agg(
+    per_row = stacked.repartition(*cols).groupBy(*cols).agg(
         F.sum("_in_back").alias("_b"), F.sum("_in_expected").alias("_e")
     )
     return per_row.agg(

@@ -152,3 +152,31 @@ def test_dense_numbering_puts_null_and_empty_text_first(spark):
     df = spark.createDataFrame([("b",), (None,), ("",), ("a",)], "label string")
     got = rows_of(dense_numbering(df, "label", "id").orderBy("id"), order_by=True)
     assert got == [(None, 1), ("", 2), ("a", 3), ("b", 4)]
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark):
+    from estrela.plans.publish import compare_rows
+
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "n long, t string")
+    assert [tuple(row) for row in compare_rows(rows, rows.where("n > 0")).collect()] == [(3, True)]
+    assert [tuple(row) for row in compare_rows(rows, rows.distinct()).collect()] == [(3, False)]
+    plan = compare_rows(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    computed = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "Union" in computed and "Aggregate" not in computed, plan
+
+
+def test_numbering_sorts_rows_once_also_beside_a_large_summary(spark):
+    rows = spark.createDataFrame([(k % 7, k, -k) for k in range(50)], "day long, k long, v long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_in_order(rows, ["day", "k"], [F.col("day")], previous={"v": "before"})
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        found = rows_of(numbered)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    order = Window.orderBy("day", "k")
+    expected = rows.withColumn("id", F.row_number().over(order).cast("bigint")).withColumn("before", F.lag("v").over(order))
+    assert found == rows_of(expected)
+    # Numbered first, the rows are already in the order that the join needs.
+    assert plan.index("SortMergeJoin") < plan.index("row_number()"), plan
