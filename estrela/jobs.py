@@ -10,6 +10,7 @@ then.  ``estrela.session.remove_staged`` deletes the staged tables afterwards.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -665,13 +666,15 @@ def published_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame
 
     Each table's changes, with full new rows, lie in a folder of their own in the shared working area.
     """
-    old, new = _published(spark, tables_dir, REFRESH_CUTOFF), _published(spark, tables_dir)
-    found = [
-        materialize(VC.table_changes(old[name], new[name], keys)).select(
-            F.lit(name).alias("table_name"), "row_key", "change", "changed_columns"
-        )
-        for name, keys in PUBLISHED_KEYS.items()
-    ]
+
+    def changes(name: str) -> DataFrame:
+        found = materialize(VC.table_changes(old[name], new[name], PUBLISHED_KEYS[name]))
+        return found.select(F.lit(name).alias("table_name"), "row_key", "change", "changed_columns")
+
+    # The versions, and then the tables, do not depend on each other, so the small steps of one do not delay the others.
+    with ThreadPoolExecutor(max_workers=len(PUBLISHED_KEYS)) as pool:
+        old, new = pool.map(lambda before: _published(spark, tables_dir, before), (REFRESH_CUTOFF, None))
+        found = list(pool.map(changes, PUBLISHED_KEYS))
     return reduce(DataFrame.union, found)
 
 

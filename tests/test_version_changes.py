@@ -30,3 +30,15 @@ def test_changes_lead_from_one_published_version_to_the_next(spark, data_root):
         changes = version_changes.table_changes(old[name], new[name], keys)
         assert rows_of(version_changes.apply_changes(old[name], changes, keys)) == rows_of(new[name]), name
     assert jobs.published_version_changes(spark, tables_dir).columns == ["table_name", "row_key", "change", "changed_columns"]
+
+
+def test_versions_are_matched_by_plain_keys(spark):
+    schema = "a long, b string, n long"
+    old = spark.createDataFrame([(1, None, 1), (2, "x", 2)], schema)
+    new = spark.createDataFrame([(1, None, 5), (3, "x", 2)], schema)
+    changes = version_changes.table_changes(old, new, ["a", "b"])
+    found = {(row.row_key, row.change, row.changed_columns) for row in changes.collect()}
+    assert found == {("1", "changed", "n"), ("2/x", "deleted", None), ("3/x", "inserted", None)}
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("key#" in line for line in joins), plan
